@@ -310,3 +310,45 @@ def hourly_refresh_merge(spark: SparkSession, folder: str) -> DataFrame:
     merge.write_hourly(early, path)
     merge.merge_hourly(late, path)
     return merge.read_hourly(path, spark)
+
+
+# ---- jobs over stages computed from the raw tables -----------------------------------------
+
+def eda_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend job on the clean table written from the raw tables; returns the daily trend."""
+    from hazeline.plans import jobs
+    out = work_dir(spark, "run")
+    clean_path = f"{out}/pm25_clean"
+    write_and_read(Stages(spark, folder).clean, clean_path)
+    paths = jobs.eda_job(spark, clean_path, out)
+    return spark.read.parquet(paths.daily_trend_path)
+
+
+def build_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Features job on the hourly table written from the raw tables."""
+    from hazeline.plans import jobs
+    out = work_dir(spark, "run")
+    hourly_path = f"{out}/pm25_hourly"
+    write_and_read(Stages(spark, folder).hourly, hourly_path)
+    return spark.read.parquet(jobs.features_job(spark, hourly_path, out))
+
+
+def train_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Training job on the feature table written from the raw tables; returns the metrics."""
+    from hazeline.plans import jobs
+    out = work_dir(spark, "run")
+    features_path = f"{out}/features"
+    write_and_read(Stages(spark, folder).features, features_path)
+    return spark.read.parquet(jobs.train_job(spark, features_path, out).metrics_path)
+
+
+def score_features(spark: SparkSession, folder: str, model_type: str = "lr") -> DataFrame:
+    """Scoring job: the model of ``model_type`` is fitted and saved, then loaded and applied."""
+    from hazeline.plans import jobs
+    kind = models.model_kind(model_type)
+    fitted = _Fitted(spark, folder, with_forest=(kind == models.FOREST))
+    out = work_dir(spark, "run")
+    features_path = f"{out}/features"
+    write_and_read(fitted.stages.materialized_features, features_path)
+    models.save_model(fitted.ridge if kind == models.LINEAR else fitted.forest, f"{out}/models", kind)
+    return spark.read.parquet(jobs.score_job(spark, features_path, f"{out}/models", out, model_type))
