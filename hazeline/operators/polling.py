@@ -113,10 +113,16 @@ def poll_state_resume(cursors: DataFrame) -> DataFrame:
 def poll_windows(cursors: DataFrame, clock: datetime) -> DataFrame:
     """Next window of each sensor: from its cursor to ``clock - 24 h``.
 
-    A sensor never polled starts at ``clock - 48 h``.  A stored cursor is used
-    as it is, so one that lies past the window end gives an empty window.
+    ``cursors`` holds saved versions (sensor_id, batch_id, cursor); each
+    sensor's latest version counts.  A sensor never polled starts at
+    ``clock - 48 h``.  A stored cursor is used as it is, so one that lies past
+    the window end gives an empty window.
     """
-    state = poll_state_resume(cursors)
+    return poll_windows_from(poll_state_resume(cursors), clock)
+
+
+def poll_windows_from(state: DataFrame, clock: datetime) -> DataFrame:
+    """Windows from current cursors (sensor_id, cursor), as in :func:`poll_windows`."""
     end = _ts(clock) - hours(LAG_HOURS)
     start = F.coalesce(F.col("cursor"), end - hours(WINDOW_HOURS))
     return (state.select("sensor_id", start.alias("window_start"), end.alias("window_end"))
@@ -135,8 +141,8 @@ def window_text(windows: DataFrame) -> DataFrame:
 def daily_fallback(windows: DataFrame, served: DataFrame, days: int = FALLBACK_DAYS) -> DataFrame:
     """Daily records for sensors whose hourly window comes back empty.
 
-    ``served`` is what the measurement service holds: (sensor_id, label,
-    period_end, value) with label '1hour' or '1day'.  For each window with no
+    ``served`` is what the measurement service holds: (sensor_id, interval,
+    period_end, value) with interval 'hourly' or 'daily'.  For each window with no
     hourly record in [start, end], the sensor's daily records with period end
     in [end - days, end] are returned, tagged interval 'daily'.
 
@@ -146,11 +152,11 @@ def daily_fallback(windows: DataFrame, served: DataFrame, days: int = FALLBACK_D
     """
     w = windows.where(~F.col("empty")).select(
         F.col("sensor_id").alias("w_sensor"), "window_start", "window_end")
-    hourly = served.where(F.col("label") == "1hour")
+    hourly = served.where(F.col("interval") == "hourly")
     has_hourly = ((hourly["sensor_id"] == w["w_sensor"])
                   & hourly["period_end"].between(w["window_start"], w["window_end"]))
     empty_windows = w.join(hourly, has_hourly, "left_anti")
-    daily = served.where(F.col("label") == "1day")
+    daily = served.where(F.col("interval") == "daily")
     in_range = ((daily["sensor_id"] == empty_windows["w_sensor"])
                 & daily["period_end"].between(
                     empty_windows["window_end"] - F.make_dt_interval(F.lit(days)),

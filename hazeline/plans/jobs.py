@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from hazeline.operators import aggregates, cleaning, features, models
 from hazeline.schemas import FEATURE_TABLE_COLUMNS
 from hazeline.session import checkpoint_root, use_utc
+from hazeline.sources import paged
 from hazeline.sources.raw_json import scan_raw_json
 from hazeline.sources.tables import write_table
 
@@ -170,3 +171,33 @@ def full_run(spark: SparkSession, raw_folder: str, out_folder: str, model_type:
     rows = [("raw_files", etl.raw_files), ("raw", etl.raw), ("clean", etl.clean), ("hourly", etl.hourly),
             ("features", cut.n), ("train", cut.train_rows), ("test", cut.test_rows)]
     return spark.createDataFrame(rows, STAGE_SCHEMA)
+
+
+@dataclass
+class BackfillResult:
+    status: DataFrame
+    envelopes_folder: str
+    summary_path: str
+
+
+def backfill_job(spark: SparkSession, requests: DataFrame, out_folder: str, run_time,
+                 catalogue: DataFrame | None = None, transport=None,
+                 page_size: int = paged.PAGE_SIZE) -> BackfillResult:
+    """Fetch every request page by page, land its envelope and write the run summary.
+
+    Serve from a ``catalogue`` DataFrame or through a ``transport`` function
+    (see ``hazeline.sources.paged``).  The per-request status is checkpointed
+    so the returned table never triggers a second fetch.
+    """
+    if (catalogue is None) == (transport is None):
+        raise ValueError("backfill_job needs exactly one of catalogue or transport")
+    use_utc(spark)
+    checkpoint_root(spark)
+    fetched = (paged.fetch_from_catalogue(requests, catalogue, page_size) if catalogue is not None
+               else paged.fetch_with_transport(requests, transport, page_size))
+    status = fetched.status.checkpoint(eager=True)
+    folder = _path(out_folder, "raw")
+    paged.sink_envelopes(paged.Fetched(status, fetched.records), requests, folder, run_time)
+    summary_path = _path(out_folder, "ingest_summary")
+    write_table(paged.ingest_summary(status).coalesce(1), summary_path)
+    return BackfillResult(status, folder, summary_path)

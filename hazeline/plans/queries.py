@@ -352,3 +352,37 @@ def score_features(spark: SparkSession, folder: str, model_type: str = "lr") ->
     write_and_read(fitted.stages.materialized_features, features_path)
     models.save_model(fitted.ridge if kind == models.LINEAR else fitted.forest, f"{out}/models", kind)
     return spark.read.parquet(jobs.score_job(spark, features_path, f"{out}/models", out, model_type))
+
+
+# ---- streaming ------------------------------------------------------------------------------
+
+def stream_clean_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the landed readings as a stream into a table; returns the table."""
+    from hazeline.streaming import readings as streams
+    out = work_dir(spark, "stream_clean")
+    paths = streams.StreamPaths(folder, f"{out}/table", f"{out}/checkpoint", glob="readings.parquet")
+    streams.run_to_end(streams.start_clean_readings(spark, paths, read_table(spark, folder, "readings").schema))
+    return spark.read.parquet(paths.table)
+
+
+def stream_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly means emitted by the stream once final; run, then restarted with no new data."""
+    from hazeline.streaming import readings as streams
+    out = work_dir(spark, "stream_hourly")
+    paths = streams.StreamPaths(folder, f"{out}/table", f"{out}/checkpoint", glob="readings.parquet")
+    schema = read_table(spark, folder, "readings").schema
+    for _ in range(2):
+        streams.run_to_end(streams.start_hourly(spark, paths, schema))
+    return spark.read.parquet(paths.table)
+
+
+def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the polled pages from a stream as JSON documents; returns the landing log."""
+    from hazeline.streaming import landing
+    from hazeline.streaming.readings import run_to_end
+    out = work_dir(spark, "landing")
+    schema = read_table(spark, folder, "poll_pages").schema
+    for _ in range(2):
+        run_to_end(landing.start_landing(spark, folder, schema, f"{out}/raw", f"{out}/log",
+                                         f"{out}/checkpoint", glob="poll_pages.parquet"))
+    return landing.read_landing_log(spark, f"{out}/log")
