@@ -66,8 +66,10 @@ def etl_job(spark: SparkSession, raw_folder: str, out_folder: str) -> EtlResult:
     hourly_path = _path(out_folder, "pm25_hourly")
     write_table(hourly, hourly_path, sort_within=("sensor_id", "datetime"))
     raw_files = scan.file_counts().count()
+    corrupt = scan.corrupt_count()
+    scan.release()
     return EtlResult(clean_path, hourly_path, raw_files, raw_obs.get["n"], clean_obs.get["n"],
-                     hourly_obs.get["n"], scan.corrupt_count())
+                     hourly_obs.get["n"], corrupt)
 
 
 @dataclass

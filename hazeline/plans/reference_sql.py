@@ -274,6 +274,16 @@ SELECT sensor_id, date_trunc('hour', "datetime") AS "datetime",
        avg(pm25) AS pm25, count(pm25) AS n
 FROM clean GROUP BY sensor_id, date_trunc('hour', "datetime")"""
 
+STREAM_CLEAN_READINGS_SQL = f"""WITH {_FLAT}
+SELECT sensor_id, "datetime", pm25 FROM flat WHERE {_VALID}"""
+
+STREAM_LANDING_SQL = f"""
+SELECT file_name, {_sensor_in('file_name')} AS sensor_id,
+       nullif(regexp_extract(file_name, 'sensor_\\d+_([A-Za-z]+)', 1), '') AS interval,
+       TRY_STRPTIME(nullif(regexp_extract(file_name, '(\\d{{8}}_\\d{{6}})', 1), ''), '%Y%m%d_%H%M%S') AS clock,
+       CAST(len(results) AS BIGINT) AS records
+FROM poll_pages WHERE len(results) > 0"""
+
 #: Report name -> reference SQL.
 REFERENCE_SQL = {
     "normalize_flat": NORMALIZE_FLAT_SQL,
@@ -309,4 +319,8 @@ REFERENCE_SQL = {
     "poll_windows": POLL_WINDOWS_SQL,
     "utc_iso_text": UTC_ISO_TEXT_SQL,
     "hourly_refresh_merge": HOURLY_REFRESH_MERGE_SQL,
+    "stream_clean_readings": STREAM_CLEAN_READINGS_SQL,
+    "stream_landing": STREAM_LANDING_SQL,
+    "eda_reports": DAILY_TREND_SQL,
+    "build_features": FEATURE_TABLE_SQL,
 }
