@@ -101,7 +101,9 @@ FETCH_OUTPUT = T.StructType([
 
 
 def _iso(v) -> str | None:
-    if v is None or (isinstance(v, float) and v != v):
+    import pandas as pd
+
+    if v is None or pd.isna(v):
         return None
     ts = v.to_pydatetime() if hasattr(v, "to_pydatetime") else v
     if ts.tzinfo is None:

@@ -28,6 +28,7 @@ from typing import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators import polling
@@ -82,14 +83,25 @@ def _requests(windows: DataFrame, interval: str, parameter: str | None, days: in
 
 
 def _pages(fetched: paged.Fetched, requests: DataFrame, interval: str, clock: datetime) -> DataFrame:
+    """One page per completed request, its records in period-end order (maybe none)."""
     stamp = clock.astimezone(timezone.utc).strftime("%Y%m%d_%H%M%S")
     grouped = (fetched.records.groupBy("request_id")
                .agg(F.sort_array(F.collect_list(F.struct("period_end", "record"))).alias("items")))
-    return (requests.select("request_id", "sensor_id").join(grouped, "request_id")
+    ok = fetched.status.where(F.col("status") == paged.OK).select("request_id")
+    record_type = fetched.records.schema["record"].dataType
+    results = F.coalesce(F.col("items.record"), F.array().cast(T.ArrayType(record_type)))
+    return (requests.select("request_id", "sensor_id").join(ok, "request_id", "left_semi")
+            .join(grouped, "request_id", "left")
             .select(F.concat(F.lit("pm25_sensor_"), "sensor_id", F.lit(f"_{interval}_{stamp}.json")).alias("file_name"),
-                    F.struct(F.size("items").cast("string").alias("found"), F.lit(None).cast("int").alias("limit"))
-                    .alias("meta"),
-                    F.col("items.record").alias("results")))
+                    F.struct(F.coalesce(F.size("items"), F.lit(0)).cast("string").alias("found"),
+                             F.lit(None).cast("int").alias("limit")).alias("meta"),
+                    results.alias("results")))
+
+
+def _succeeded(records: DataFrame, status: DataFrame) -> DataFrame:
+    """Records of requests that completed; a failed request lands nothing."""
+    ok = status.where(F.col("status") == paged.OK).select("request_id")
+    return records.join(ok, "request_id", "left_semi")
 
 
 def poll_batch(spark: SparkSession, service: Service, state: PollState, sensors: DataFrame,
@@ -100,9 +112,10 @@ def poll_batch(spark: SparkSession, service: Service, state: PollState, sensors:
                .where(~F.col("empty")).checkpoint(eager=True))
     hourly_req = _requests(windows, settings.interval, settings.parameter)
     hourly = service(hourly_req)
-    status = hourly.status.select("sensor_id", "status", "records").checkpoint(eager=True)
-    hourly_records = hourly.records.checkpoint(eager=True)
+    status = hourly.status.select("request_id", "sensor_id", "status", "records").checkpoint(eager=True)
+    hourly_records = _succeeded(hourly.records, status).checkpoint(eager=True)
     pages = _pages(paged.Fetched(status, hourly_records), hourly_req, settings.interval, clock)
+    status = status.drop("request_id")
     latest = (hourly_records.join(hourly_req.select("request_id", "sensor_id"), "request_id")
               .groupBy("sensor_id").agg(F.max("period_end").alias("latest")))
     if settings.fallback:
@@ -110,7 +123,7 @@ def poll_batch(spark: SparkSession, service: Service, state: PollState, sensors:
                              "sensor_id", "left_semi")
         daily_req = _requests(empty, "daily", settings.parameter, days=settings.fallback_days)
         daily = service(daily_req)
-        daily_records = daily.records.checkpoint(eager=True)
+        daily_records = _succeeded(daily.records, daily.status).checkpoint(eager=True)
         pages = pages.unionByName(_pages(paged.Fetched(daily.status, daily_records), daily_req, "daily", clock))
         daily_latest = (daily_records.join(daily_req.select("request_id", "sensor_id"), "request_id")
                         .groupBy("sensor_id").agg(F.max("period_end").alias("latest")))
