@@ -56,7 +56,7 @@ def etl_job(spark: SparkSession, raw_folder: str, out_folder: str) -> EtlResult:
     counting costs no extra pass.
     """
     use_utc(spark)
-    scan = scan_raw_json(spark, raw_folder)
+    scan = scan_raw_json(spark, raw_folder).persist()
     readings, raw_obs = _counted(scan.readings(), "raw")
     clean = cleaning.clean_readings(readings)
     clean, clean_obs = _counted(clean, "clean")

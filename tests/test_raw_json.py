@@ -31,11 +31,11 @@ def test_three_layouts_corrupt_files_and_duplicates(spark, scratch):
     _write(scratch, "sensor_export_20240103_000000.json", json.dumps(MEASUREMENT) + "\n")
     _write(scratch, "sensor_404_hourly_20240104_000000.json", json.dumps(envelope, indent=2)[:40])
     _write(scratch, "notes.json", json.dumps(MEASUREMENT))
-    scan = scan_raw_json(spark, scratch)
+    scan = scan_raw_json(spark, scratch).persist()
     counts = {r.file_name: r.records for r in scan.file_counts().collect()}
     assert counts == {"sensor_101_hourly_20240101_000000.json": 2, "sensor_101_hourly_20240102_000000.json": 2,
                       "pm25_sensor_202_hourly_20240102_000000.json": 1, "sensor_303_hourly_20240103_000000.json": 2,
-                      "sensor_export_20240103_000000.json": 1}
+                      "sensor_export_20240103_000000.json": 1, "sensor_404_hourly_20240104_000000.json": 0}
     assert scan.corrupt_count() == 1
     rows = sorted((r.sensor_id, r.pm25) for r in cleaning.clean_readings(scan.readings()).collect())
     assert rows == [("101", 3.0), ("101", 3.0), ("101", 12.5), ("101", 12.5), ("202", 12.5), ("303", 12.5),
