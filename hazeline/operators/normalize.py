@@ -49,6 +49,20 @@ def normalize_flat(readings: DataFrame, name_col: str = "source_file") -> DataFr
     return readings.select(sensor.alias("sensor_id"), *_measurement_fields())
 
 
+def _element_fields() -> Column:
+    """The four read fields of every ``results`` element, zipped per element.
+
+    Selecting ``results.value``, ``results.period.datetimeTo.utc`` and so on
+    as parallel arrays lets Parquet read only those leaves of the nested
+    element struct instead of whole measurements.
+    """
+    return F.arrays_zip(
+        F.col("results.value").alias("value"),
+        F.col("results.parameter.name").alias("parameter"),
+        F.col("results.period.label").alias("label"),
+        F.col("results.period.datetimeTo.utc").alias("utc"))
+
+
 def explode_results(documents: DataFrame, name_col: str = "file_name") -> DataFrame:
     """One row per element of each document's ``results`` array.
 
@@ -58,16 +72,11 @@ def explode_results(documents: DataFrame, name_col: str = "file_name") -> DataFr
     """
     require_columns(documents, [name_col, "results"], "explode_results")
     exploded = documents.select(
-        F.col(name_col).alias("file_name"), F.posexplode("results").alias("pos", "r"))
+        F.col(name_col).alias("file_name"), F.posexplode(_element_fields()).alias("pos", "r"))
     r = F.col("r")
     return exploded.select(
-        "file_name",
-        F.col("pos").cast("int").alias("pos"),
-        r.getField("value").alias("value"),
-        _nested(r, "parameter.name").alias("parameter"),
-        _nested(r, "period.label").alias("label"),
-        _nested(r, "period.datetimeTo.utc").alias("utc"),
-    )
+        "file_name", F.col("pos").cast("int").alias("pos"),
+        *[r.getField(k).alias(k) for k in ("value", "parameter", "label", "utc")])
 
 
 def normalize_documents(documents: DataFrame, name_col: str = "file_name") -> DataFrame:
@@ -81,8 +90,14 @@ def normalize_documents(documents: DataFrame, name_col: str = "file_name") -> Da
     own_id = F.col("sensor_id") if "sensor_id" in documents.columns else F.lit(None).cast("string")
     sensor = F.coalesce(own_id, file_sensor_id(name_col), F.lit(UNKNOWN_SENSOR))
     exploded = documents.select(
-        F.col(name_col).alias("file_name"), sensor.alias("sensor_id"), F.explode("results").alias("r"))
-    return exploded.select("file_name", "sensor_id", *_measurement_fields(F.col("r")))
+        F.col(name_col).alias("file_name"), sensor.alias("sensor_id"), F.explode(_element_fields()).alias("r"))
+    r = F.col("r")
+    return exploded.select(
+        "file_name", "sensor_id",
+        parse_utc(r.getField("utc")).alias("datetime"),
+        r.getField("parameter").alias("parameter"),
+        r.getField("label").alias("period_label"),
+        r.getField("value").cast("double").alias("pm25"))
 
 
 def normalize_envelopes_and_pages(envelopes: DataFrame, pages: DataFrame) -> DataFrame:
