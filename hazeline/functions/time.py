@@ -5,6 +5,8 @@ All of them assume the session time zone is UTC (see ``hazeline.session``).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +56,14 @@ def calendar_parts(ts) -> list[Column]:
         F.dayofweek(t).cast("int").alias("day_of_week"),
         F.month(t).cast("int").alias("month"),
     ]
+
+
+def utc_literal(value: datetime) -> Column:
+    """A timestamp literal of an instant; naive values are taken as UTC.
+
+    Built from epoch microseconds, so neither the session nor the Python
+    process time zone can shift it.
+    """
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit(int(value.timestamp() * 1_000_000)))

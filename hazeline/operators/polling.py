@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.names import file_interval, file_sensor_id, file_stamp
-from hazeline.functions.time import parse_utc, utc_iso_text
+from hazeline.functions.time import parse_utc, utc_iso_text, utc_literal
 from hazeline.schemas import require_columns
 
 #: Publication delay: a window ends this many hours before the clock.
@@ -33,10 +33,6 @@ def hours(n: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(n))
 
 
-def _ts(value: datetime) -> Column:
-    """A UTC timestamp literal that no session or Python time zone can shift."""
-    micros = int(value.astimezone(timezone.utc).timestamp() * 1_000_000)
-    return F.timestamp_micros(F.lit(micros))
 
 
 def latest_reading(pages: DataFrame) -> DataFrame:
@@ -123,7 +119,7 @@ def poll_windows(cursors: DataFrame, clock: datetime) -> DataFrame:
 
 def poll_windows_from(state: DataFrame, clock: datetime) -> DataFrame:
     """Windows from current cursors (sensor_id, cursor), as in :func:`poll_windows`."""
-    end = _ts(clock) - hours(LAG_HOURS)
+    end = utc_literal(clock) - hours(LAG_HOURS)
     start = F.coalesce(F.col("cursor"), end - hours(WINDOW_HOURS))
     return (state.select("sensor_id", start.alias("window_start"), end.alias("window_end"))
             .withColumn("empty", F.col("window_start") > F.col("window_end")))

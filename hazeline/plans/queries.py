@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.names import file_interval, file_polled, file_sensor_id, file_stamp
+from hazeline.functions.time import utc_literal
 from hazeline.functions.validity import is_valid_pm25
 from hazeline.operators import aggregates, cleaning, features, merge, models, normalize, polling
+from hazeline.plans import jobs
 from hazeline.plans.stages import Stages, materialize
 from hazeline.session import use_utc, work_dir
 from hazeline.sources.tables import read_table, write_and_read
+from hazeline.streaming import landing
+from hazeline.streaming import readings as streams
 
 #: The clock at which the saved poll state is resumed.
 RESUME_CLOCK = datetime(2024, 12, 21, tzinfo=timezone.utc)
@@ -303,7 +307,7 @@ def hourly_refresh_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly table built from early landings, then merged with later ones."""
     use_utc(spark)
     readings = read_table(spark, folder, "readings")
-    split_at = F.timestamp_micros(F.lit(int(MERGE_SPLIT.timestamp() * 1_000_000)))
+    split_at = utc_literal(MERGE_SPLIT)
     early = cleaning.clean_readings(normalize.normalize_flat(readings.where(F.col("landed_at") < split_at)))
     late = cleaning.clean_readings(normalize.normalize_flat(readings.where(~(F.col("landed_at") < split_at))))
     path = work_dir(spark, "pm25_hourly")
@@ -316,7 +320,6 @@ def hourly_refresh_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def eda_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Trend job on the clean table written from the raw tables; returns the daily trend."""
-    from hazeline.plans import jobs
     out = work_dir(spark, "run")
     clean_path = f"{out}/pm25_clean"
     write_and_read(Stages(spark, folder).clean, clean_path)
@@ -326,7 +329,6 @@ def eda_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features job on the hourly table written from the raw tables."""
-    from hazeline.plans import jobs
     out = work_dir(spark, "run")
     hourly_path = f"{out}/pm25_hourly"
     write_and_read(Stages(spark, folder).hourly, hourly_path)
@@ -335,7 +337,6 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_models(spark: SparkSession, folder: str) -> DataFrame:
     """Training job on the feature table written from the raw tables; returns the metrics."""
-    from hazeline.plans import jobs
     out = work_dir(spark, "run")
     features_path = f"{out}/features"
     write_and_read(Stages(spark, folder).features, features_path)
@@ -344,7 +345,6 @@ def train_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_features(spark: SparkSession, folder: str, model_type: str = "lr") -> DataFrame:
     """Scoring job: the model of ``model_type`` is fitted and saved, then loaded and applied."""
-    from hazeline.plans import jobs
     kind = models.model_kind(model_type)
     fitted = _Fitted(spark, folder, with_forest=(kind == models.FOREST))
     out = work_dir(spark, "run")
@@ -358,7 +358,6 @@ def score_features(spark: SparkSession, folder: str, model_type: str = "lr") ->
 
 def stream_clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the landed readings as a stream into a table; returns the table."""
-    from hazeline.streaming import readings as streams
     out = work_dir(spark, "stream_clean")
     paths = streams.StreamPaths(folder, f"{out}/table", f"{out}/checkpoint", glob="readings.parquet")
     streams.run_to_end(streams.start_clean_readings(spark, paths, read_table(spark, folder, "readings").schema))
@@ -367,7 +366,6 @@ def stream_clean_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly means emitted by the stream once final; run, then restarted with no new data."""
-    from hazeline.streaming import readings as streams
     out = work_dir(spark, "stream_hourly")
     paths = streams.StreamPaths(folder, f"{out}/table", f"{out}/checkpoint", glob="readings.parquet")
     schema = read_table(spark, folder, "readings").schema
@@ -378,11 +376,9 @@ def stream_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land the polled pages from a stream as JSON documents; returns the landing log."""
-    from hazeline.streaming import landing
-    from hazeline.streaming.readings import run_to_end
     out = work_dir(spark, "landing")
     schema = read_table(spark, folder, "poll_pages").schema
     for _ in range(2):
-        run_to_end(landing.start_landing(spark, folder, schema, f"{out}/raw", f"{out}/log",
+        streams.run_to_end(landing.start_landing(spark, folder, schema, f"{out}/raw", f"{out}/log",
                                          f"{out}/checkpoint", glob="poll_pages.parquet"))
     return landing.read_landing_log(spark, f"{out}/log")

@@ -27,13 +27,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Only when neither is set, as in a local test session, a fresh local
-    folder is created and registered as the checkpoint dir.
+    Only a local-mode session without either gets a fresh local folder; a
+    cluster session without a shared folder is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="hazeline-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

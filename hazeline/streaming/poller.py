@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeline.functions.time import utc_literal
 from hazeline.operators import polling
 from hazeline.session import use_utc
 from hazeline.sources import paged
@@ -57,9 +58,6 @@ class PollState:
     landing: str    # folder of landed pages
 
 
-def _ts(value: datetime):
-    micros = int(value.astimezone(timezone.utc).timestamp() * 1_000_000)
-    return F.timestamp_micros(F.lit(micros))
 
 
 def current_cursors(spark: SparkSession, state: PollState, sensors: DataFrame | None = None) -> DataFrame:
@@ -141,7 +139,7 @@ def poll_batch(spark: SparkSession, service: Service, state: PollState, sensors:
     prior = current_cursors(spark, state, sensors)
     version = (prior.join(moved, "sensor_id", "left")
                .select("sensor_id", F.lit(batch_id).cast("long").alias("batch_id"),
-                       _ts(clock).alias("clock"),
+                       utc_literal(clock).alias("clock"),
                        F.coalesce("next", "cursor").alias("cursor")))
     version = version.checkpoint(eager=True)
     version.write.mode("overwrite").parquet(f"{state.cursors}/batch_id={batch_id}")
