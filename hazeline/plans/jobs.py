@@ -49,15 +49,23 @@ class EtlResult:
     corrupt: int
 
 
-def etl_job(spark: SparkSession, raw_folder: str, out_folder: str) -> EtlResult:
+def etl_job(spark: SparkSession, raw_folder: str, out_folder: str, dedup: bool = False,
+            labels: tuple[str, ...] | None = None) -> EtlResult:
     """Raw JSON of all layouts -> clean readings and hourly means, both replaced.
 
-    Fails when no raw file exists.  Row counts are observed while writing, so
-    counting costs no extra pass.
+    Fails when no raw file exists.  Repeated landings are kept by default;
+    ``dedup`` collapses them to one reading per sensor, period label and time,
+    and ``labels`` keeps only the given period labels (for example ``("1hour",)``
+    so that daily fallback values never enter hourly means).  Row counts are
+    observed while writing, so counting costs no extra pass.
     """
     use_utc(spark)
     scan = scan_raw_json(spark, raw_folder).persist()
     readings, raw_obs = _counted(scan.readings(), "raw")
+    if labels is not None:
+        readings = readings.where(F.col("period_label").isin(*labels))
+    if dedup:
+        readings = cleaning.dedup_clean_readings(readings).withColumn("parameter", F.lit("pm25"))
     clean = cleaning.clean_readings(readings)
     clean, clean_obs = _counted(clean, "clean")
     clean_path = _path(out_folder, "pm25_clean")

@@ -47,3 +47,19 @@ def test_folder_without_raw_files_fails(spark, scratch):
     _write(scratch, "notes.json", "{}")
     with pytest.raises(FileNotFoundError):
         scan_raw_json(spark, scratch)
+
+
+def test_etl_options_dedup_and_label_filter(spark, scratch):
+    from hazeline.plans import jobs
+
+    envelope = {"sensor_id": "101", "interval": "hourly", "date_from": "", "date_to": "", "count": 2,
+                "results": [MEASUREMENT, dict(MEASUREMENT, period={"label": "1day",
+                                                                  "datetimeTo": {"utc": "2024-01-02T00:00:00Z"}})]}
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    for day in ("01", "02"):  # the same envelope landed twice
+        _write(raw, f"sensor_101_hourly_202401{day}_000000.json", json.dumps(envelope, indent=2))
+    plain = jobs.etl_job(spark, raw, os.path.join(scratch, "a"))
+    deduped = jobs.etl_job(spark, raw, os.path.join(scratch, "b"), dedup=True)
+    hourly_only = jobs.etl_job(spark, raw, os.path.join(scratch, "c"), dedup=True, labels=("1hour",))
+    assert (plain.raw, plain.clean, deduped.clean, hourly_only.clean) == (4, 4, 2, 1)
