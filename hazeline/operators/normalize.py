@@ -19,22 +19,13 @@ READING_COLUMNS = ("sensor_id", "datetime", "parameter", "period_label", "pm25")
 UNKNOWN_SENSOR = "unknown"
 
 
-def _nested(root: Column, path: str) -> Column:
-    c = root
-    for part in path.split("."):
-        c = c.getField(part)
-    return c
-
-
-def _measurement_fields(root: Column | None = None) -> list[Column]:
-    """The four fields the jobs read, from a measurement struct or flat columns."""
-    def get(path: str) -> Column:
-        return F.col(path) if root is None else _nested(root, path)
+def _flat_fields() -> list[Column]:
+    """The four fields the jobs read, from the flat measurement columns."""
     return [
-        parse_utc(get("period.datetimeTo.utc")).alias("datetime"),
-        get("parameter.name").alias("parameter"),
-        get("period.label").alias("period_label"),
-        get("value").cast("double").alias("pm25"),
+        parse_utc(F.col("period.datetimeTo.utc")).alias("datetime"),
+        F.col("parameter.name").alias("parameter"),
+        F.col("period.label").alias("period_label"),
+        F.col("value").cast("double").alias("pm25"),
     ]
 
 
@@ -46,7 +37,7 @@ def normalize_flat(readings: DataFrame, name_col: str = "source_file") -> DataFr
     """
     require_columns(readings, ["sensor_id", "value", "parameter", "period", name_col], "normalize_flat")
     sensor = F.coalesce(F.col("sensor_id"), file_sensor_id(name_col), F.lit(UNKNOWN_SENSOR))
-    return readings.select(sensor.alias("sensor_id"), *_measurement_fields())
+    return readings.select(sensor.alias("sensor_id"), *_flat_fields())
 
 
 def _element_fields() -> Column:
