@@ -109,3 +109,28 @@ def weekly_trend(clean: DataFrame, iso_based_year: bool = False) -> DataFrame:
     return (clean
             .groupBy(year.alias("year"), iso_week(t).cast("int").alias("week_of_year"))
             .agg(F.avg("pm25").alias("pm25_avg"), F.count("pm25").alias("n")))
+
+
+def sensor_coverage(hourly: DataFrame) -> DataFrame:
+    """Span, observed hours, coverage share and longest gap of each sensor's hourly series.
+
+    Lags count rows, not hours, so a sensor with outages feeds lags that
+    reach further back than 24 hours; this report shows how far.  ``hours``
+    is the number of clock hours from the first to the last hourly row
+    (inclusive), ``coverage`` the observed share of them, and ``longest_gap``
+    the most consecutive missing hours between two observed ones.  The gaps
+    come from one window per sensor over the hourly table, which holds at most
+    one row per hour however many readings the sensor sends.
+    """
+    w = Window.partitionBy("sensor_id").orderBy("datetime")
+    gaps = hourly.select(
+        "sensor_id", "datetime",
+        ((F.unix_seconds("datetime") - F.unix_seconds(F.lag("datetime").over(w))) / 3600 - 1)
+        .cast("long").alias("gap"))
+    return (gaps.groupBy("sensor_id")
+            .agg(F.min("datetime").alias("first_hour"), F.max("datetime").alias("last_hour"),
+                 F.count(F.lit(1)).alias("observed"), F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap"))
+            .withColumn("hours", ((F.unix_seconds("last_hour") - F.unix_seconds("first_hour")) / 3600 + 1)
+                        .cast("long"))
+            .select("sensor_id", "first_hour", "last_hour", "hours", "observed",
+                    (F.col("observed") / F.col("hours")).alias("coverage"), "longest_gap"))

@@ -115,6 +115,10 @@ def weekly_trend_iso(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.weekly_trend(Stages(spark, folder).clean, iso_based_year=True)
 
 
+def sensor_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return aggregates.sensor_coverage(Stages(spark, folder).hourly)
+
+
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.calendar_table(Stages(spark, folder).clean)
 

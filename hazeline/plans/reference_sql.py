@@ -274,6 +274,19 @@ SELECT sensor_id, date_trunc('hour', "datetime") AS "datetime",
        avg(pm25) AS pm25, count(pm25) AS n
 FROM clean GROUP BY sensor_id, date_trunc('hour', "datetime")"""
 
+SENSOR_COVERAGE_SQL = f"""WITH {_HOURLY},
+gaps AS (
+  SELECT sensor_id, "datetime",
+         CAST(epoch("datetime") - epoch(lag("datetime") OVER (PARTITION BY sensor_id ORDER BY "datetime")) AS BIGINT)
+           // 3600 - 1 AS gap
+  FROM hourly)
+SELECT sensor_id, min("datetime") AS first_hour, max("datetime") AS last_hour,
+       CAST((epoch(max("datetime")) - epoch(min("datetime"))) // 3600 + 1 AS BIGINT) AS hours,
+       count(*) AS observed,
+       count(*) / ((epoch(max("datetime")) - epoch(min("datetime"))) / 3600 + 1) AS coverage,
+       coalesce(max(gap), 0) AS longest_gap
+FROM gaps GROUP BY sensor_id"""
+
 STREAM_CLEAN_READINGS_SQL = f"""WITH {_FLAT}
 SELECT sensor_id, "datetime", pm25 FROM flat WHERE {_VALID}"""
 
@@ -319,6 +332,7 @@ REFERENCE_SQL = {
     "poll_windows": POLL_WINDOWS_SQL,
     "utc_iso_text": UTC_ISO_TEXT_SQL,
     "hourly_refresh_merge": HOURLY_REFRESH_MERGE_SQL,
+    "sensor_coverage": SENSOR_COVERAGE_SQL,
     "stream_clean_readings": STREAM_CLEAN_READINGS_SQL,
     "stream_landing": STREAM_LANDING_SQL,
     "eda_reports": DAILY_TREND_SQL,

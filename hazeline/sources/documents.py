@@ -45,9 +45,12 @@ def write_documents(docs: DataFrame, folder: str, name_col: str = "file_name",
     """Write each row's ``text`` as ``<folder>/<name>``; returns (file_name, bytes).
 
     Lazy: the returned DataFrame performs the writes when an action runs it.
-    ``folder`` must be an absolute path or a filesystem URI.
+    ``folder`` is an absolute path or a filesystem URI that Arrow can open
+    (local, ``hdfs://`` with libhdfs, ``s3://``; ``s3a://`` is read as ``s3://``).
     """
-    if "://" in folder:
+    if folder.startswith(("s3a://", "s3n://")):
+        uri = "s3://" + folder.split("://", 1)[1]   # Hadoop's S3 schemes name Arrow's s3
+    elif "://" in folder:
         uri = folder
     elif folder.startswith("file:"):
         uri = "file://" + folder[len("file:"):]

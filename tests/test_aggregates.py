@@ -61,3 +61,12 @@ def test_weekly_trend_calendar_and_iso_year(spark):
 def test_calendar_parts_of_an_iso_boundary_day(spark):
     r = aggregates.calendar_table(clean(spark, [("s", "2024-12-30 10:00", 1)])).collect()[0]
     assert (r.hour, r.day_of_week, r.month, r.year, r.week_of_year, r.iso_year) == (10, 2, 12, 2024, 1, 2025)
+
+
+def test_sensor_coverage_span_and_longest_gap(spark):
+    df = clean(spark, [("s", "2024-01-01 00:10", 1), ("s", "2024-01-01 01:00", 2), ("s", "2024-01-01 05:30", 3),
+                       ("t", "2024-01-01 03:00", 4)])
+    rows = {r.sensor_id: r for r in aggregates.sensor_coverage(aggregates.hourly_mean(df)).collect()}
+    assert (rows["s"].hours, rows["s"].observed, rows["s"].longest_gap) == (6, 3, 3)
+    assert rows["s"].coverage == 0.5
+    assert (rows["t"].hours, rows["t"].observed, rows["t"].coverage, rows["t"].longest_gap) == (1, 1, 1.0, 0)
