@@ -182,33 +182,56 @@ def _bound_text(c: str):
     return F.coalesce(utc_iso_text(c), F.lit(""))
 
 
-def sink_envelopes(fetched: Fetched, requests: DataFrame, folder: str, run_time: datetime) -> DataFrame:
+#: Records per envelope document before a request's envelope is split in time.
+MAX_ENVELOPE_RECORDS = 1_000_000
+
+
+def sink_envelopes(fetched: Fetched, requests: DataFrame, folder: str, run_time: datetime,
+                   max_records: int = MAX_ENVELOPE_RECORDS) -> DataFrame:
     """Write one JSON envelope per request that served records; returns one row per envelope.
 
     Each envelope holds sensor_id, interval, the request bounds as text (empty
     when unset), count and the records in ascending period end, and is named
     ``sensor_<id>_<interval>_<yyyyMMdd_HHmmss>.json``.  The stamp is the run
     time, plus one second for each earlier request of the same sensor and
-    interval, which keeps names unique.  Building the document gathers one
-    request's records into one row: requests should cover bounded time ranges.
+    interval, which keeps names unique.
+
+    A document gathers its records into one row, so a request that served
+    more than ``max_records`` records is landed as several envelopes, each
+    covering a consecutive slice of its time range sized for about
+    ``max_records`` records and named with a ``_part<k>`` suffix; every
+    record still lands exactly once.
     """
-    base = int(run_time.astimezone(timezone.utc).timestamp()) if run_time.tzinfo else int(
-        run_time.replace(tzinfo=timezone.utc).timestamp())
+    if run_time.tzinfo is None:
+        run_time = run_time.replace(tzinfo=timezone.utc)
+    base = int(run_time.timestamp())
     order = Window.partitionBy("sensor_id", "interval").orderBy("request_id")
     named = requests.select(
         "request_id", "sensor_id", "interval",
         _bound_text("datetime_from").alias("date_from"), _bound_text("datetime_to").alias("date_to"),
         F.date_format(F.timestamp_seconds(F.lit(base) + F.row_number().over(order) - 1),
                       "yyyyMMdd_HHmmss").alias("stamp"))
-    grouped = (fetched.records.groupBy("request_id")
+    # Per request: record count and time range, then the slice length in seconds.
+    extent = (fetched.records.groupBy("request_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("period_end").alias("t0"), F.max("period_end").alias("t1"))
+              .withColumn("slices", F.ceil(F.col("n") / F.lit(max_records)))
+              .withColumn("slice_seconds", F.when(F.col("slices") > 1, F.greatest(
+                  F.lit(1), F.ceil((F.unix_seconds("t1") - F.unix_seconds("t0") + 1) / F.col("slices"))))))
+    sliced = fetched.records.join(extent.select("request_id", "t0", "slices", "slice_seconds"), "request_id")
+    part = F.when(F.col("slices") > 1, F.floor((F.unix_seconds("period_end") - F.unix_seconds("t0"))
+                                               / F.col("slice_seconds"))).otherwise(F.lit(0)).cast("int")
+    grouped = (sliced.withColumn("part", part)
+               .groupBy("request_id", "part")
                .agg(F.count(F.lit(1)).alias("count"), F.min("period_end").alias("first_end"),
                     F.max("period_end").alias("last_end"),
-                    F.sort_array(F.collect_list(F.struct("period_end", "record"))).alias("items")))
+                    F.sort_array(F.collect_list(F.struct("period_end", "record"))).alias("items"),
+                    F.max("slices").alias("slices")))
+    suffix = F.when(F.col("slices") > 1, F.concat(F.lit("_part"), F.col("part").cast("string"))).otherwise(F.lit(""))
     env = grouped.join(named, "request_id").select(
         "request_id", "sensor_id", "interval", "date_from", "date_to", "count", "first_end", "last_end",
         F.col("items.record").alias("results"),
-        F.concat(F.lit("sensor_"), "sensor_id", F.lit("_"), "interval", F.lit("_"), "stamp", F.lit(".json"))
-        .alias("file_name"))
+        F.concat(F.lit("sensor_"), "sensor_id", F.lit("_"), "interval", F.lit("_"), "stamp", suffix,
+                 F.lit(".json")).alias("file_name"))
     env = env.checkpoint(eager=True)
     docs = env.select("file_name", pretty_json("sensor_id", "interval", "date_from", "date_to",
                                                "count", "results").alias("text"))

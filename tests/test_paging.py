@@ -66,3 +66,18 @@ def test_catalogue_paging_and_envelopes(spark, scratch):
     assert [r.value for r in back.results] == [1.0, 2.0, 3.0, 4.0]
     summary = paged.ingest_summary(fetched.status).first()
     assert (summary.requests, summary.sensors, summary.records, summary.envelopes, summary.failed) == (4, 2, 7, 2, 0)
+
+
+def test_large_requests_land_in_time_slices(spark, scratch):
+    record = "struct<value:double>"
+    cat = spark.createDataFrame(
+        [("s", "hourly", "pm25", ts("2024-01-01 00:00").replace(hour=h), (float(h),)) for h in range(10)],
+        f"sensor_id string, interval string, parameter string, period_end timestamp, record {record}")
+    req = spark.createDataFrame([(1, "s", "hourly", None, None, None)], REQUESTS)
+    fetched = paged.fetch_from_catalogue(req, cat)
+    env = paged.sink_envelopes(fetched, req, scratch, ts("2025-01-09 00:00"), max_records=4).collect()
+    assert sum(r["count"] for r in env) == 10 and len(env) >= 3
+    assert all(r["count"] <= 4 for r in env)
+    spans = sorted((r.first_end, r.last_end) for r in env)
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert all("_part" in r.file_name for r in env)
