@@ -60,10 +60,17 @@ class PollState:
 
 
 
-def current_cursors(spark: SparkSession, state: PollState, sensors: DataFrame | None = None) -> DataFrame:
-    """The latest saved cursor of every sensor (sensor_id, cursor); none before the first save."""
+def current_cursors(spark: SparkSession, state: PollState, sensors: DataFrame | None = None,
+                    before: int | None = None) -> DataFrame:
+    """The latest saved cursor of every sensor (sensor_id, cursor); none before the first save.
+
+    With ``before``, only versions of earlier batches count, so a replayed
+    batch sees the state its first run saw.
+    """
     try:
         saved = spark.read.parquet(state.cursors)
+        if before is not None:
+            saved = saved.where(F.col("batch_id") < before)
         last = polling.poll_state_resume(saved).select("sensor_id", "cursor")
     except AnalysisException:  # no version saved yet
         last = spark.createDataFrame([], "sensor_id string, cursor timestamp")
@@ -106,7 +113,7 @@ def poll_batch(spark: SparkSession, service: Service, state: PollState, sensors:
                batch_id: int, clock: datetime, settings: PollSettings = PollSettings()) -> DataFrame:
     """Run one poll batch at ``clock`` and save cursor version ``batch_id``; returns it."""
     use_utc(spark)
-    windows = (polling.poll_windows_from(current_cursors(spark, state, sensors), clock)
+    windows = (polling.poll_windows_from(current_cursors(spark, state, sensors, before=batch_id), clock)
                .where(~F.col("empty")).checkpoint(eager=True))
     hourly_req = _requests(windows, settings.interval, settings.parameter)
     hourly = service(hourly_req)
@@ -136,7 +143,7 @@ def poll_batch(spark: SparkSession, service: Service, state: PollState, sensors:
                                        F.coalesce(F.col("latest") + F.expr("INTERVAL 1 SECOND"),
                                                   F.col("window_end"))))
                      .otherwise(F.col("window_start")).alias("next")))
-    prior = current_cursors(spark, state, sensors)
+    prior = current_cursors(spark, state, sensors, before=batch_id)
     version = (prior.join(moved, "sensor_id", "left")
                .select("sensor_id", F.lit(batch_id).cast("long").alias("batch_id"),
                        utc_literal(clock).alias("clock"),
@@ -152,10 +159,10 @@ def stored_clock(spark: SparkSession, state: PollState, batch_id: int,
     path = f"{state.clocks}/batch_id={batch_id}"
     try:
         row = spark.read.parquet(path).first()
-        if row is not None:
-            return row["clock"].replace(tzinfo=timezone.utc) if row["clock"].tzinfo is None else row["clock"]
-    except Exception:  # no stored clock yet
-        pass
+    except AnalysisException:  # the batch has not run before
+        row = None
+    if row is not None:
+        return row["clock"].replace(tzinfo=timezone.utc)
     clock = clock_for(batch_id)
     spark.createDataFrame([(clock.astimezone(timezone.utc).replace(tzinfo=None),)], "clock timestamp_ntz") \
         .write.mode("overwrite").parquet(path)

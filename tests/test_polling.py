@@ -93,3 +93,20 @@ def test_cursors_never_move_back(spark):
     latest = {x.file_name: x.latest for x in polling.latest_reading(pages).collect()}
     assert naive(latest["pm25_sensor_5_hourly_20240110_000000.json"]) == naive(ts("2024-01-08 22:00"))
     assert latest["pm25_sensor_5_hourly_20240110_002000.json"] is None
+
+
+def test_a_replayed_batch_reuses_its_stored_clock(spark, scratch):
+    state = poller.PollState(f"{scratch}/cursors", f"{scratch}/clocks", f"{scratch}/raw")
+    first = poller.stored_clock(spark, state, 7, lambda b: CLOCK)
+    again = poller.stored_clock(spark, state, 7, lambda b: datetime(2030, 1, 1, tzinfo=timezone.utc))
+    assert first == again == CLOCK
+
+
+def test_replaying_a_batch_repeats_its_window_and_version(spark, scratch):
+    state = poller.PollState(f"{scratch}/cursors", f"{scratch}/clocks", f"{scratch}/raw")
+    sensors = spark.createDataFrame([("s",)], "sensor_id string")
+    service = _service(_catalogue(spark, HOURLY))
+    first = poller.poll_batch(spark, service, state, sensors, 1, CLOCK).collect()
+    replay = poller.poll_batch(spark, service, state, sensors, 1, CLOCK).collect()
+    assert first == replay
+    assert spark.read.parquet(state.cursors).count() == 1
