@@ -83,8 +83,9 @@ ordered AS (SELECT "datetime", row_number() OVER (ORDER BY "datetime") - 1 AS po
                    count(*) OVER () AS n FROM features),
 cut AS (SELECT "datetime" AS cutoff, n FROM ordered WHERE pos = floor(0.8 * n)),
 split_rows AS (
-  SELECT f.*, CASE WHEN f."datetime" < c.cutoff THEN 'train' ELSE 'test' END AS split, c.cutoff, c.n AS total
-  FROM features f, cut c)"""
+  SELECT f.*, CASE WHEN f."datetime" < (SELECT cutoff FROM cut) THEN 'train' ELSE 'test' END AS split,
+         (SELECT cutoff FROM cut) AS cutoff, (SELECT n FROM cut) AS total
+  FROM features f WHERE EXISTS (SELECT 1 FROM cut))"""
 
 NORMALIZE_FLAT_SQL = f"""WITH {_FLAT}
 SELECT sensor_id, "datetime", parameter, period_label, pm25 FROM flat"""
@@ -245,9 +246,9 @@ state AS (
 top AS (SELECT max(batch_id) + 1 AS next_batch FROM poll_cursors)"""
 
 POLL_STATE_RESUME_SQL = f"""WITH {_RESUME}
-SELECT s.sensor_id, s.batch_id, s.cursor, t.next_batch,
-       TIMESTAMP '2024-01-01 00:00:00' + to_seconds(600 * t.next_batch) AS next_clock
-FROM state s, top t"""
+SELECT s.sensor_id, s.batch_id, s.cursor, (SELECT next_batch FROM top) AS next_batch,
+       TIMESTAMP '2024-01-01 00:00:00' + to_seconds(600 * (SELECT next_batch FROM top)) AS next_clock
+FROM state s"""
 
 _WINDOWS = f"""{_RESUME},
 windows AS (
