@@ -139,15 +139,15 @@ def daily_fallback(windows: DataFrame, served: DataFrame, days: int = FALLBACK_D
 
     ``served`` is what the measurement service holds: (sensor_id, interval,
     period_end, value) with interval 'hourly' or 'daily'.  For each window with no
-    hourly record in [start, end], the sensor's daily records with period end
-    in [end - days, end] are returned, tagged interval 'daily'.
+    hourly record in [start, end] (an empty window, whose stored cursor lies
+    past its end, has none), the sensor's daily records with period end in
+    [end - days, end] are returned, tagged interval 'daily'.
 
     Both steps are joins of the window table (one row per sensor) with the
     service records on sensor_id plus range predicates; the hourly test is a
     left anti join, so no per-sensor list is ever built.
     """
-    w = windows.where(~F.col("empty")).select(
-        F.col("sensor_id").alias("w_sensor"), "window_start", "window_end")
+    w = windows.select(F.col("sensor_id").alias("w_sensor"), "window_start", "window_end")
     hourly = served.where(F.col("interval") == "hourly")
     has_hourly = ((hourly["sensor_id"] == w["w_sensor"])
                   & hourly["period_end"].between(w["window_start"], w["window_end"]))

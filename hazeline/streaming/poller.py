@@ -10,7 +10,10 @@ every non-empty response as a raw JSON page, and saves version ``b``:
 * after data, the cursor moves to one second after the latest period end;
 * after an empty window, to the window end;
 * a failed request keeps its cursor, so the next batch asks again;
-* a cursor never moves back (daily fallback rows are older than the window).
+* a cursor never moves back (daily fallback rows are older than the window);
+* a sensor whose stored cursor lies past the window end is not asked at all
+  this batch, so a cursor ahead of the clock never lands the same fallback
+  days again and again.
 
 A batch stores its clock before polling and reuses it when replayed, so a
 replay asks the same windows, rewrites the same page names and overwrites its

@@ -110,3 +110,16 @@ def test_replaying_a_batch_repeats_its_window_and_version(spark, scratch):
     replay = poller.poll_batch(spark, service, state, sensors, 1, CLOCK).collect()
     assert first == replay
     assert spark.read.parquet(state.cursors).count() == 1
+
+
+def test_daily_fallback_only_for_windows_without_hourly_data(spark):
+    served = _catalogue(spark, [("a", "hourly", "2024-01-08 05:00", 1.0), ("a", "daily", "2024-01-05 00:00", 2.0),
+                                ("b", "daily", "2024-01-05 00:00", 3.0), ("b", "daily", "2023-12-01 00:00", 4.0),
+                                ("c", "daily", "2024-01-06 00:00", 5.0)])
+    cursors = spark.createDataFrame(
+        [("a", 1, ts("2024-01-01 00:00"), None), ("b", 1, ts("2024-01-01 00:00"), None),
+         ("c", 1, ts("2024-01-01 00:00"), ts("2024-01-09 12:00"))],
+        "sensor_id string, batch_id long, clock timestamp, cursor timestamp")
+    got = sorted((r.sensor_id, r.pm25, r.interval)
+                 for r in polling.daily_fallback(polling.poll_windows(cursors, CLOCK), served).collect())
+    assert got == [("b", 3.0, "daily"), ("c", 5.0, "daily")]
