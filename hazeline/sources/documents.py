@@ -21,6 +21,8 @@ WRITTEN = T.StructType([T.StructField("file_name", T.StringType()),
 
 def _writer(folder: str):
     def write(batches):
+        import uuid
+
         import pandas as pd
         from pyarrow import fs
 
@@ -30,7 +32,9 @@ def _writer(folder: str):
             names, sizes = [], []
             for name, text in zip(batch["file_name"], batch["text"]):
                 data = text.encode("utf-8")
-                tmp = f"{root}/.{name}.tmp"
+                # Each attempt writes its own temporary file, so speculative or
+                # retried attempts never interleave; the move publishes whole bytes.
+                tmp = f"{root}/.{name}.{uuid.uuid4().hex[:12]}.tmp"
                 with filesystem.open_output_stream(tmp) as out:
                     out.write(data)
                 filesystem.move(tmp, f"{root}/{name}")
