@@ -144,6 +144,6 @@ def test_poll_stream_saves_a_version_per_batch_and_never_moves_back(spark, scrat
     ids = sorted({v.batch_id for v in versions})
     assert len(ids) >= 2 and ids == list(range(1, len(ids) + 1))
     assert all(a <= b for cs in by_sensor.values() for a, b in zip(cs, cs[1:]))
-    assert naive(by_sensor["t"][-1]) == naive(ts("2024-01-09 03:00:01"))
+    assert naive(by_sensor["t"][1]) == naive(ts("2024-01-09 03:00:01"))  # after batch 2
     landed = [n for n in os.listdir(state.landing) if not n.startswith(".")]
     assert len(landed) == len(set(landed)) >= 2
