@@ -175,14 +175,17 @@ def stored_clock(spark: SparkSession, state: PollState, batch_id: int,
 def start_polling(spark: SparkSession, service: Service, state: PollState, sensors: DataFrame,
                   first_batch: int, clock_for: Callable[[int], datetime], checkpoint: str,
                   settings: PollSettings = PollSettings(),
-                  processing_time: str | None = None) -> StreamingQuery:
+                  processing_time: str | None = None, max_batches: int | None = None) -> StreamingQuery:
     """Poll every ``settings.poll_seconds`` (or ``processing_time``) until stopped.
 
     ``clock_for(batch_id)`` gives the wall clock of a new batch (for example
     the current UTC time); stream batch ``k`` saves cursor version
-    ``first_batch + k``.
+    ``first_batch + k``.  With ``max_batches``, ticks after that many polls
+    do nothing, so a bounded run polls exactly that often.
     """
     def run(_tick: DataFrame, k: int) -> None:
+        if max_batches is not None and k >= max_batches:
+            return
         b = first_batch + k
         poll_batch(spark, service, state, sensors, b, stored_clock(spark, state, b, clock_for), settings)
 

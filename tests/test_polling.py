@@ -135,15 +135,14 @@ def test_poll_stream_saves_a_version_per_batch_and_never_moves_back(spark, scrat
     rows = HOURLY + [("t", "hourly", "2024-01-08 23:00", 6.0), ("t", "hourly", "2024-01-09 03:00", 7.0)]
     query = poller.start_polling(spark, _service(_catalogue(spark, rows)), state, sensors, 1,
                                  lambda b: CLOCK + timedelta(hours=6 * (b - 1)), f"{scratch}/ck",
-                                 processing_time="8 seconds")
+                                 processing_time="8 seconds", max_batches=2)
     stop_after_batches(query, 2)
     versions = spark.read.parquet(state.cursors).orderBy("batch_id").collect()
     by_sensor = {}
     for v in versions:
         by_sensor.setdefault(v.sensor_id, []).append(v.cursor)
-    ids = sorted({v.batch_id for v in versions})
-    assert len(ids) >= 2 and ids == list(range(1, len(ids) + 1))
+    assert sorted({v.batch_id for v in versions}) == [1, 2]
     assert all(a <= b for cs in by_sensor.values() for a, b in zip(cs, cs[1:]))
-    assert naive(by_sensor["t"][1]) == naive(ts("2024-01-09 03:00:01"))  # after batch 2
+    assert naive(by_sensor["t"][-1]) == naive(ts("2024-01-09 03:00:01"))
     landed = [n for n in os.listdir(state.landing) if not n.startswith(".")]
     assert len(landed) == len(set(landed)) >= 2
