@@ -41,21 +41,25 @@ GROUP BY to_date(datetime)
 # ---- raw shapes ----------------------------------------------------------------------------
 
 def normalize_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading rows of every flat record, with the sensor id taken from the file name when missing."""
     return normalize.normalize_flat(Stages(spark, folder).readings)
 
 
 def normalize_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading rows of every element of backfill envelopes and polled pages, with the document's sensor id."""
     s = Stages(spark, folder)
     return normalize.normalize_envelopes_and_pages(s.envelopes, s.pages)
 
 
 def explode_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element of envelope and page results with its position and the four fields the jobs read."""
     s = Stages(spark, folder)
     return (normalize.explode_results(s.envelopes.select("file_name", "results"))
             .unionByName(normalize.explode_results(s.pages.select("file_name", "results"))))
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """All three raw shapes as reading rows, every repeat kept."""
     return Stages(spark, folder).union
 
 
@@ -75,51 +79,63 @@ def file_name_fields(spark: SparkSession, folder: str) -> DataFrame:
 # ---- cleaning and aggregates ---------------------------------------------------------------
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid PM2.5 readings of all raw shapes, repeats kept."""
     return Stages(spark, folder).clean
 
 
 def dedup_clean_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings with repeated landings collapsed per sensor, period label and time."""
     return cleaning.dedup_clean_readings(Stages(spark, folder).union)
 
 
 def select_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored readings matching each fetch request's sensor, interval, parameter and bounds."""
     s = Stages(spark, folder)
     return cleaning.select_range(s.table("fetch_requests"), s.union)
 
 
 def hourly_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean PM2.5 per sensor and clock hour with hour, weekday and month."""
     return Stages(spark, folder).hourly
 
 
 def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean PM2.5 per sensor, hour of day, weekday and month across all dates."""
     return aggregates.seasonal_profile(Stages(spark, folder).clean)
 
 
 def daily_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and count of clean PM2.5 per UTC day, pooled over sensors."""
     return aggregates.daily_mean(Stages(spark, folder).clean)
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily means with their trailing seven-row average."""
     return aggregates.daily_trend(Stages(spark, folder).clean)
 
 
 def weekday_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, approximate median, min and max per weekday."""
     return aggregates.weekday_stats(Stages(spark, folder).clean)
 
 
 def weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and count per calendar year and ISO week."""
     return aggregates.weekly_trend(Stages(spark, folder).clean)
 
 
 def weekly_trend_iso(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and count per ISO week-based year and ISO week."""
     return aggregates.weekly_trend(Stages(spark, folder).clean, iso_based_year=True)
 
 
 def sensor_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Span, observed hours, coverage and longest gap of each sensor's hourly series."""
     return aggregates.sensor_coverage(Stages(spark, folder).hourly)
 
 
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar parts of every clean reading's time."""
     return aggregates.calendar_table(Stages(spark, folder).clean)
 
 
@@ -169,14 +185,17 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---- features and split ----------------------------------------------------------------------
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hourly row with its sensor's previous 24 hourly means."""
     return features.lag_features(Stages(spark, folder).hourly)
 
 
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
+    """Lag rows whose label and all 24 lags are present."""
     return features.drop_incomplete(features.lag_features(Stages(spark, folder).hourly))
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The 30-column training table."""
     return Stages(spark, folder).features
 
 
@@ -186,21 +205,25 @@ def ordered_preview(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 
 def split_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The chronological cutoff and the sizes of both sides; fails when a side would be empty."""
     s = Stages(spark, folder)
     s.cutoff  # fails on an empty table or an empty train side
     return features.split_cutoff(s.materialized_features)
 
 
 def time_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature row labelled train or test by one global cutoff."""
     return Stages(spark, folder).split.select("sensor_id", "datetime", "split")
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, share and time range of each side of the split."""
     s = Stages(spark, folder)
     return features.split_summary(s.split, s.cutoff)
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature row with its 27 model inputs packed in order."""
     return models.assemble_features(Stages(spark, folder).features)
 
 
@@ -228,27 +251,33 @@ class _Fitted:
 
 
 def ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Intercept and 27 coefficients of the ridge model fitted on the train side."""
     fitted = _Fitted(spark, folder, with_forest=False)
     return models.ridge_coefficients(spark, fitted.ridge)
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE, MAE and R-squared of the ridge model on the test side."""
     return models.regression_metrics(_Fitted(spark, folder, with_forest=False).linear_test())
 
 
 def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-forest predictions for the finite rows of the test side."""
     return _Fitted(spark, folder).forest_test()
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-side metrics of both models, as the saved metrics table."""
     return _Fitted(spark, folder).comparison()
 
 
 def best_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The model with the lowest test RMSE; ties go to the forest."""
     return models.best_model(_Fitted(spark, folder).comparison())
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most important forest features."""
     return models.feature_importance(spark, _Fitted(spark, folder).forest)
 
 
@@ -267,6 +296,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _predict_saved(spark: SparkSession, folder: str, model_type: str) -> DataFrame:
+    """Fit the model of ``model_type``, save it, load it by type and score every feature row."""
     kind = models.model_kind(model_type)
     fitted = _Fitted(spark, folder, with_forest=(kind == models.FOREST))
     target = work_dir(spark, "models")
@@ -276,32 +306,39 @@ def _predict_saved(spark: SparkSession, folder: str, model_type: str) -> DataFra
 
 
 def predict_linear(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature row scored by the saved ridge model: actual and predicted PM2.5."""
     return _predict_saved(spark, folder, "lr")
 
 
 def predict_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature row scored by the saved random forest: actual and predicted PM2.5."""
     return _predict_saved(spark, folder, "rf")
 
 
 # ---- poll state -----------------------------------------------------------------------------
 
 def latest_reading(spark: SparkSession, folder: str) -> DataFrame:
+    """Greatest parsable period end in each polled page."""
     return polling.latest_reading(Stages(spark, folder).pages)
 
 
 def advance_cursors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's cursor after replaying its polled pages in clock order."""
     return polling.advance_cursors(Stages(spark, folder).pages)
 
 
 def poll_state_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's last saved cursor with the next batch number and clock."""
     return polling.poll_state_resume(Stages(spark, folder).table("poll_cursors"))
 
 
 def poll_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's next poll window at the resume clock."""
     return polling.poll_windows(Stages(spark, folder).table("poll_cursors"), RESUME_CLOCK)
 
 
 def utc_iso_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Poll window bounds as whole-second UTC request text, and parsed back."""
     return polling.window_text(poll_windows(spark, folder))
 
 
