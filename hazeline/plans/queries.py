@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.names import file_interval, file_polled, file_sensor_id, file_stamp
 from hazeline.functions.time import utc_literal
-from hazeline.functions.validity import is_valid_pm25
 from hazeline.operators import aggregates, cleaning, features, merge, models, normalize, polling
 from hazeline.plans import jobs
 from hazeline.plans.stages import Stages, materialize
@@ -154,24 +153,28 @@ def parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts from raw files to the chronological split.
 
-    Raw and clean counts come from one pass over the union; the hourly and
-    feature tables are checkpointed once and counted from there.
+    The raw layers are read once: raw and clean rows are counted with
+    ``observe`` while the hourly table is written to the shared folder, and
+    the later stages are counted from that table.
     """
     s = Stages(spark, folder)
     names = (s.readings.select(F.col("source_file").alias("f"))
              .unionByName(s.envelopes.select(F.col("file_name").alias("f")))
              .unionByName(s.pages.select(F.col("file_name").alias("f"))))
     raw_files = names.agg(F.count_distinct("f").alias("n")).select(F.lit("raw_files").alias("stage"), "n")
-    passes = s.union.agg(F.count(F.lit(1)).alias("raw"), F.count_if(is_valid_pm25()).alias("clean"))
-    raw_clean = passes.select(F.expr("stack(2, 'raw', raw, 'clean', clean) AS (stage, n)"))
-    hourly = materialize(s.hourly)
+    raw_seen, clean_seen = Observation("raw"), Observation("clean")
+    union = s.union.observe(raw_seen, F.count(F.lit(1)).alias("n"))
+    clean = cleaning.clean_readings(union).observe(clean_seen, F.count(F.lit(1)).alias("n"))
+    hourly = write_and_read(aggregates.hourly_mean(clean), work_dir(spark, "stage_hourly"))
     feats = materialize(features.feature_table(hourly))
     cut = features.split_cutoff(feats).agg(
         F.coalesce(F.sum("train_rows"), F.lit(0)).alias("train"),
         F.coalesce(F.sum("test_rows"), F.lit(0)).alias("test"))
     split_rows = cut.select(F.expr("stack(2, 'train', train, 'test', test) AS (stage, n)"))
+    observed = spark.createDataFrame(
+        [("raw", raw_seen.get["n"]), ("clean", clean_seen.get["n"])], "stage string, n long")
     counted = [
-        raw_files, raw_clean,
+        raw_files, observed,
         hourly.agg(F.count(F.lit(1)).alias("n")).select(F.lit("hourly").alias("stage"), "n"),
         feats.agg(F.count(F.lit(1)).alias("n")).select(F.lit("features").alias("stage"), "n"),
         split_rows,
