@@ -70,3 +70,20 @@ def test_sensor_coverage_span_and_longest_gap(spark):
     assert (rows["s"].hours, rows["s"].observed, rows["s"].longest_gap) == (6, 3, 3)
     assert rows["s"].coverage == 0.5
     assert (rows["t"].hours, rows["t"].observed, rows["t"].coverage, rows["t"].longest_gap) == (1, 1, 1.0, 0)
+
+
+def test_weekday_median_rank_is_within_tolerance_at_larger_scale(spark, root):
+    from pyspark.sql import functions as F
+
+    from hazeline.plans import queries
+
+    folder = f"{root}/sf0.1"
+    clean = queries.clean_readings(spark, folder).withColumn("d", F.dayofweek("datetime"))
+    stats = {r.day_of_week: r.pm25_median for r in queries.weekday_stats(spark, folder).collect()}
+    ranks = (clean.join(spark.createDataFrame(list(stats.items()), "d int, m double"), "d")
+             .groupBy("d").agg(F.count("*").alias("n"), F.count_if(F.col("pm25") < F.col("m")).alias("below"),
+                               F.count_if(F.col("pm25") <= F.col("m")).alias("upto")).collect())
+    for r in ranks:
+        target = math.ceil(r.n / 2)
+        distance = 0 if r.below < target <= r.upto else min(abs(r.below + 1 - target), abs(r.upto - target))
+        assert distance <= r.n / 10000, (r.d, distance)
