@@ -48,6 +48,7 @@ STATUS_COLUMNS = ("request_id", "sensor_id", "interval", "pages", "records", "st
 class Fetched:
     status: DataFrame    # request_id, sensor_id, interval, pages int, records bigint, status
     records: DataFrame   # request_id, period_end, record (measurement struct)
+    errors: DataFrame | None = None   # request_id, error: why a transport request failed
 
 
 def _valid_interval():
@@ -170,7 +171,8 @@ def fetch_with_transport(requests: DataFrame, transport, page_size: int = PAGE_S
                 .select("request_id", F.explode(F.from_json("results", T.ArrayType(MEASUREMENT))).alias("record")))
     records = elements.select(
         "request_id", parse_utc(F.col("record.period.datetimeTo.utc")).alias("period_end"), "record")
-    return Fetched(status, records)
+    errors = pages.where(F.col("error").isNotNull()).select("request_id", "error")
+    return Fetched(status, records, errors)
 
 
 # ---- envelopes and the run summary ----------------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from hazeline.sources import paged
@@ -81,3 +83,22 @@ def test_large_requests_land_in_time_slices(spark, scratch):
     spans = sorted((r.first_end, r.last_end) for r in env)
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
     assert all("_part" in r.file_name for r in env)
+
+
+class RecordingService:
+    """Made up for the test: records the parameters of every call and serves nothing."""
+
+    def __call__(self, sensor_id, interval, page, params):
+        raise RuntimeError(json.dumps(params))
+
+
+def test_transport_receives_whole_second_utc_bounds(spark):
+    from datetime import timedelta
+
+    req = spark.createDataFrame([(1, "x", "daily", "pm25", ts("2024-03-01 05:00") + timedelta(microseconds=250),
+                                  ts("2024-03-02 00:00"))], REQUESTS)
+    fetched = paged.fetch_with_transport(req, RecordingService())
+    assert fetched.status.first().status == "failed"
+    error = fetched.errors.first().error
+    assert json.loads(error) == {"parameter": "pm25", "datetime_from": "2024-03-01T05:00:00Z",
+                                 "datetime_to": "2024-03-02T00:00:00Z", "limit": 100}
