@@ -6,6 +6,7 @@
     python -m hazeline train --out OUT_FOLDER
     python -m hazeline score --out OUT_FOLDER [--model-type rf]
     python -m hazeline run --raw RAW_FOLDER --out OUT_FOLDER [--model-type lr]
+    python -m hazeline refresh --raw NEW_FILES_FOLDER --table HOURLY_TABLE
     python -m hazeline backfill --requests TABLE --out OUT_FOLDER --base-url URL [--api-key-env NAME]
     python -m hazeline poll --sensors 1,2 --state FOLDER --base-url URL [--api-key-env NAME] [--once]
 
@@ -31,11 +32,13 @@ def _transport(args):
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="hazeline", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("etl", "eda", "features", "train", "score", "run", "backfill", "poll"):
+    for name in ("etl", "eda", "features", "train", "score", "run", "refresh", "backfill", "poll"):
         p = sub.add_parser(name)
-        if name in ("etl", "run"):
+        if name in ("etl", "run", "refresh"):
             p.add_argument("--raw", required=True)
-        if name != "poll":
+        if name == "refresh":
+            p.add_argument("--table", required=True)
+        if name not in ("poll", "refresh"):
             p.add_argument("--out", required=True)
         if name == "etl":
             p.add_argument("--dedup", action="store_true")

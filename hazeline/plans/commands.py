@@ -29,6 +29,8 @@ def run_job(spark, args, transport_factory=None) -> None:
         print(jobs.score_job(spark, f"{out}/features", f"{out}/models", out, args.model_type))
     elif args.job == "run":
         jobs.full_run(spark, args.raw, out, args.model_type).show()
+    elif args.job == "refresh":
+        print(f"merged {jobs.refresh_hourly_job(spark, args.raw, args.table)} clean readings")
     elif args.job == "backfill":
         requests = spark.read.parquet(args.requests)
         result = jobs.backfill_job(spark, requests, out, datetime.now(timezone.utc),

@@ -211,3 +211,33 @@ def backfill_job(spark: SparkSession, requests: DataFrame, out_folder: str, run_
     summary_path = _path(out_folder, "ingest_summary")
     write_table(paged.ingest_summary(status).coalesce(1), summary_path)
     return BackfillResult(status, folder, summary_path)
+
+
+def refresh_hourly_job(spark: SparkSession, raw_folder: str, table_path: str) -> int:
+    """Merge the readings of newly landed raw files into a mergeable hourly table.
+
+    The table (partitioned by date, with each hour's sum and count) is
+    created on the first run; later runs touch only the dates the new files
+    cover, so the table always equals a recompute over every folder merged so
+    far.  Returns the number of clean readings merged.
+    """
+    from pyspark.errors import AnalysisException
+
+    from hazeline.operators import merge
+
+    use_utc(spark)
+    checkpoint_root(spark)
+    scan = scan_raw_json(spark, raw_folder).persist()
+    clean, seen = _counted(cleaning.clean_readings(scan.readings()), "merged")
+    try:
+        spark.read.parquet(table_path).schema
+        exists = True
+    except AnalysisException:
+        exists = False
+    if exists:
+        merge.merge_hourly(clean, table_path)
+    else:
+        merge.write_hourly(clean, table_path)
+    merged = seen.get["n"]
+    scan.release()
+    return merged

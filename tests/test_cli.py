@@ -32,3 +32,26 @@ def test_full_run_from_the_command_line(spark, scratch, capsys):
     assert spark.read.parquet(os.path.join(out, "features")).count() == 2 * (40 - 24)
     assert main(["score", "--out", out, "--model-type", "RandomForest"]) == 0
     assert os.path.isdir(os.path.join(out, "predictions_rf"))
+
+
+def test_refresh_merges_new_landings_like_a_recompute(spark, scratch):
+    from hazeline.operators import aggregates, cleaning, merge
+    from hazeline.sources.raw_json import scan_raw_json
+
+    t0 = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    folders = []
+    for k, hours in enumerate((range(0, 30), range(20, 50))):  # overlapping hours land twice
+        folder = os.path.join(scratch, f"raw{k}")
+        os.makedirs(folder)
+        lines = [json.dumps(_record("11", t0 + timedelta(hours=h, minutes=10 * k), 1.0 + h + k)) for h in hours]
+        with open(os.path.join(folder, f"sensor_11_hourly_2024030{k + 1}_000000.json"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+        folders.append(folder)
+    table = os.path.join(scratch, "hourly")
+    for folder in folders:
+        assert main(["refresh", "--raw", folder, "--table", table]) == 0
+    got = {(r.sensor_id, r.datetime): (r.pm25, r.n) for r in merge.read_hourly(table, spark).collect()}
+    both = scan_raw_json(spark, folders[0]).readings().unionByName(scan_raw_json(spark, folders[1]).readings())
+    want = {(r.sensor_id, r.datetime): (r.pm25, r.n)
+            for r in aggregates.hourly_mean(cleaning.clean_readings(both), with_count=True).collect()}
+    assert got == want
