@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazeline.operators import aggregates, cleaning, features, models
+from hazeline.operators import aggregates, cleaning, features, merge, models
 from hazeline.schemas import FEATURE_TABLE_COLUMNS
 from hazeline.session import checkpoint_root, use_utc
 from hazeline.sources import paged
@@ -221,10 +222,6 @@ def refresh_hourly_job(spark: SparkSession, raw_folder: str, table_path: str) ->
     cover, so the table always equals a recompute over every folder merged so
     far.  Returns the number of clean readings merged.
     """
-    from pyspark.errors import AnalysisException
-
-    from hazeline.operators import merge
-
     use_utc(spark)
     checkpoint_root(spark)
     scan = scan_raw_json(spark, raw_folder).persist()
