@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.schemas import FEATURE_TABLE_COLUMNS, LAG_COLUMNS, N_LAGS, require_columns
+from hazeline.schemas import FEATURE_TABLE_COLUMNS, N_LAGS, require_columns
 
 TRAIN_FRACTION = 0.8
 
@@ -129,5 +129,5 @@ def finite(*cols: str):
     return F.coalesce(cond, F.lit(False))
 
 
-__all__ = ["LAG_COLUMNS", "Cutoff", "checked_cutoff", "drop_incomplete", "feature_table", "finite",
+__all__ = ["FEATURE_TABLE_COLUMNS", "Cutoff", "checked_cutoff", "drop_incomplete", "feature_table", "finite",
            "lag_features", "split_cutoff", "split_summary", "time_split"]

@@ -13,55 +13,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-WRITTEN = T.StructType([T.StructField("file_name", T.StringType()),
-                        T.StructField("bytes", T.LongType())])
-
 
 def _writer(folder: str):
-    def write(batches):
+    def write(rows):
         import uuid
 
-        import pandas as pd
         from pyarrow import fs
 
         filesystem, root = fs.FileSystem.from_uri(folder)
         filesystem.create_dir(root, recursive=True)
-        for batch in batches:
-            names, sizes = [], []
-            for name, text in zip(batch["file_name"], batch["text"]):
-                data = text.encode("utf-8")
-                # Each attempt writes its own temporary file, so speculative or
-                # retried attempts never interleave; the move publishes whole bytes.
-                tmp = f"{root}/.{name}.{uuid.uuid4().hex[:12]}.tmp"
-                with filesystem.open_output_stream(tmp) as out:
-                    out.write(data)
-                filesystem.move(tmp, f"{root}/{name}")
-                names.append(name)
-                sizes.append(len(data))
-            yield pd.DataFrame({"file_name": names, "bytes": pd.Series(sizes, dtype="int64")})
+        for row in rows:
+            name, text = row[0], row[1]
+            # Each attempt writes its own temporary file, so speculative or
+            # retried attempts never interleave; the move publishes whole bytes.
+            tmp = f"{root}/.{name}.{uuid.uuid4().hex[:12]}.tmp"
+            with filesystem.open_output_stream(tmp) as out:
+                out.write(text.encode("utf-8"))
+            filesystem.move(tmp, f"{root}/{name}")
     return write
 
 
-def write_documents(docs: DataFrame, folder: str, name_col: str = "file_name",
-                    text_col: str = "text") -> DataFrame:
-    """Write each row's ``text`` as ``<folder>/<name>``; returns (file_name, bytes).
+def _uri(folder: str) -> str:
+    if folder.startswith(("s3a://", "s3n://")):
+        return "s3://" + folder.split("://", 1)[1]   # Hadoop's S3 schemes name Arrow's s3
+    if "://" in folder:
+        return folder
+    if folder.startswith("file:"):
+        return "file://" + folder[len("file:"):]
+    return f"file://{folder}"
 
-    Lazy: the returned DataFrame performs the writes when an action runs it.
-    ``folder`` is an absolute path or a filesystem URI that Arrow can open
-    (local, ``hdfs://`` with libhdfs, ``s3://``; ``s3a://`` is read as ``s3://``).
+
+def write_documents(docs: DataFrame, folder: str, name_col: str = "file_name",
+                    text_col: str = "text") -> None:
+    """Write each row's ``text`` as ``<folder>/<name>``.
+
+    Rows reach the Python side one small batch at a time (batches are sized
+    by bytes), so a task holds about one document in memory however large
+    documents get.  ``folder`` is an absolute path or a filesystem URI that
+    Arrow can open (local, ``hdfs://`` with libhdfs, ``s3://``; ``s3a://`` is
+    read as ``s3://``).
     """
-    if folder.startswith(("s3a://", "s3n://")):
-        uri = "s3://" + folder.split("://", 1)[1]   # Hadoop's S3 schemes name Arrow's s3
-    elif "://" in folder:
-        uri = folder
-    elif folder.startswith("file:"):
-        uri = "file://" + folder[len("file:"):]
-    else:
-        uri = f"file://{folder}"
-    return (docs.select(F.col(name_col).alias("file_name"), F.col(text_col).alias("text"))
-            .mapInPandas(_writer(uri), WRITTEN))
+    (docs.select(F.col(name_col).alias("file_name"), F.col(text_col).alias("text"))
+     .foreachPartition(_writer(_uri(folder))))
 
 
 def pretty_json(*cols) -> F.Column:

@@ -237,7 +237,7 @@ def sink_envelopes(fetched: Fetched, requests: DataFrame, folder: str, run_time:
     env = env.checkpoint(eager=True)
     docs = env.select("file_name", pretty_json("sensor_id", "interval", "date_from", "date_to",
                                                "count", "results").alias("text"))
-    write_documents(docs, folder).agg(F.count(F.lit(1))).collect()
+    write_documents(docs, folder)
     return env.select(*ENVELOPE_COLUMNS, "file_name")
 
 

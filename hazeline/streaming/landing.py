@@ -23,7 +23,7 @@ def land_pages(pages: DataFrame, folder: str, save_empty: bool = False) -> DataF
     keep = pages if save_empty else pages.where(F.size("results") > 0)
     keep = keep.checkpoint(eager=True)
     docs = keep.select("file_name", pretty_json("meta", "results").alias("text"))
-    write_documents(docs, folder).agg(F.count(F.lit(1))).collect()
+    write_documents(docs, folder)
     return landed_documents(keep)
 
 

@@ -138,7 +138,7 @@ def poll_batch(spark: SparkSession, service: Service, state: PollState, sensors:
         latest = latest.unionByName(daily_latest).groupBy("sensor_id").agg(F.max("latest").alias("latest"))
     keep = pages if settings.save_empty else pages.where(F.size("results") > 0)
     docs = keep.select("file_name", pretty_json("meta", "results").alias("text"))
-    write_documents(docs, state.landing).agg(F.count(F.lit(1))).collect()
+    write_documents(docs, state.landing)
     moved = (windows.join(status, "sensor_id", "left").join(latest, "sensor_id", "left")
              .select("sensor_id",
                      F.when(F.col("status") == paged.OK,
