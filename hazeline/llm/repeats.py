@@ -288,3 +288,14 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
 def digest(kept: DataFrame) -> DataFrame:
     """Replace the bytes left of each document by their SHA-256."""
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def whole_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bytes as text, without the rest of characters that a cut has split."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.as_py().decode("utf-8", "ignore") for x in batch.column(1)], pa.string())], names=["doc_id", "text"])
+
+
+def repeat_free_text(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id, text`` without repeated passages; a character that a cut splits goes as a whole."""
+    return remove_repeats(documents, id_column, text_column).select("doc_id", "kept").mapInArrow(whole_characters, "doc_id long, text string")

@@ -2,16 +2,47 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.llm import ngram_join, repeats
+from hazeline.llm import mixing, ngram_join, packing, repeats, token_files, toxicity
+
+
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity grade and expected severity of every document."""
+    return toxicity.toxicity(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def ngram_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document by exact word 5-gram similarity."""
-    return ngram_join.near_duplicate_classes(spark.read.parquet(f"{folder}/documents.parquet"))
+    return ngram_join.near_duplicate_classes(documents(spark, folder))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that appeared before, as sizes and a digest."""
-    return repeats.digest(repeats.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")))
+    return repeats.digest(repeats.remove_repeats(documents(spark, folder)))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in files of bit-packed token ids."""
+    return token_files.token_table(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4,096 ids."""
+    return packing.pack_documents(documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
+
+
+def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents sampled to target shares of source, language and topic."""
+    return mixing.sample_to_targets(documents(spark, folder)).select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
