@@ -11,9 +11,10 @@ executor never leaves a doubled document behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def _writer(folder: str):
     def write(rows):
         import uuid
@@ -30,17 +31,25 @@ def _writer(folder: str):
             with filesystem.open_output_stream(tmp) as out:
                 out.write(text.encode("utf-8"))
             filesystem.move(tmp, f"{root}/{name}")
+
     return write
 
 
-def _uri(folder: str) -> str:
-    if folder.startswith(("s3a://", "s3n://")):
-        return "s3://" + folder.split("://", 1)[1]   # Hadoop's S3 schemes name Arrow's s3
-    if "://" in folder:
-        return folder
-    if folder.startswith("file:"):
-        return "file://" + folder[len("file:"):]
-    return f"file://{folder}"
+def shared_uri(spark: SparkSession, folder: str) -> str:
+    """The address of a folder that Arrow opens on every machine.
+
+    A path without a scheme belongs to Spark's default file system, as in every
+    Spark reader, and Hadoop's S3 schemes name Arrow's ``s3``.
+    """
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.toUri().getScheme():
+        default = jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration())
+        path = path.makeQualified(default, jvm.org.apache.hadoop.fs.Path("/"))
+    scheme, _, rest = path.toString().partition(":")
+    if scheme in ("s3a", "s3n"):
+        scheme = "s3"
+    return f"{scheme}:{rest if rest.startswith('//') else '//' + rest}"
 
 
 def write_documents(docs: DataFrame, folder: str, name_col: str = "file_name",
@@ -49,12 +58,11 @@ def write_documents(docs: DataFrame, folder: str, name_col: str = "file_name",
 
     Rows reach the Python side one small batch at a time (batches are sized
     by bytes), so a task holds about one document in memory however large
-    documents get.  ``folder`` is an absolute path or a filesystem URI that
-    Arrow can open (local, ``hdfs://`` with libhdfs, ``s3://``; ``s3a://`` is
-    read as ``s3://``).
+    documents get.  ``folder`` is a path or URI as Spark's readers take it
+    (see ``shared_uri``).
     """
     (docs.select(F.col(name_col).alias("file_name"), F.col(text_col).alias("text"))
-     .foreachPartition(_writer(_uri(folder))))
+     .foreachPartition(_writer(shared_uri(docs.sparkSession, folder))))
 
 
 def pretty_json(*cols) -> F.Column:
