@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazeline.llm import mixing, ngram_join, packing, repeats, token_files, toxicity
+from hazeline.llm import main_text, metric_join, mixing, nearest, ngram_join, packing, repeats, token_files, toxicity, warc
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +47,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Documents sampled to target shares of source, language and topic."""
     return mixing.sample_to_targets(documents(spark, folder)).select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors, by inner product, of every fiftieth vector."""
+    return nearest.top_k(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all vectors within their labels."""
+    return metric_join.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its web archive holds it.  The table has no fetch times, so page ids stand for seconds."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return warc.capture_histories(pages.withColumn("captured_at", F.lit(1_704_067_200) + F.col("page_id") % (1 << 31)))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.main_texts(spark.read.parquet(f"{folder}/pages.parquet"))
