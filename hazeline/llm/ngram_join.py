@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import mix
@@ -28,13 +28,27 @@ from hazeline.session import work_dir
 
 PERCENT = 75
 #: N-grams held by at least this share of the documents come last in the order.
-COMMON = 0.002
+COMMON = 0.0005
 #: N-grams that one task searches at a time.
 FRAGMENT_SIZE = 1_500_000
 #: Parts in which the overlap of a pair is counted.
 PARTS = 4
+#: Bits of a set's outline; each n-gram flips one.
+OUTLINE = 2048
 
-SETS = "doc_id long, n long, low long, high long"
+SETS = "doc_id long, n long, low long, high long, outline array<long>"
+
+
+def outlines(sets: list[np.ndarray]) -> pa.Array:
+    """Parity of the n-grams that fall on each bit.
+
+    Two sets differ in at least as many n-grams as their outlines differ in bits.
+    """
+    bits = np.zeros((len(sets), OUTLINE), np.uint8)
+    for row, s in enumerate(sets):
+        bits[row] = np.bincount((s & np.uint64(OUTLINE - 1)).astype(np.int64), minlength=OUTLINE) & 1
+    words = np.packbits(bits, axis=1).view(np.int64).reshape(-1)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (OUTLINE // 64)), pa.array(words))
 
 
 def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +66,8 @@ def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([
             pa.concat_arrays([batch.column(0), pa.nulls(k, pa.int64())]), pa.array(np.concatenate((size, counts[often]))),
             pa.array(np.concatenate((low, every[heads[often]])).view(np.int64)), pa.array(np.concatenate((high, np.zeros(k, np.uint64))).view(np.int64)),
-        ], names=["doc_id", "n", "low", "high"])
+            pa.concat_arrays([outlines(sets), pa.nulls(k, pa.list_(pa.int64()))]),
+        ], names=["doc_id", "n", "low", "high", "outline"])
 
 
 def first_ngrams(common: np.ndarray, fragments: int):
@@ -135,8 +150,22 @@ def split_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=["id", "part", "n", "grams"])
 
 
-def links_among(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose overlap, summed over all parts, reaches the threshold."""
+def may_link(n: str, outline: str, other_n: str, other_outline: str) -> Column:
+    """False for sets that differ too much in size, or whose outlines differ in too many bits, to reach the threshold."""
+    sizes = 100 * F.least(n, other_n) >= PERCENT * F.greatest(n, other_n)
+    differ = F.aggregate(F.zip_with(outline, other_outline, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    return sizes & ((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(n) + F.col(other_n)))
+
+
+def links_among(pairs: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose overlap, summed over all parts, reaches the threshold.
+
+    Only pairs whose outlines do not already rule that out have their n-grams
+    compared.
+    """
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("outline").alias(f"outline_{side}")), side)
+    pairs = pairs.where(may_link("n_a", "outline_a", "n_b", "outline_b")).select("a", "b")
     left = parts.select(F.col("id").alias("a"), "part", F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
     right = parts.select(F.col("id").alias("b"), "part", F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
     overlap = (
@@ -183,17 +212,18 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
     leaders = holders.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("leader"))
     fits = lambda m, n: 100 * F.least(m, n) >= PERCENT * F.greatest(m, n)
     stars = holders.join(leaders, "gram").where((F.col("id") > F.col("leader.id")) & fits(F.col("n"), F.col("leader.n"))).select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
-    found = saved(links_among(stars, parts), "stars")
+    found = saved(links_among(stars, sets, parts), "stars")
     known = connected_components(found)
 
     placed = holders.join(known, "id", "left").select("gram", "id", "n", F.coalesce("component", "id").alias("component"))
     # Only n-grams whose holders are not yet all connected.
     apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    placed = placed.join(apart, "gram", "left_semi")
-    other = placed.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "component")))
-    rest = placed.join(other, "gram").where((F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b")) & fits(F.col("n"), F.col("n_b")))
-    rest = rest.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    more = saved(links_among(rest, parts), "rest")
+    placed = placed.join(apart, "gram", "left_semi").join(sets.select(F.col("doc_id").alias("id"), "outline"), "id")
+    other = placed.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "component", "outline")))
+    # The outlines are part of the join, so pairs that cannot link are never made.
+    near = (placed.gram == other.gram) & (F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b")) & may_link("n", "outline", "n_b", "outline_b")
+    rest = placed.join(other, near).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    more = saved(links_among(rest, sets, parts), "rest")
     reached = connected_components(found.unionByName(more)) if more.take(1) else known
 
     first = classes.join(reached, "id", "left").select("low", "high", "n", F.coalesce("component", "id").alias("component_id"))
