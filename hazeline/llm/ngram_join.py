@@ -33,6 +33,8 @@ COMMON = 0.0005
 FRAGMENT_SIZE = 1_500_000
 #: Parts in which the overlap of a pair is counted.
 PARTS = 4
+#: Rows of numbers that every task may get a copy of.
+LOOKUP_ROWS = 500_000
 #: Bits of a set's outline; each n-gram flips one.
 OUTLINE = 2048
 
@@ -157,23 +159,38 @@ def may_link(n: str, outline: str, other_n: str, other_outline: str) -> Column:
     return sizes & ((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(n) + F.col(other_n)))
 
 
-def links_among(pairs: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
+def lookup(table: DataFrame) -> DataFrame:
+    """Send a table to every task if it is small enough; else leave the join to Spark."""
+    return F.broadcast(table) if table.count() <= LOOKUP_ROWS else table
+
+
+def links_among(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """The pairs ``a, b`` whose overlap, summed over all parts, reaches the threshold.
 
     Only pairs whose outlines do not already rule that out have their n-grams
     compared.
     """
+    spark = pairs.sparkSession
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs")
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("outline").alias(f"outline_{side}")), side)
-    pairs = pairs.where(may_link("n_a", "outline_a", "n_b", "outline_b")).select("a", "b")
+        pairs = sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("outline").alias(f"outline_{side}")).join(lookup(pairs), side)
+    pairs.where(may_link("n_a", "outline_a", "n_b", "outline_b")).select("a", "b").write.parquet(f"{folder}/near")
+    near = spark.read.schema("a long, b long").parquet(f"{folder}/near")
+    wanted = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
+    parts = docs.join(lookup(wanted), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(split_sets, "id long, part int, n long, grams array<long>")
+    parts.write.parquet(f"{folder}/parts")
+    parts = spark.read.schema(parts.schema).parquet(f"{folder}/parts")
     left = parts.select(F.col("id").alias("a"), "part", F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
     right = parts.select(F.col("id").alias("b"), "part", F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
     overlap = (
-        pairs.join(left, "a").join(right, ["b", "part"])
+        near.join(left, "a").join(right, ["b", "part"])
         .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
         .groupBy("a", "b").agg(F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"), F.sum("shared").alias("shared"))
     )
-    return overlap.where(100 * F.col("shared") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
+    links = overlap.where(100 * F.col("shared") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
+    links.write.parquet(f"{folder}/links")
+    return spark.read.schema("a long, b long").parquet(f"{folder}/links")
 
 
 def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -206,24 +223,22 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
         .repartition(fragments, "fragment").mapInArrow(shared_in_fragment, "gram long, low long")
     )
     holders = saved(shared.join(classes, "low").select("gram", "id", "n"), "holders")
-    wanted = holders.select(F.col("id").alias("doc_id")).distinct()
-    parts = saved(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(split_sets, "id long, part int, n long, grams array<long>"), "parts")
-
     leaders = holders.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("leader"))
     fits = lambda m, n: 100 * F.least(m, n) >= PERCENT * F.greatest(m, n)
     stars = holders.join(leaders, "gram").where((F.col("id") > F.col("leader.id")) & fits(F.col("n"), F.col("leader.n"))).select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
-    found = saved(links_among(stars, sets, parts), "stars")
+    found = links_among(stars, sets, docs, f"{folder}/stars")
     known = connected_components(found)
 
     placed = holders.join(known, "id", "left").select("gram", "id", "n", F.coalesce("component", "id").alias("component"))
     # Only n-grams whose holders are not yet all connected.
     apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    placed = placed.join(apart, "gram", "left_semi").join(sets.select(F.col("doc_id").alias("id"), "outline"), "id")
+    placed = saved(placed.join(apart, "gram", "left_semi"), "apart")
+    placed = saved(sets.select(F.col("doc_id").alias("id"), "outline").join(lookup(placed), "id"), "outlined")
     other = placed.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "component", "outline")))
     # The outlines are part of the join, so pairs that cannot link are never made.
     near = (placed.gram == other.gram) & (F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b")) & may_link("n", "outline", "n_b", "outline_b")
-    rest = placed.join(other, near).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    more = saved(links_among(rest, sets, parts), "rest")
+    rest = placed.join(other, near).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct().join(spark.read.parquet(f"{folder}/stars/pairs"), ["a", "b"], "left_anti")
+    more = links_among(rest, sets, docs, f"{folder}/rest")
     reached = connected_components(found.unionByName(more)) if more.take(1) else known
 
     first = classes.join(reached, "id", "left").select("low", "high", "n", F.coalesce("component", "id").alias("component_id"))
