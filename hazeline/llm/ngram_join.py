@@ -30,7 +30,9 @@ PERCENT = 75
 #: N-grams held by at least this share of the documents come last in the order.
 COMMON = 0.0005
 #: N-grams that one task searches at a time.
-FRAGMENT_SIZE = 1_500_000
+FRAGMENT_SIZE = 500_000
+#: Texts whose sets are held at a time.
+AT_ONCE = 2000
 #: Parts in which the overlap of a pair is counted.
 PARTS = 4
 #: Rows of numbers that every task may get a copy of.
@@ -55,20 +57,23 @@ def outlines(sets: list[np.ndarray]) -> pa.Array:
 
 def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and 128-bit hash of each document's set, and the n-grams common in the batch (without a document)."""
-    for batch in batches:
+    for batch in filter(len, batches):
         sets = shingle_sets(batch.column(1))
         size = np.array([len(s) for s in sets], np.int64)
         low = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64)
         high = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
-        every = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
+        outline = pa.concat_arrays([outlines(sets[k : k + AT_ONCE]) for k in range(0, len(sets), AT_ONCE)])
+        every = np.concatenate(sets)
+        del sets
+        every.sort()
         heads = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1]))) if len(every) else np.zeros(0, np.int64)
         counts = np.diff(np.append(heads, len(every)))
-        often = counts >= max(4, COMMON / 2 * len(sets))
+        often = counts >= max(4, COMMON / 2 * len(batch))
         k = int(often.sum())
         yield pa.RecordBatch.from_arrays([
             pa.concat_arrays([batch.column(0), pa.nulls(k, pa.int64())]), pa.array(np.concatenate((size, counts[often]))),
             pa.array(np.concatenate((low, every[heads[often]])).view(np.int64)), pa.array(np.concatenate((high, np.zeros(k, np.uint64))).view(np.int64)),
-            pa.concat_arrays([outlines(sets), pa.nulls(k, pa.list_(pa.int64()))]),
+            pa.concat_arrays([outline, pa.nulls(k, pa.list_(pa.int64()))]),
         ], names=["doc_id", "n", "low", "high", "outline"])
 
 
@@ -76,7 +81,7 @@ def first_ngrams(common: np.ndarray, fragments: int):
     """Rows of packed n-grams: for each batch and fragment, the first n-grams of each distinct set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, AT_ONCE) for b in batches for k in range(0, len(b), AT_ONCE)):
             grams, sizes, nodes, seen = [], [], [], set()
             for s in shingle_sets(batch.column(1)):
                 node = int(s.sum(dtype=np.uint64))
@@ -140,7 +145,7 @@ def shared_in_fragment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def split_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set in parts of the global order."""
-    for batch in batches:
+    for batch in (b.slice(k, AT_ONCE) for b in batches for k in range(0, len(b), AT_ONCE)):
         sets = shingle_sets(batch.column(1))
         cuts = [np.searchsorted(s, np.arange(1, PARTS, dtype=np.uint64) << np.uint64(62)) for s in sets]
         parts = [p for s, c in zip(sets, cuts, strict=True) for p in np.split(s, c)]
