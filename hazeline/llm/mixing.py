@@ -41,6 +41,8 @@ def fitted_cells(cells: DataFrame, evenness: float = EVENNESS) -> DataFrame:
     """Add ``weight``, the tokens wanted of each cell, to a table of ``source, lang, topic, tokens``."""
     spark = cells.sparkSession
     folder = work_dir(spark, "mixing")
+    cells.write.parquet(f"{folder}/cells")
+    cells = spark.read.schema(cells.schema).parquet(f"{folder}/cells")
     whole = cells.agg(F.sum("tokens")).first()[0] or 0
     for key in KEYS:
         target = cells.groupBy(key).agg((F.sum("tokens") / F.lit(max(1, whole))).alias("share"))
