@@ -156,7 +156,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """Read every document back: ``doc_id, start, n_tokens, ids_crc32``, ``start`` counting the ids of all documents before it."""
     # One row per file, so the running total is small.
     before = F.coalesce(F.sum("ids").over(Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    listed = files.select("path", before.alias("before")).repartition("path")
+    listed = files.select("path", before.alias("before")).repartition(files.count() or 1, "path")
     return listed.mapInArrow(read_files(shared_uri(files.sparkSession, folder)), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

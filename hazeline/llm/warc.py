@@ -297,12 +297,12 @@ def merged_index(archives: DataFrame, folder: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
         return spark.read.schema(RUNS_DDL).parquet(f"{folder}/{name}")
 
-    runs = saved(archives.repartition("path").mapInArrow(index_archives(uri), RUNS_DDL), "runs-0")
+    runs = saved(archives.repartition(archives.count() or 1, "path").mapInArrow(index_archives(uri), RUNS_DDL), "runs-0")
     turn = 0
     while (count := runs.count()) > FAN_IN:
         turn += 1
         groups = runs.groupBy(F.pmod(F.xxhash64("path"), F.lit(-(-count // (FAN_IN // 2)))).alias("g")).agg(F.collect_list(F.struct("path", "firsts")).alias("runs"))
-        runs = saved(groups.select("runs").repartition(F.xxhash64("runs")).mapInArrow(merge_groups(uri), RUNS_DDL), f"runs-{turn}")
+        runs = saved(groups.select("runs").repartition(-(-count // (FAN_IN // 2)), F.xxhash64("runs")).mapInArrow(merge_groups(uri), RUNS_DDL), f"runs-{turn}")
     listed = [(r.path, r.firsts) for r in runs.select("path", "firsts").collect()]
     keys = runs.select(F.explode("firsts").alias("key")).orderBy(F.xxhash64("key")).limit(SPLIT_SAMPLE).distinct()
     cuts = sorted(r.key for r in keys.collect())
