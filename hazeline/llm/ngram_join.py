@@ -37,22 +37,24 @@ AT_ONCE = 2000
 PARTS = 4
 #: Rows of numbers that every task may get a copy of.
 LOOKUP_ROWS = 500_000
-#: Bits of a set's outline; each n-gram flips one.
+#: Bits of the smallest outline of a set; each n-gram flips one.
 OUTLINE = 2048
 
 SETS = "doc_id long, n long, low long, high long, outline array<long>"
 
 
 def outlines(sets: list[np.ndarray]) -> pa.Array:
-    """Parity of the n-grams that fall on each bit.
+    """Parity of the n-grams that fall on each bit; the bits double with the size of a set.
 
     Two sets differ in at least as many n-grams as their outlines differ in bits.
     """
-    bits = np.zeros((len(sets), OUTLINE), np.uint8)
-    for row, s in enumerate(sets):
-        bits[row] = np.bincount((s & np.uint64(OUTLINE - 1)).astype(np.int64), minlength=OUTLINE) & 1
-    words = np.packbits(bits, axis=1).view(np.int64).reshape(-1)
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (OUTLINE // 64)), pa.array(words))
+    rows = []
+    for s in sets:
+        bits = OUTLINE << max(0, (len(s) - 1) // OUTLINE).bit_length()
+        parity = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        rows.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
+    offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))
 
 
 def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +162,15 @@ def split_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def may_link(n: str, outline: str, other_n: str, other_outline: str) -> Column:
     """False for sets that differ too much in size, or whose outlines differ in too many bits, to reach the threshold."""
     sizes = 100 * F.least(n, other_n) >= PERCENT * F.greatest(n, other_n)
-    differ = F.aggregate(F.zip_with(outline, other_outline, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    xor = lambda x, y: x.bitwiseXOR(y)
+
+    def halved(outline: Column, other: Column) -> Column:
+        # Folding an outline gives that of half the bits; sets of matching sizes are one fold apart at most.
+        half = (F.size(outline) / 2).cast("int")
+        return F.when(F.size(outline) > F.size(other), F.zip_with(F.slice(outline, 1, half), F.slice(outline, half + 1, half), xor)).otherwise(outline)
+
+    first, second = F.col(outline), F.col(other_outline)
+    differ = F.aggregate(F.zip_with(halved(first, second), halved(second, first), xor), F.lit(0), lambda total, x: total + F.bit_count(x))
     return sizes & ((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(n) + F.col(other_n)))
 
 
