@@ -38,7 +38,7 @@ PARTS = 4
 #: Rows of numbers that every task may get a copy of.
 LOOKUP_ROWS = 500_000
 #: Bits of the smallest outline of a set; each n-gram flips one.
-OUTLINE = 2048
+OUTLINE = 256
 
 SETS = "doc_id long, n long, low long, high long, outline array<long>"
 
