@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 #: An ISO-8601 UTC instant as the measurement service writes it: date, 'T',
 #: time to the second, an optional fraction and a 'Z' or '+00:00' suffix.
-UTC_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|\+00:00)$"
+UTC_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)\z"
 
 #: Whole-second UTC request text, e.g. 2024-03-01T05:00:00Z.
 UTC_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"

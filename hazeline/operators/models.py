@@ -34,11 +34,12 @@ FOREST_TREES = 100
 FOREST_DEPTH = 10
 FOREST_BINS = 32
 FOREST_SEED = 42
+FOREST_MEMORY_MB = 64
 
 
 def model_kind(name: str | None) -> str:
     """Resolve a model type name; unknown names fail before any work."""
-    key = (name or "lr").strip().lower()
+    key = "lr" if name is None else name.lower()
     if key not in MODEL_TYPES:
         raise ValueError(f"unknown model type {name!r}; use one of {sorted(MODEL_TYPES)}")
     return MODEL_TYPES[key]
@@ -90,41 +91,22 @@ def fit_ridge(train: DataFrame, columns=FEATURE_COLUMNS, reg_param: float = RIDG
 
 def fit_forest(train: DataFrame, columns=FEATURE_COLUMNS, num_trees: int = FOREST_TREES,
                max_depth: int = FOREST_DEPTH, max_bins: int = FOREST_BINS,
-               seed: int = FOREST_SEED) -> PipelineModel:
+               seed: int = FOREST_SEED, memory_mb: int = FOREST_MEMORY_MB) -> PipelineModel:
     """Random forest regression: bootstrap samples, variance impurity, a third
     of the features tried per split; calendar parts are numeric, not categories.
 
     Trees grow level by level from distributed split statistics; node ids are
-    cached between levels so no pass re-walks the trees.
+    cached between levels so no pass re-walks the trees.  ``memory_mb`` bounds the
+    statistics that each task gathers at a time.
     """
     rf = RandomForestRegressor(featuresCol="features", labelCol="pm25", predictionCol="prediction",
                                numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed,
                                impurity="variance", featureSubsetStrategy="onethird",
                                bootstrap=True, subsamplingRate=1.0, cacheNodeIds=True,
-                               maxMemoryInMB=tree_memory_mb(train.sparkSession))
+                               maxMemoryInMB=memory_mb)
     return Pipeline(stages=[assembler(columns), rf]).fit(_with_double_features(train, columns))
 
 
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    t = text.strip().lower().rstrip("b")
-    return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(int(t) / (1024 * 1024))
-
-
-def tree_memory_mb(spark: SparkSession, cap: int = 256, floor: int = 16) -> int:
-    """Per-task memory for a forest's node statistics, from the executor size.
-
-    MLlib gathers split statistics for a group of nodes in every task at once,
-    up to ``maxMemoryInMB`` each; a quarter of an executor's memory shared by
-    its concurrent tasks keeps that within the heap on any cluster shape.
-    """
-    conf = spark.sparkContext.getConf()
-    local = spark.sparkContext.master.startswith("local")
-    memory = _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
-    cores = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-    return max(floor, min(cap, memory // max(cores, 1) // 4))
-
-
 def predict(model: PipelineModel, rows: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
     """Score rows; keeps sensor_id, datetime and pm25 and adds ``prediction``."""
     return (model.transform(_with_double_features(rows, columns))

@@ -95,10 +95,10 @@ def eda_job(spark: SparkSession, clean_path: str, out_folder: str,
     clean = spark.read.parquet(clean_path)
     paths = EdaResult(_path(out_folder, "eda", "daily_trend"), _path(out_folder, "eda", "weekday_stats"),
                       _path(out_folder, "eda", "weekly_trend"))
-    write_table(aggregates.daily_trend(clean).coalesce(1), paths.daily_trend_path, sort_within=("date",))
-    write_table(aggregates.weekday_stats(clean).coalesce(1), paths.weekday_stats_path,
+    write_table(aggregates.daily_trend(clean), paths.daily_trend_path, sort_within=("date",))
+    write_table(aggregates.weekday_stats(clean), paths.weekday_stats_path,
                 sort_within=("day_of_week",))
-    write_table(aggregates.weekly_trend(clean, iso_based_year).coalesce(1), paths.weekly_trend_path,
+    write_table(aggregates.weekly_trend(clean, iso_based_year), paths.weekly_trend_path,
                 sort_within=("year", "week_of_year"))
     return paths
 
@@ -132,7 +132,9 @@ def train_job(spark: SparkSession, features_path: str, out_folder: str) -> Train
     table = spark.read.parquet(features_path)
     cutoff = features.checked_cutoff(table)
     parts = max(spark.sparkContext.defaultParallelism, 1)
-    split = features.time_split(table, cutoff).repartition(parts, "sensor_id", "datetime").checkpoint(eager=True)
+    split = features.time_split(table, cutoff).repartition(parts, "sensor_id", "datetime")
+    # A fixed order of rows makes a refit draw the same trees.
+    split = split.sortWithinPartitions("sensor_id", "datetime").checkpoint(eager=True)
     train, test = models.fit_rows(split), models.test_rows(split)
     ridge = models.fit_ridge(train)
     forest = models.fit_forest(train)

@@ -9,12 +9,12 @@ what each report returns.  Times are UTC throughout.
 from __future__ import annotations
 
 # Strict ISO-8601 UTC instant: date, 'T', seconds, optional fraction, Z or +00:00.
-_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|\+00:00)$"
+_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)\z"
 
 
 def _parse(text: str) -> str:
     return (f"(CASE WHEN regexp_matches({text}, '{_ISO}') "
-            f"THEN TRY_CAST(regexp_replace({text}, '(Z|\\+00:00)$', '') AS TIMESTAMP) END)")
+            f"THEN TRY_CAST(regexp_replace({text}, '((\\.\\d{{1,6}})\\d*)?(Z|\\+00:00)$', '\\2') AS TIMESTAMP) END)")
 
 
 def _sensor_in(name: str) -> str:

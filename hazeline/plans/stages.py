@@ -67,7 +67,7 @@ class Stages:
         """
         checkpoint_root(self.spark)
         parts = max(self.spark.sparkContext.defaultParallelism, 1)
-        return self.features.repartition(parts, "sensor_id", "datetime").checkpoint(eager=True)
+        return self.features.repartition(parts, "sensor_id", "datetime").sortWithinPartitions("sensor_id", "datetime").checkpoint(eager=True)
 
     @cached_property
     def cutoff(self) -> features.Cutoff:

@@ -133,7 +133,7 @@ def _pager(transport, page_size: int):
                     try:
                         body = transport(str(row["sensor_id"]), row["interval"], pages, params)
                     except Exception as exc:  # a failed call ends this request only
-                        status, error = FAILED, str(exc)[:500]
+                        status, error = FAILED, str(exc)
                         break
                     results = body.get("results") or []
                     limit = (body.get("meta") or {}).get("limit") or page_size

@@ -131,8 +131,12 @@ def poll_batch(spark: SparkSession, service: Service, state: PollState, sensors:
                              "sensor_id", "left_semi")
         daily_req = _requests(empty, "daily", settings.parameter, days=settings.fallback_days)
         daily = service(daily_req)
-        daily_records = _succeeded(daily.records, daily.status).checkpoint(eager=True)
-        pages = pages.unionByName(_pages(paged.Fetched(daily.status, daily_records), daily_req, "daily", clock))
+        daily_status = daily.status.select("request_id", "sensor_id", "status", "records").checkpoint(eager=True)
+        # A sensor whose fallback failed asks the same window again.
+        failed = daily_status.where(F.col("status") != paged.OK).select("sensor_id")
+        status = status.join(failed, "sensor_id", "left_anti")
+        daily_records = _succeeded(daily.records, daily_status).checkpoint(eager=True)
+        pages = pages.unionByName(_pages(paged.Fetched(daily_status, daily_records), daily_req, "daily", clock))
         daily_latest = (daily_records.join(daily_req.select("request_id", "sensor_id"), "request_id")
                         .groupBy("sensor_id").agg(F.max("period_end").alias("latest")))
         latest = latest.unionByName(daily_latest).groupBy("sensor_id").agg(F.max("latest").alias("latest"))

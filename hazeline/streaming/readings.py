@@ -110,7 +110,9 @@ def stop_after_batches(query: StreamingQuery, batches: int, poll_seconds: float
     deadline = time.monotonic() + timeout_seconds
     while query.isActive and len(query.recentProgress) < batches:
         if time.monotonic() > deadline:
-            break
+            done = len(query.recentProgress)
+            query.stop()
+            raise TimeoutError(f"{done} of {batches} batches ended within {timeout_seconds:g} seconds")
         time.sleep(poll_seconds)
     while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
         time.sleep(poll_seconds)

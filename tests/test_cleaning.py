@@ -40,6 +40,8 @@ def test_strict_utc_parsing(spark):
         "2024-03-01T05:00:00Z": ts("2024-03-01 05:00"),
         "2024-03-01T05:00:00+00:00": ts("2024-03-01 05:00"),
         "2024-03-01T05:00:00.000Z": ts("2024-03-01 05:00"),
+        "2024-03-01T05:00:00.0000000000Z": ts("2024-03-01 05:00"),
+        "2024-03-01T05:00:00Z\n": None,
         "2024-02-30T25:00:00Z": None, "n/a": None, "": None, "1714521600": None,
         "yesterday": None, "2024-03-01T05:00:00+01:00": None, "2024-03-01 05:00:00": None,
     }

@@ -65,6 +65,9 @@ def test_model_type_names():
     assert models.model_kind(None) == models.LINEAR
     with pytest.raises(ValueError):
         models.model_kind("gbt")
+    for name in (" lr ", ""):
+        with pytest.raises(ValueError):
+            models.model_kind(name)
 
 
 def test_roundtrip_and_forest_laws(spark, scratch):

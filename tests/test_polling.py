@@ -60,6 +60,17 @@ def test_poll_cases(spark, scratch, rows, fallback, failing, cursor, landed):
     assert got_landed == landed
 
 
+def test_a_failed_fallback_keeps_the_cursor(spark, scratch):
+    serve = _service(_catalogue(spark, OLD_DAILY))
+    # The hourly request succeeds and finds nothing; only the daily one fails.
+    failing = _service(_catalogue(spark, OLD_DAILY), ("s",))
+    service = lambda requests: (failing if requests.first().interval == "daily" else serve)(requests)
+    state = poller.PollState(f"{scratch}/cursors", f"{scratch}/clocks", f"{scratch}/raw")
+    sensors = spark.createDataFrame([("s",)], "sensor_id string")
+    version = poller.poll_batch(spark, service, state, sensors, 1, CLOCK, poller.PollSettings(fallback=True))
+    assert naive(version.first().cursor) == naive(ts("2024-01-08 00:00"))
+
+
 def test_save_empty_lands_an_empty_page(spark, scratch):
     _, landed = _run(spark, scratch, [], fallback=False, save_empty=True)
     assert landed == ["pm25_sensor_s_hourly_20240110_000000.json"]
