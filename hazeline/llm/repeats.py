@@ -34,7 +34,7 @@ from hazeline.session import work_dir
 WINDOW = 100
 ANCHOR = 32
 BLOCK_BYTES = 1 << 19
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 3 << 20
 POSITION = np.uint64((1 << 21) - 1)
 
 FRAGMENTS = "anchor long, content long, doc_id long, start long, passages int, repeated boolean"
