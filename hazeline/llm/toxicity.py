@@ -159,7 +159,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     # The sample's bound makes it safe to broadcast and to gather in one task.
     labelled = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    model = labelled.coalesce(1).mapInArrow(fit_sample, "feature string, value double").collect()
+    model = labelled.repartition(1).mapInArrow(fit_sample, "feature string, value double").collect()
     names = [r.feature for r in model if r.feature is not None]
     weights = np.array([r.value for r in model if r.feature is not None])
     thresholds = np.array([r.value for r in model if r.feature is None])
