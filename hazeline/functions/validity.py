@@ -29,3 +29,18 @@ def is_valid_pm25(parameter="parameter", value="pm25", time="datetime") -> Colum
         & (v > 0)
         & t.isNotNull()
     )
+
+
+#: What the service sends for a missing measurement.
+SENTINEL = -999
+
+
+def rejection_reason(parameter="parameter", value="pm25", time="datetime") -> Column:
+    """The first reason why a reading is not valid PM2.5; null for a valid one."""
+    p, v, t = (F.col(c) if isinstance(c, str) else c for c in (parameter, value, time))
+    return (F.when(p.isNull() | (p != PM25), "parameter")
+            .when(v.isNull(), "missing")
+            .when(F.isnan(v), "nan")
+            .when(v == SENTINEL, "sentinel")
+            .when(v <= 0, "not_positive")
+            .when(t.isNull(), "time"))

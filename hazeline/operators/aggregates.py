@@ -134,3 +134,53 @@ def sensor_coverage(hourly: DataFrame) -> DataFrame:
                         .cast("long"))
             .select("sensor_id", "first_hour", "last_hour", "hours", "observed",
                     (F.col("observed") / F.col("hours")).alias("coverage"), "longest_gap"))
+
+
+#: US air quality index of 2024 for PM2.5: first and last concentration of each
+#: band in tenths of a microgram, and the index at both ends.
+AQI_BANDS = (
+    (0, 90, 0, 50),
+    (91, 354, 51, 100),
+    (355, 554, 101, 150),
+    (555, 1254, 151, 200),
+    (1255, 2254, 201, 300),
+    (2255, 3254, 301, 500),
+)
+
+
+def air_quality_index(hourly: DataFrame) -> DataFrame:
+    """Daily air quality index per sensor from the plain mean of its hourly means.
+
+    The mean is cut, not rounded, to one decimal before its band is looked up;
+    the index lies on the straight line between the ends of the band.  Means
+    beyond the last band get its highest index.  A day counts however few
+    hours it has; ``hours`` tells how many.
+    """
+    daily = (hourly.groupBy("sensor_id", F.to_date("datetime").alias("date"))
+             .agg(F.count(F.lit(1)).alias("hours"), F.avg("pm25").alias("pm25"))
+             # Rounding first keeps sums like 9.1999999999 from dropping a tenth.
+             .withColumn("tenths", F.floor(F.round("pm25", 6) * 10)))
+    aqi, band = F.lit(AQI_BANDS[-1][3]), F.lit(len(AQI_BANDS))
+    for number, (low, high, first, last) in reversed(list(enumerate(AQI_BANDS, 1))):
+        inside = F.col("tenths") <= high
+        # Whole numbers make halves round up exactly.
+        line = F.floor((2 * (last - first) * (F.col("tenths") - low) + (high - low)) / (2 * (high - low))) + first
+        aqi, band = F.when(inside, line).otherwise(aqi), F.when(inside, number).otherwise(band)
+    return daily.select("sensor_id", "date", "hours", "pm25", aqi.cast("int").alias("aqi"), band.cast("int").alias("band"))
+
+
+def gap_requests(hourly: DataFrame) -> DataFrame:
+    """One fetch request for every run of missing hours inside a sensor's hourly series.
+
+    Readings whose sensor is unknown cannot be fetched again and ask for nothing.
+    ``request_id`` is unique within one computation, so store the table before use.
+    """
+    w = Window.partitionBy("sensor_id").orderBy("datetime")
+    hour = F.expr("INTERVAL 1 HOUR")
+    gaps = (hourly.where(F.col("sensor_id") != "unknown")
+            .select("sensor_id", F.lag("datetime").over(w).alias("before"), "datetime")
+            .withColumn("hours", ((F.unix_seconds("datetime") - F.unix_seconds("before")) / 3600 - 1).cast("long"))
+            .where("hours > 0"))
+    return gaps.select(F.monotonically_increasing_id().alias("request_id"), "sensor_id", F.lit("hourly").alias("interval"),
+                       F.lit("pm25").alias("parameter"), (F.col("before") + hour).alias("datetime_from"),
+                       (F.col("datetime") - hour).alias("datetime_to"), "hours")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.validity import is_valid_pm25
+from hazeline.functions.validity import is_valid_pm25, rejection_reason
 from hazeline.schemas import CLEAN_COLUMNS, require_columns
 
 #: The service's period label for each requestable interval.
@@ -80,3 +80,15 @@ def select_range(requests: DataFrame, readings: DataFrame) -> DataFrame:
             & (req["r_to"].isNull() | (rows["datetime"] <= req["r_to"])))
     return (rows.join(req, cond, "inner")
             .select("request_id", "sensor_id", "datetime", "parameter", "period_label", "pm25"))
+
+
+def rejected_readings(readings: DataFrame) -> DataFrame:
+    """Every reading row that cleaning drops, with the first ``reason`` that applies; repeats are kept."""
+    return readings.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+
+
+def rejection_counts(readings: DataFrame) -> DataFrame:
+    """Dropped rows per sensor and reason, and their share of all rows of the sensor."""
+    counts = readings.groupBy("sensor_id", rejection_reason().alias("reason")).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("sensor_id"))
+    return counts.withColumn("share", F.col("n") / total).where(F.col("reason").isNotNull())

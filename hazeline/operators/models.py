@@ -124,6 +124,16 @@ def regression_metrics(predictions: DataFrame, label: str = "pm25",
                     (F.lit(1.0) - F.try_divide(F.col("mse"), F.col("var_y"))).alias("r2")))
 
 
+def forecast_errors(predictions: DataFrame) -> DataFrame:
+    """Errors of one-step-ahead predictions per sensor, hour of day and side of the split."""
+    e = F.col("prediction") - F.col("pm25")
+    return (predictions
+            .groupBy("sensor_id", F.hour("datetime").alias("hour"), "split")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("pm25").alias("actual_pm25"),
+                 F.avg("prediction").alias("predicted_pm25"), F.avg(F.abs(e)).alias("mae"),
+                 F.sqrt(F.avg(e * e)).alias("rmse")))
+
+
 def model_comparison(linear_predictions: DataFrame, forest_predictions: DataFrame) -> DataFrame:
     """One metrics row per model, in the saved metrics-table layout."""
     return (regression_metrics(linear_predictions).select(F.lit(LINEAR).alias("model"), "*")

@@ -20,7 +20,8 @@ from hazeline.operators import aggregates, cleaning, features, merge, models, no
 from hazeline.plans import jobs
 from hazeline.plans.stages import Stages, materialize
 from hazeline.session import use_utc, work_dir
-from hazeline.sources.tables import read_table, write_and_read
+from hazeline.sources import landed
+from hazeline.sources.tables import read_table, write_and_read, write_table
 from hazeline.streaming import landing
 from hazeline.streaming import readings as streams
 
@@ -133,6 +134,28 @@ def sensor_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.sensor_coverage(Stages(spark, folder).hourly)
 
 
+def air_quality_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily air quality index of each sensor."""
+    return aggregates.air_quality_index(Stages(spark, folder).hourly)
+
+
+def gap_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch requests for all missing hours, written as a request table and read back."""
+    return write_and_read(aggregates.gap_requests(Stages(spark, folder).hourly), work_dir(spark, "gap_requests"))
+
+
+def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the readings that cleaning drops to a quarantine table; returns their counts per sensor and reason."""
+    union = Stages(spark, folder).union
+    write_table(cleaning.rejected_readings(union), work_dir(spark, "quarantine"))
+    return cleaning.rejection_counts(union)
+
+
+def corrupt_report(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON objects and corrupt lines or documents of every landed file."""
+    return landed.corrupt_report(read_table(spark, folder, "landed_files"))
+
+
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar parts of every clean reading's time."""
     return aggregates.calendar_table(Stages(spark, folder).clean)
@@ -318,6 +341,18 @@ def predict_forest(spark: SparkSession, folder: str) -> DataFrame:
     return _predict_saved(spark, folder, "rf")
 
 
+def prediction_preview(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The first k linear predictions by (sensor_id, datetime): a top-k, not a full sort."""
+    return predict_linear(spark, folder).orderBy("sensor_id", "datetime").limit(k)
+
+
+def forecast_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the linear model by sensor and hour of day, apart for fitted and held-out hours."""
+    fitted = _Fitted(spark, folder, with_forest=False)
+    scored = models.predict(fitted.ridge, fitted.train.unionByName(fitted.test))
+    return models.forecast_errors(features.time_split(scored, fitted.stages.cutoff))
+
+
 # ---- poll state -----------------------------------------------------------------------------
 
 def latest_reading(spark: SparkSession, folder: str) -> DataFrame:

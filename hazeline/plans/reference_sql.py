@@ -298,6 +298,41 @@ SELECT file_name, {_sensor_in('file_name')} AS sensor_id,
        CAST(len(results) AS BIGINT) AS records
 FROM poll_pages WHERE len(results) > 0"""
 
+AIR_QUALITY_INDEX_SQL = f"""WITH {_HOURLY},
+daily AS (
+  SELECT sensor_id, CAST("datetime" AS DATE) AS date, count(*) AS hours, avg(pm25) AS pm25
+  FROM hourly GROUP BY ALL),
+cut_daily AS (SELECT *, least(floor(round(pm25, 6) * 10), 99999) / 10 AS c FROM daily),
+bands(band, c_low, c_high, i_low, i_high) AS (VALUES
+  (1, 0.0, 9.0, 0, 50), (2, 9.1, 35.4, 51, 100), (3, 35.5, 55.4, 101, 150),
+  (4, 55.5, 125.4, 151, 200), (5, 125.5, 225.4, 201, 300), (6, 225.5, 325.4, 301, 500))
+SELECT sensor_id, date, hours, pm25,
+       CAST(coalesce(round(i_low + (i_high - i_low) * (c - c_low) / (c_high - c_low)), 500) AS INTEGER) AS aqi,
+       coalesce(band, 6) AS band
+FROM cut_daily LEFT JOIN bands ON c BETWEEN CAST(c_low AS DOUBLE) AND CAST(c_high AS DOUBLE)"""
+
+GAP_REQUESTS_SQL = f"""WITH {_HOURLY},
+spans AS (
+  SELECT sensor_id, unnest(generate_series(min("datetime"), max("datetime"), INTERVAL 1 HOUR)) AS "datetime"
+  FROM hourly WHERE sensor_id <> 'unknown' GROUP BY sensor_id),
+missing AS (
+  SELECT sensor_id, "datetime", "datetime" - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY sensor_id ORDER BY "datetime") AS run
+  FROM spans ANTI JOIN hourly USING (sensor_id, "datetime"))
+SELECT sensor_id, 'hourly' AS interval, 'pm25' AS parameter, min("datetime") AS datetime_from,
+       max("datetime") AS datetime_to, count(*) AS hours
+FROM missing GROUP BY sensor_id, run"""
+
+REJECTED_READINGS_SQL = f"""WITH {_UNION},
+judged AS (
+  SELECT sensor_id, CASE
+    WHEN parameter IS DISTINCT FROM 'pm25' THEN 'parameter' WHEN pm25 IS NULL THEN 'missing'
+    WHEN isnan(pm25) THEN 'nan' WHEN pm25 = -999 THEN 'sentinel' WHEN pm25 <= 0 THEN 'not_positive'
+    WHEN "datetime" IS NULL THEN 'time' END AS reason
+  FROM union_rows),
+totals AS (SELECT sensor_id, count(*) AS total FROM judged GROUP BY sensor_id)
+SELECT sensor_id, reason, count(*) AS n, count(*) / any_value(total) AS share
+FROM judged JOIN totals USING (sensor_id) WHERE reason IS NOT NULL GROUP BY sensor_id, reason"""
+
 #: Report name -> reference SQL.
 REFERENCE_SQL = {
     "normalize_flat": NORMALIZE_FLAT_SQL,
@@ -333,6 +368,8 @@ REFERENCE_SQL = {
     "poll_windows": POLL_WINDOWS_SQL,
     "utc_iso_text": UTC_ISO_TEXT_SQL,
     "hourly_refresh_merge": HOURLY_REFRESH_MERGE_SQL,
+    "air_quality_index": AIR_QUALITY_INDEX_SQL,
+    "rejected_readings": REJECTED_READINGS_SQL,
     "sensor_coverage": SENSOR_COVERAGE_SQL,
     "stream_clean_readings": STREAM_CLEAN_READINGS_SQL,
     "stream_landing": STREAM_LANDING_SQL,
