@@ -10,11 +10,13 @@ the merged table equals a full recompute, whatever order data lands in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.time import calendar_parts
-from hazeline.operators.aggregates import hourly_mean
 
 HOURLY_COLUMNS = ("sensor_id", "datetime", "hour", "day_of_week", "month", "pm25", "n")
 
@@ -33,39 +35,95 @@ def _finish(partials: DataFrame) -> DataFrame:
         (F.col("pm25_sum") / F.col("n")).alias("pm25"), "n", "pm25_sum", "date")
 
 
+def _replace_dates(rows: DataFrame, path: str) -> None:
+    """Overwrite the dates that ``rows`` hold; repeating it changes nothing.
+
+    Rebalancing keeps a date in few files, but splits a large one over tasks.
+    """
+    (rows.hint("rebalance", F.col("date"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(path))
+
+
 def write_hourly(clean: DataFrame, path: str) -> None:
     """Build the hourly table from scratch, replacing whatever was at ``path``."""
-    (_finish(hourly_partials(clean))
-     .repartition("date")
-     .write.mode("overwrite").partitionBy("date").parquet(path))
+    (_finish(hourly_partials(clean)).hint("rebalance", F.col("date"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path))
+
+
+def merged_dates(new: DataFrame, path: str) -> DataFrame:
+    """All rows of the dates that new partial sums touch, old and new readings combined."""
+    spark = new.sparkSession
+    # The calendar bounds the list, and as a plain filter it prunes the scan at any size of landing.
+    touched = [r.date for r in new.select("date").distinct().collect()]
+    if not _exists(spark, path):
+        return _finish(new)
+    old = spark.read.parquet(path).where(F.col("date").isin(touched)).select("sensor_id", "datetime", "pm25_sum", "n", "date")
+    both = old.unionByName(new)
+    return _finish(both.groupBy("sensor_id", "datetime", "date").agg(F.sum("pm25_sum").alias("pm25_sum"), F.sum("n").alias("n")))
 
 
 def merge_hourly(new_clean: DataFrame, path: str) -> None:
     """Merge newly landed clean readings into the hourly table at ``path``."""
-    spark = new_clean.sparkSession
-    new = hourly_partials(new_clean).select(
-        "sensor_id", "datetime", "date",
-        F.col("pm25_sum").alias("new_sum"), F.col("n").alias("new_n"))
-    touched = new.select("date").distinct()
-    current = spark.read.parquet(path)
-    # The semi join on the partition column lets dynamic partition pruning
-    # skip every date that the new readings do not touch.
-    old = current.join(touched, "date", "left_semi").select(
-        "sensor_id", "datetime", "date", F.col("pm25_sum").alias("old_sum"), F.col("n").alias("old_n"))
-    merged = (old.join(new, ["sensor_id", "datetime", "date"], "full_outer")
-              .select("sensor_id", "datetime", "date",
-                      (F.coalesce("old_sum", F.lit(0.0)) + F.coalesce("new_sum", F.lit(0.0))).alias("pm25_sum"),
-                      (F.coalesce("old_n", F.lit(0)) + F.coalesce("new_n", F.lit(0))).alias("n")))
+    new = hourly_partials(new_clean).checkpoint(eager=True)
     # Writing to the path being read needs the merged rows materialized first.
-    staged = _finish(merged).repartition("date").checkpoint(eager=True)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+    _replace_dates(merged_dates(new, path).checkpoint(eager=True), path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+class MergeLog:
+    """What was merged into an hourly table, kept in a folder beside it.
+
+    A merge first saves the new rows of its dates, then the names of its files,
+    then replaces the dates, then marks itself applied.  A merge that stopped
+    before its names were saved never happened; one that stopped later is
+    applied again from its saved rows.  So no file counts twice or gets lost.
+    """
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        self.spark, self.table, self.folder = spark, table_path, f"{table_path.rstrip('/')}_merges"
+
+    def _saved(self, part: str) -> DataFrame | None:
+        path = f"{self.folder}/{part}"
+        return self.spark.read.parquet(path) if _exists(self.spark, path) else None
+
+    def new_files(self, files: DataFrame) -> DataFrame:
+        """The rows of ``files`` whose ``file_name`` no merge has taken in."""
+        known = self._saved("files")
+        return files if known is None else files.join(known.select("file_name").distinct(), "file_name", "left_anti")
+
+    def finish(self) -> None:
+        """Apply merges that were saved but not completed."""
+        begun, applied = self._saved("files"), self._saved("applied")
+        if begun is None:
+            return
+        open_ones = begun.select("merge").distinct()
+        if applied is not None:
+            open_ones = open_ones.join(applied.select("merge"), "merge", "left_anti")
+        for row in open_ones.collect():
+            self._apply(row.merge)
+
+    def merge(self, new_clean: DataFrame, files: DataFrame) -> int:
+        """Merge the readings of ``files`` into the table; returns their number."""
+        new = hourly_partials(new_clean).checkpoint(eager=True)
+        merge = f"m{uuid.uuid4().hex}"
+        merged_dates(new, self.table).write.parquet(f"{self.folder}/rows/merge={merge}")
+        files.select("file_name").distinct().write.parquet(f"{self.folder}/files/merge={merge}")
+        self._apply(merge)
+        return new.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+    def _apply(self, merge: str) -> None:
+        _replace_dates(self.spark.read.parquet(f"{self.folder}/rows/merge={merge}"), self.table)
+        self.spark.range(1).write.mode("overwrite").parquet(f"{self.folder}/applied/merge={merge}")
 
 
 def read_hourly(path: str, spark) -> DataFrame:
     return spark.read.parquet(path).select(*HOURLY_COLUMNS)
 
-
-def recompute_hourly(clean: DataFrame) -> DataFrame:
-    """The same table computed from all readings at once, for comparison."""
-    return hourly_mean(clean, with_count=True).select(*HOURLY_COLUMNS)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -222,21 +221,17 @@ def refresh_hourly_job(spark: SparkSession, raw_folder: str, table_path: str) ->
     The table (partitioned by date, with each hour's sum and count) is
     created on the first run; later runs touch only the dates the new files
     cover, so the table always equals a recompute over every folder merged so
-    far.  Returns the number of clean readings merged.
+    far.  Files are known by their landed names: those merged before are
+    skipped, so a run can be repeated after any failure.  Returns the number of
+    clean readings merged.
     """
     use_utc(spark)
     checkpoint_root(spark)
-    scan = scan_raw_json(spark, raw_folder).persist()
-    clean, seen = _counted(cleaning.clean_readings(scan.readings()), "merged")
-    try:
-        spark.read.parquet(table_path).schema
-        exists = True
-    except AnalysisException:
-        exists = False
-    if exists:
-        merge.merge_hourly(clean, table_path)
-    else:
-        merge.write_hourly(clean, table_path)
-    merged = seen.get["n"]
+    log = merge.MergeLog(spark, table_path)
+    log.finish()
+    scan = scan_raw_json(spark, raw_folder)
+    scan.files = log.new_files(scan.files)
+    scan.persist()
+    merged = log.merge(cleaning.clean_readings(scan.readings()), scan.files)
     scan.release()
     return merged

@@ -27,7 +27,8 @@ def _writer(folder: str):
             name, text = row[0], row[1]
             # Each attempt writes its own temporary file, so speculative or
             # retried attempts never interleave; the move publishes whole bytes.
-            tmp = f"{root}/.{name}.{uuid.uuid4().hex[:12]}.tmp"
+            # Its short name leaves the document the whole length of a file name.
+            tmp = f"{root}/.{uuid.uuid4().hex}.tmp"
             with filesystem.open_output_stream(tmp) as out:
                 out.write(text.encode("utf-8"))
             filesystem.move(tmp, f"{root}/{name}")

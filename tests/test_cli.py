@@ -55,3 +55,7 @@ def test_refresh_merges_new_landings_like_a_recompute(spark, scratch):
     want = {(r.sensor_id, r.datetime): (r.pm25, r.n)
             for r in aggregates.hourly_mean(cleaning.clean_readings(both), with_count=True).collect()}
     assert got == want
+    for folder in folders:
+        assert main(["refresh", "--raw", folder, "--table", table]) == 0
+    again = {(r.sensor_id, r.datetime): (r.pm25, r.n) for r in merge.read_hourly(table, spark).collect()}
+    assert again == want
