@@ -220,8 +220,9 @@ def sink_envelopes(fetched: Fetched, requests: DataFrame, folder: str, run_time:
               .withColumn("slice_seconds", F.when(F.col("slices") > 1, F.greatest(
                   F.lit(1), F.ceil((F.unix_seconds("t1") - F.unix_seconds("t0") + 1) / F.col("slices"))))))
     sliced = fetched.records.join(extent.select("request_id", "t0", "slices", "slice_seconds"), "request_id")
-    part = F.when(F.col("slices") > 1, F.floor((F.unix_seconds("period_end") - F.unix_seconds("t0"))
-                                               / F.col("slice_seconds"))).otherwise(F.lit(0)).cast("int")
+    # Records without a time go with the first slice.
+    at = F.coalesce(F.unix_seconds("period_end") - F.unix_seconds("t0"), F.lit(0))
+    part = F.when(F.col("slices") > 1, F.coalesce(F.floor(at / F.col("slice_seconds")), F.lit(0))).otherwise(0).cast("int")
     grouped = (sliced.withColumn("part", part)
                .groupBy("request_id", "part")
                .agg(F.count(F.lit(1)).alias("count"), F.min("period_end").alias("first_end"),
