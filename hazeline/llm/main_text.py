@@ -4,7 +4,8 @@ Every node of the page gets a density: its characters per tag, weakened by the
 share of characters and tags that belong to links.  The main text lies where
 the densities of a node's children add up to the most.  The least density on the
 way from the densest node up to the body is the threshold that tells text from
-the furniture around it.
+the furniture around it.  Where no element names the article, its other parts
+are looked for beside that node, on every level up to the body.
 """
 
 from __future__ import annotations
@@ -31,18 +32,28 @@ MARKED = re.compile(
     r"notices?|pagination|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Characters outside links that make a part of the page text.
+LEAST_TEXT = 80
+#: Links that make a block of little else a menu.
+MENU_LINKS = 3
 #: Start tags that end an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 class Node:
-    __slots__ = ("name", "parent", "parts", "hidden", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("name", "parent", "parts", "hidden", "own", "chars", "tags", "link_chars", "link_tags", "density", "holds_text")
 
     def __init__(self, name: str, parent: Node | None, hidden: bool):
         self.name, self.parent, self.hidden = name, parent, hidden
         self.parts: list[Node | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.own = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
+        self.holds_text = False
+
+
+def is_text(chars: int, link_chars: int) -> bool:
+    """Whether so many characters, some of them in links, are text and not a menu or a label."""
+    return chars - link_chars >= LEAST_TEXT and 4 * link_chars <= chars
 
 
 class TreeBuilder(HTMLParser):
@@ -82,6 +93,7 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.at.hidden:
             self.at.parts.append(data)
+            self.at.own += len("".join(data.split()))
 
     def inside(self, names: set[str]) -> bool:
         node = self.at
@@ -106,7 +118,7 @@ def measure(nodes: list[Node]) -> None:
     for node in reversed(nodes):
         if node.hidden:
             continue
-        node.chars += sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+        node.chars += node.own
         if node.name == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         if node.parent is not None:
@@ -115,6 +127,8 @@ def measure(nodes: list[Node]) -> None:
             up.tags += node.tags + 1
             up.link_chars += node.link_chars
             up.link_tags += node.link_tags
+            node.holds_text = node.holds_text or is_text(node.chars, node.link_chars)
+            up.holds_text = up.holds_text or node.holds_text
     body = nodes[0]
     share = body.link_chars / max(1, body.chars)
     for node in nodes:
@@ -146,7 +160,26 @@ def main_node(nodes: list[Node]) -> Node:
     # A lone paragraph stands for the section around it.
     while best.parent is not None and best.name not in ("article", "main") and any(a.name in ("article", "main") for a in ancestors(best)):
         best = best.parent
-    return best
+    return best if best.name in ("article", "main") else with_siblings(best)
+
+
+def with_siblings(best: Node) -> Node:
+    """The smallest node that holds ``best`` and all other text of the page; lists of links in between are hidden."""
+    top = below = best
+    for node in ancestors(best):
+        if node.own >= LEAST_TEXT or any(isinstance(p, Node) and p is not below and p.holds_text for p in node.parts):
+            top = node
+        below = node
+    todo = [top]
+    while todo:
+        node = todo.pop()
+        if node is best:
+            continue
+        if node.name in BLOCKS and not node.holds_text and node.link_tags >= MENU_LINKS and 2 * node.link_chars > node.chars:
+            node.hidden = True
+        else:
+            todo.extend(p for p in node.parts if isinstance(p, Node))
+    return top
 
 
 def ancestors(node: Node) -> Iterator[Node]:

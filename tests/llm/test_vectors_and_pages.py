@@ -89,3 +89,14 @@ def test_main_text_leaves_furniture_out():
     assert main_text.extract(page) == "A & B\nFirst long paragraph with a link in it.\nSecond line, also with words."
     assert main_text.extract(None) == main_text.extract("") == main_text.extract("<script>x</script>") == ""
     assert main_text.extract("plain text") == "plain text"
+
+
+def test_main_text_keeps_all_sections_without_an_article_element():
+    section = lambda name, size: f"<section><h2>{name}</h2>" + "".join(f"<p>{name} {k} {'word ' * size}</p>" for k in range(3)) + "</section>"
+    links = "<div><ul>" + "".join(f"<li><a href=/{k}>Some other page {k}</a></li>" for k in range(9)) + "</ul></div>"
+    for page in (
+        f"<body>{links}<div>{section('One', 60)}{section('Two', 60)}{section('Three', 15)}</div>{links}</body>",
+        f"<body>{section('One', 60)}{links}<div><div>{section('Two', 60)}</div>{links}</div>{section('Three', 15)}</body>",
+    ):
+        lines = main_text.extract(page).split("\n")
+        assert [" ".join(x.split()[:2]) for x in lines] == [x for name in ("One", "Two", "Three") for x in (name, f"{name} 0", f"{name} 1", f"{name} 2")]
