@@ -25,13 +25,19 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold the text of an article.
-FURNITURE = frozenset("head title script style noscript template nav footer aside form button select option textarea input iframe object svg canvas audio video dialog menu search".split())
-#: Words of a class, id or role that name furniture.
+FURNITURE = frozenset("head title script style noscript template button select option textarea input iframe object svg canvas audio video".split())
+#: Elements that hold no text of an article, unless authors wrap a whole page in one.
+MOSTLY_FURNITURE = frozenset("nav footer aside form dialog menu search".split())
+#: Words of a class, id or role that name furniture.  After "has", "with" and the like they tell what lies inside or is missing.
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|"
+    r"(?:^|(?<!\bhas)(?<!\bwith)(?<!\bno)(?<!\bwithout)[_-]|\s)(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|"
     r"notices?|pagination|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Furniture made of links: what has one of these names, but is prose, is a section about the subject.
+LINKS_ONLY = re.compile(r"(?:^|[\s_-])(?:related|share|sharing|social|navigation|menu)(?:$|[\s_-])", re.IGNORECASE)
+#: Readers often write more than the author, so the amount of text says nothing here.
+BY_READERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 #: Characters outside links that make a part of the page text.
 LEAST_TEXT = 80
 #: Links that make a block of little else a menu.
@@ -41,11 +47,13 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 
 class Node:
-    __slots__ = ("name", "parent", "parts", "hidden", "own", "chars", "tags", "link_chars", "link_tags", "density", "holds_text")
+    __slots__ = ("name", "parent", "parts", "hidden", "doubt", "own", "chars", "tags", "link_chars", "link_tags", "density", "holds_text")
 
     def __init__(self, name: str, parent: Node | None, hidden: bool):
         self.name, self.parent, self.hidden = name, parent, hidden
         self.parts: list[Node | str] = []
+        #: What speaks for furniture: the name of the element or the words that mark it.
+        self.doubt = ""
         self.own = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
         self.holds_text = False
@@ -71,12 +79,16 @@ class TreeBuilder(HTMLParser):
             self.end({"p"}, BLOCKS - {"p"})
         if name in ENDS:
             self.end(ENDS[name], {"ul", "ol", "dl", "table", "select"})
-        hidden = self.at.hidden or name in FURNITURE or (name == "header" and not self.inside({"article", "main"}))
-        if not hidden and attributes:
-            for key, value in attributes:
-                if key == "hidden" or (value and (key in ("class", "id", "role") and MARKED.search(value) or key == "aria-hidden" and value == "true" or key == "style" and "display:none" in value.replace(" ", ""))):
-                    hidden = name not in ("article", "main")
-        node = Node(name, self.at, hidden)
+        node = Node(name, self.at, self.at.hidden or name in FURNITURE or name in ("label", "legend") and self.inside({"form"}))
+        if not node.hidden:
+            if name in MOSTLY_FURNITURE or (name == "header" and not self.inside({"article", "main"})):
+                node.doubt = name
+            elif name not in ("article", "main"):
+                for key, value in attributes:
+                    if key == "hidden" or (value and (key == "aria-hidden" and value == "true" or key == "style" and "display:none" in value.replace(" ", ""))):
+                        node.doubt += " hidden"
+                    elif value and key in ("class", "id", "role") and MARKED.search(value):
+                        node.doubt += f" {value}"
         self.at.parts.append(node)
         self.nodes.append(node)
         if name not in VOID:
@@ -113,6 +125,46 @@ class TreeBuilder(HTMLParser):
             node = node.parent
 
 
+def hide_furniture(nodes: list[Node]) -> None:
+    """Hide doubtful elements with all they hold, except those around the article or nearly all text."""
+    if not any(n.doubt for n in nodes):
+        return
+    plain, linked, clear = ({id(n): 0 for n in nodes} for _ in range(3))
+    for node in reversed(nodes):
+        if node.hidden:
+            continue
+        key, up = id(node), id(node.parent)
+        plain[key] += node.own
+        clear[key] += node.own
+        if node.name == "a":
+            linked[key] += plain[key]
+            plain[key] = clear[key] = 0
+        if node.parent is not None:
+            plain[up] += plain[key]
+            linked[up] += linked[key]
+            clear[up] += 0 if node.doubt else clear[key]
+    body = id(nodes[0])
+    # Text outside of all doubtful elements; it grows with each that turns out to be a wrapper.
+    rest = clear[body]
+    named = [n for n in nodes if n.name in ("article", "main") and not n.hidden and plain[id(n)]]
+    article = max(named, key=lambda n: plain[id(n)], default=None)
+    around = {id(a) for a in ancestors(article)} if article and 2 * plain[id(article)] >= rest else set()
+    for node in nodes[1:]:
+        key = id(node)
+        if node.parent.hidden:
+            node.hidden = True
+        elif node.doubt:
+            most = 2 * plain[key] > plain[body] and plain[key] > 4 * rest
+            if BY_READERS.search(node.doubt):
+                wraps = (most or key in around) and rest < LEAST_TEXT
+            else:
+                wraps = most or key in around or (LINKS_ONLY.search(node.doubt) and node.name not in MOSTLY_FURNITURE and is_text(plain[key] + linked[key], linked[key]))
+            if wraps:
+                rest += clear[key]
+            else:
+                node.hidden = True
+
+
 def measure(nodes: list[Node]) -> None:
     """Count characters, tags and links of every subtree, then its density; children come after parents."""
     for node in reversed(nodes):
@@ -214,6 +266,7 @@ def extract(html: str | None) -> str:
     tree = TreeBuilder()
     tree.feed(html)
     HTMLParser.close(tree)
+    hide_furniture(tree.nodes)
     measure(tree.nodes)
     return text_of(main_node(tree.nodes))
 

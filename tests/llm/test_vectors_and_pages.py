@@ -100,3 +100,15 @@ def test_main_text_keeps_all_sections_without_an_article_element():
     ):
         lines = main_text.extract(page).split("\n")
         assert [" ".join(x.split()[:2]) for x in lines] == [x for name in ("One", "Two", "Three") for x in (name, f"{name} 0", f"{name} 1", f"{name} 2")]
+
+
+def test_main_text_survives_wrappers_named_like_furniture():
+    text = "<h1>Title</h1>" + "".join(f"<p>{k} {'word ' * 50}</p>" for k in range(4)) + "<section id='related-work'><h2>Related work</h2><p>" + "others " * 40 + "</p></section>"
+    sidebar = "<div class='sidebar'><p>About this site and the people who write it, in a few words, and how to reach them by letter.</p></div>"
+    comments = "<div class='comments'>" + f"<article class='comment'><p>{'nice ' * 30}</p></article>" * 20 + "</div>"
+    expected = main_text.extract(f"<article>{text.replace('related-work', 'x')}</article>")
+    assert expected.count("\n") == 6
+    for body in (text, f"<article>{text}</article>", f"<main>{text}</main>"):
+        for before, after in (("<div class='has-sidebar'>", "</div>"), ("<div class='sidebar-left page'>", "</div>"), ("<form><label>Search</label><input><button>Go</button>", "</form>"), ("<form><div id='banner-page'>", "</div></form>")):
+            assert main_text.extract(f"<body>{before}{sidebar}{body}{sidebar}{after}<footer>(c)</footer>") == expected
+        assert main_text.extract(f"<body><div>{body}</div>{comments}{sidebar}") == expected
