@@ -2,8 +2,9 @@
 
 Iterative proportional fitting: the tokens of each combination of source,
 language and topic are scaled in turn until the sums over every key match its
-targets.  A document is then kept with the chance that its combination needs.
-All of it is DataFrame operations.
+targets.  A token budget then sets how much of that is drawn: a document is kept
+with the chance that its combination needs, and a combination with fewer tokens
+than it needs is kept whole.  All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ EVENNESS = 0.9
 TOLERANCE = 0.001
 #: Rounds in one job, and jobs at most.
 ROUNDS, JOBS = 4, 6
+#: Without a given budget, as many tokens are kept as leave this share of the wanted ones missing.
+MISSING = 0.02
+#: Scales that one job tries, and jobs.
+SCALES, SEARCHES = 24, 4
 
 
 def topic_of(text: Column) -> Column:
@@ -63,12 +68,35 @@ def fitted_cells(cells: DataFrame, evenness: float = EVENNESS) -> DataFrame:
     return cells
 
 
-def sample_to_targets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", topic: Column | None = None, evenness: float = EVENNESS, seed: int = 7) -> DataFrame:
+def scale_for(fitted: DataFrame, token_budget: int | None = None) -> float:
+    """The largest factor on ``weight`` whose draw stays in the budget or, without one, lacks at most ``MISSING`` of its tokens."""
+    rate = F.col("weight") / F.col("tokens")
+    least, most, wanted = fitted.where("weight > 0").agg(F.min(rate), F.max(rate), F.sum("weight")).first()
+    if not wanted:
+        return 1.0
+    low, high = 1 / most, 1 / least
+    if token_budget is not None and token_budget <= low * wanted:
+        return token_budget / wanted
+    for _ in range(SEARCHES):
+        scales = [low * (high / low) ** (k / SCALES) for k in range(SCALES + 1)]
+        drawn = fitted.agg(*(F.sum(F.least(F.col("tokens").cast("double"), F.col("weight") * s)).alias(f"s{k}") for k, s in enumerate(scales))).first()
+        fits = [k for k, s in enumerate(scales) if (drawn[k] >= (1 - MISSING) * s * wanted if token_budget is None else drawn[k] <= token_budget)]
+        last = max(fits, default=0)
+        if last == SCALES:
+            return scales[last]
+        low, high = scales[last], scales[last + 1]
+    return low
+
+
+def sample_to_targets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", topic: Column | None = None, evenness: float = EVENNESS, seed: int = 7, token_budget: int | None = None) -> DataFrame:
     """Keep documents so that tokens match targets for source, language and topic.
 
-    Returns the kept rows with all their columns, and ``topic``, ``n_tokens`` and
-    ``probability``, which replace columns of those names.  The targets are the
-    corpus's own shares raised to ``evenness``.  A null source or language is a
+    Returns the kept rows with all their columns, and ``topic``, ``n_tokens``,
+    ``probability`` and ``shortfall``, which replace columns of those names.  The
+    targets are the corpus's own shares raised to ``evenness``.  About
+    ``token_budget`` tokens are kept; without one, as many as leave 2% of the
+    wanted tokens missing.  ``shortfall`` is the share of its target that a
+    combination lacks although all its documents are kept.  A null source or language is a
     value of its own.  The choice follows from the id, so it repeats.  Rows with
     equal ids stay or go together; a row without tokens is kept.
     """
@@ -76,9 +104,9 @@ def sample_to_targets(documents: DataFrame, id_column: str = "doc_id", text_colu
     # Null as a value of its own: no other text is shorter than this mark.
     keys = [F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("")).alias(k) for k in KEYS]
     cells = rows.select(*keys, "n_tokens").groupBy(*KEYS).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
-    fitted = fitted_cells(cells, evenness).select(*KEYS, (F.col("weight") / F.col("tokens")).alias("rate"))
-    most = fitted.agg(F.max("rate")).first()[0] or 1.0
-    chance = fitted.select(F.struct(*KEYS).alias("_cell"), (F.col("rate") / most).alias("probability"))
+    fitted = fitted_cells(cells, evenness)
+    rate = F.col("weight") * scale_for(fitted, token_budget) / F.col("tokens")
+    chance = fitted.select(F.struct(*KEYS).alias("_cell"), F.least(rate, F.lit(1.0)).alias("probability"), F.when(rate > 1, 1 - 1 / rate).otherwise(0.0).alias("shortfall"))
     draw = F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    joined = rows.drop("probability").withColumn("_cell", F.struct(*keys)).join(chance, "_cell", "left").drop("_cell")
-    return joined.withColumn("probability", F.coalesce("probability", F.lit(1.0))).where(draw < F.col("probability"))
+    joined = rows.drop("probability", "shortfall").withColumn("_cell", F.struct(*keys)).join(chance, "_cell", "left").drop("_cell")
+    return joined.withColumn("probability", F.coalesce("probability", F.lit(1.0))).withColumn("shortfall", F.coalesce("shortfall", F.lit(0.0))).where(draw < F.col("probability"))

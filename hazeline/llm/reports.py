@@ -46,7 +46,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Documents sampled to target shares of source, language and topic."""
-    return mixing.sample_to_targets(documents(spark, folder)).select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
+    return mixing.sample_to_targets(documents(spark, folder)).select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "shortfall")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,3 +167,15 @@ def test_mixing_meets_its_targets(spark):
     kept = mixing.sample_to_targets(docs, evenness=0.0).groupBy("source").count().collect()
     sizes = {r["source"]: r["count"] for r in kept}
     assert abs(sizes["big"] - sizes["small"]) < 0.1 * sizes["small"]
+
+
+def test_mixing_keeps_the_corpus_when_a_combination_is_rare(spark):
+    # Made-up documents: one of them is rare in both language and topic.
+    rows = [(n, ("!! " if n <= 50 else "") + "word " * 20, "a", "de" if n % 50 == 0 else "en") for n in range(1, 6001)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    kept = mixing.sample_to_targets(docs).collect()
+    assert len(kept) > 0.9 * len(rows)
+    short = {(r.lang, r.topic): r.shortfall for r in kept}
+    assert short["de", "promotion"] > short["de", "prose"] > 0.01 > short["en", "prose"]
+    for budget in (20_000, 80_000):
+        assert abs(sum(r.n_tokens for r in mixing.sample_to_targets(docs, token_budget=budget).collect()) - budget) < 0.05 * budget
