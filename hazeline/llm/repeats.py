@@ -13,8 +13,12 @@ mostly have the same one and travel together as one fragment of the text:
    batch of documents and then across the corpus.  All but the first are
    repeats as a whole.  This is what absorbs large groups of copies.
 2. Anchors that only one fragment has cannot belong to a repeated passage.
-3. The other fragments go to shards by anchor.  Each shard sorts its suffixes
+3. An anchor with more text than a shard should hold, such as a phrase common to
+   many documents, is split by the longest context there is: each of its
+   passages is compared alone, by hashes that Spark groups.
+4. The other fragments go to shards by anchor.  Each shard sorts its suffixes
    (see ``suffixes``) and marks every passage that is not the first of its kind.
+   Shards are sorted in memory, which the third step bounds.
 """
 
 from __future__ import annotations
@@ -35,10 +39,13 @@ WINDOW = 100
 ANCHOR = 32
 BLOCK_BYTES = 1 << 19
 SHARD_BYTES = 3 << 20
+#: Text of one anchor that may go to a shard.
+ANCHOR_BYTES = 1 << 20
 POSITION = np.uint64((1 << 21) - 1)
 
 FRAGMENTS = "anchor long, content long, doc_id long, start long, passages int, repeated boolean"
 SPANS = "doc_id long, start long, length long"
+PASSAGES = "doc_id long, start long, low long, high long"
 
 
 def fragments_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -180,6 +187,26 @@ def cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([anchor[part], batch.column(0).take(pa.array(row[part])), start[part], pa.array([bytes(raw[a:b]) for a, b in zip(begin[part], end[part], strict=True)], pa.binary())], names=["anchor", "doc_id", "start", "bytes"])
 
 
+def single_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every passage of the fragments, with 128 bits of hash over all its bytes."""
+    for batch in batches:
+        for k in range(0, len(batch), 2_000):
+            part = batch.slice(k, 2_000)
+            data, offsets = flat_bytes(part.column(3))
+            count = np.diff(offsets) - (WINDOW - 1)
+            row = np.repeat(np.arange(len(part)), count)
+            inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            at = offsets[row] + inside
+            low, high = np.zeros(len(at), np.uint64), np.ones(len(at), np.uint64)
+            for step in range(WINDOW):
+                code = BYTE_CODES[data[at + step]]
+                low = (low ^ code) * MIX_A
+                low ^= low >> np.uint64(31)
+                high = (high + code) * MIX_B
+                high ^= high >> np.uint64(29)
+            yield pa.RecordBatch.from_arrays([part.column(1).take(pa.array(row)), pa.array(part.column(2).to_numpy()[row] + inside), signed(mix(low)), signed(mix(high))], names=["doc_id", "start", "low", "high"])
+
+
 def repeated_in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort all suffixes of one shard, whose fragments come in document order, and list the passages seen before."""
     docs, starts, texts, lengths = [], [], [], []
@@ -235,16 +262,31 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
     compared = spark.read.schema(FRAGMENTS).parquet(f"{folder}/compared")
     whole = compared.filter("repeated").select("doc_id", "start", (F.col("passages") + (WINDOW - 1)).cast("long").alias("length"))
     open_ones = compared.filter("not repeated")
+    by_anchor = open_ones.groupBy("anchor").agg(F.sum(F.col("passages") + WINDOW).alias("size"))
+    large = by_anchor.where(F.col("size") > ANCHOR_BYTES).select("anchor")
+    large.write.parquet(f"{folder}/large")
+    large = spark.read.schema("anchor long").parquet(f"{folder}/large")
     size = open_ones.agg(F.sum(F.col("passages") + WINDOW)).first()[0] or 0
-    per_doc = open_ones.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "passages")).alias("fragments"))
+
+    def with_bytes(fragments: DataFrame) -> DataFrame:
+        per_doc = fragments.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "passages")).alias("fragments"))
+        return docs.join(per_doc, "doc_id").select("doc_id", "text", "fragments").mapInArrow(cut_fragments, "anchor long, doc_id long, start long, bytes binary")
+
+    found = whole
+    if not large.isEmpty():
+        with_bytes(open_ones.join(F.broadcast(large), "anchor", "left_semi")).mapInArrow(single_passages, PASSAGES).write.parquet(f"{folder}/passages")
+        passages = spark.read.schema(PASSAGES).parquet(f"{folder}/passages")
+        place = F.struct("doc_id", "start")
+        firsts = passages.groupBy("low", "high").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        found = found.unionByName(passages.join(firsts, ["low", "high"]).where(place != F.col("first")).select("doc_id", "start", F.lit(WINDOW).cast("long").alias("length")))
+        open_ones = open_ones.join(F.broadcast(large), "anchor", "left_anti")
     (
-        docs.join(per_doc, "doc_id").select("doc_id", "text", "fragments")
-        .mapInArrow(cut_fragments, "anchor long, doc_id long, start long, bytes binary")
+        with_bytes(open_ones)
         .repartition(max(1, -(-size // SHARD_BYTES)), "anchor").sortWithinPartitions("doc_id", "start")
         .mapInArrow(repeated_in_shard, SPANS)
         .write.parquet(f"{folder}/sorted")
     )
-    return whole.unionByName(spark.read.schema(SPANS).parquet(f"{folder}/sorted"))
+    return found.unionByName(spark.read.schema(SPANS).parquet(f"{folder}/sorted"))
 
 
 def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

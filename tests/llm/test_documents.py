@@ -46,7 +46,9 @@ def test_suffix_order_equals_sorting(depth):
         assert np.concatenate([f[1] for f in found]).tolist() == shares
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("anchor_bytes", [repeats.ANCHOR_BYTES, 600, 0])
+def test_repeats_equal_brute_force(spark, monkeypatch, anchor_bytes):
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", anchor_bytes)
     rows = texts(1)
     seen, expected = set(), {}
     for number, text in sorted(rows):
@@ -179,3 +181,20 @@ def test_mixing_keeps_the_corpus_when_a_combination_is_rare(spark):
     assert short["de", "promotion"] > short["de", "prose"] > 0.01 > short["en", "prose"]
     for budget in (20_000, 80_000):
         assert abs(sum(r.n_tokens for r in mixing.sample_to_targets(docs, token_budget=budget).collect()) - budget) < 0.05 * budget
+
+
+def test_a_common_phrase_does_not_fill_one_shard(spark, monkeypatch):
+    dice = random.Random(9)
+    fill = lambda: " ".join(str(dice.random()) for _ in range(9))
+    rows = [(n, f"{fill()} a phrase that stands in each of the documents, word for word {fill()}") for n in range(300)]
+    sort = repeats.repeated_in_shard
+
+    def bounded(batches):
+        held = list(batches)
+        assert sum(len(x.as_py()) for b in held for x in b.column(3)) <= 20_000
+        yield from sort(iter(held))
+
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", 5_000)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 10_000)
+    monkeypatch.setattr(repeats, "repeated_in_shard", bounded)
+    assert {r.n_removed for r in repeats.remove_repeats(frame(spark, rows)).collect()} == {0}
