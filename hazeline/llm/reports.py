@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm import main_text, metric_join, mixing, nearest, ngram_join, packing, repeats, token_files, toxicity, warc
+from hazeline.llm import main_text, metric_join, mixing, nearest, ngram_join, packing, repeats, shards, token_files, toxicity, warc
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +68,12 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.main_texts(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of eight shards of equal byte size holds each document, and where.  Shards are runs of document ids, so a new number of shards deals all documents anew."""
+    docs = documents(spark, folder)
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    sized = docs.select("doc_id", shards.text_size().alias("size"), checksum)
+    dealt = shards.balanced_shards(sized, F.col("size"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
