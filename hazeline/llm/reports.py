@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm import main_text, metric_join, mixing, nearest, ngram_join, packing, repeats, shards, token_files, toxicity, warc
+from hazeline.llm import alignment, main_text, metric_join, mixing, nearest, ngram_join, packing, repeats, shards, token_files, toxicity, warc
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +77,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     sized = docs.select("doc_id", shards.text_size().alias("size"), checksum)
     dealt = shards.balanced_shards(sized, F.col("size"))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in each document."""
+    return alignment.align_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
