@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -90,3 +91,9 @@ class TextEncoder:
             ends[k:] += len(own)
         self.ids = np.concatenate((self.ids, ids))
         self.starts = np.concatenate((self.starts, self.starts[-1] + ends))
+
+
+@lru_cache(maxsize=2)
+def text_encoder(path: str) -> TextEncoder:
+    """One for each worker process, so that its tasks share the words it has learnt."""
+    return TextEncoder(path)

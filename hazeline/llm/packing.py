@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.encoding import TextEncoder
+from hazeline.llm.encoding import text_encoder
 from hazeline.session import work_dir
 
 LENGTH = 4096
@@ -34,7 +34,7 @@ def cut_pieces(tokenizer: str, end_id: int, length: int):
     """Encode whole texts and cut those above ``length`` ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             for k in range(0, len(batch), TEXTS_AT_ONCE):
                 ids, offsets = encoder.encode(batch.column(1)[k : k + TEXTS_AT_ONCE].to_pylist())

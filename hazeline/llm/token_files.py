@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.llm.encoding import TextEncoder
+from hazeline.llm.encoding import text_encoder
 from hazeline.session import work_dir
 from hazeline.sources.documents import shared_uri
 
@@ -53,7 +53,7 @@ def write_files(folder: str, tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         width = max(1, int(encoder.tokenizer.get_vocab_size() - 1).bit_length())
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
