@@ -5,6 +5,8 @@
     python -m hazeline features --out OUT_FOLDER
     python -m hazeline train --out OUT_FOLDER
     python -m hazeline score --out OUT_FOLDER [--model-type rf]
+    python -m hazeline forecast --out OUT_FOLDER [--model-type lr]
+    python -m hazeline backtest --out OUT_FOLDER
     python -m hazeline run --raw RAW_FOLDER --out OUT_FOLDER [--model-type lr]
     python -m hazeline refresh --raw NEW_FILES_FOLDER --table HOURLY_TABLE
     python -m hazeline backfill --requests TABLE --out OUT_FOLDER --base-url URL [--api-key-env NAME]
@@ -32,7 +34,7 @@ def _transport(args):
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="hazeline", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("etl", "eda", "features", "train", "score", "run", "refresh", "backfill", "poll"):
+    for name in ("etl", "eda", "features", "train", "score", "forecast", "backtest", "run", "refresh", "backfill", "poll"):
         p = sub.add_parser(name)
         if name in ("etl", "run", "refresh"):
             p.add_argument("--raw", required=True)
@@ -45,7 +47,7 @@ def main(argv=None) -> int:
             p.add_argument("--label", action="append")
         if name == "eda":
             p.add_argument("--iso-year", action="store_true")
-        if name in ("score", "run"):
+        if name in ("score", "forecast", "run"):
             p.add_argument("--model-type", default="lr")
         if name in ("backfill", "poll"):
             p.add_argument("--base-url", required=True)

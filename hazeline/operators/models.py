@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,15 +113,23 @@ def predict(model: PipelineModel, rows: DataFrame, columns=FEATURE_COLUMNS) -> D
             .select("sensor_id", "datetime", "pm25", "prediction"))
 
 
+def rmse(label: str, prediction: str) -> Column:
+    """Root mean squared error, as an aggregate."""
+    e = F.col(prediction) - F.col(label)
+    return F.sqrt(F.avg(e * e))
+
+
+def error_metrics(label: str, prediction: str) -> list[Column]:
+    """RMSE, MAE and R² as aggregates of one pass (R² null when the labels are constant)."""
+    e = F.col(prediction) - F.col(label)
+    unexplained = F.try_divide(F.avg(e * e), F.var_pop(label))
+    return [rmse(label, prediction).alias("rmse"), F.avg(F.abs(e)).alias("mae"), (F.lit(1.0) - unexplained).alias("r2")]
+
+
 def regression_metrics(predictions: DataFrame, label: str = "pm25",
                        prediction: str = "prediction") -> DataFrame:
-    """RMSE, MAE and R² in one aggregate pass (R² null when the labels are constant)."""
-    e = F.col(prediction) - F.col(label)
-    return (predictions
-            .agg(F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"),
-                 F.var_pop(label).alias("var_y"))
-            .select(F.sqrt("mse").alias("rmse"), "mae",
-                    (F.lit(1.0) - F.try_divide(F.col("mse"), F.col("var_y"))).alias("r2")))
+    """RMSE, MAE and R² of all predictions."""
+    return predictions.agg(*error_metrics(label, prediction))
 
 
 def forecast_errors(predictions: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ def run_job(spark, args, transport_factory=None) -> None:
     elif args.job == "score":
         models.model_kind(args.model_type)
         print(jobs.score_job(spark, f"{out}/features", f"{out}/models", out, args.model_type))
+    elif args.job == "forecast":
+        print(jobs.forecast_job(spark, f"{out}/pm25_hourly", f"{out}/models", out, args.model_type))
+    elif args.job == "backtest":
+        spark.read.parquet(jobs.backtest_job(spark, f"{out}/features", out)).orderBy("month").show()
     elif args.job == "run":
         jobs.full_run(spark, args.raw, out, args.model_type).show()
     elif args.job == "refresh":

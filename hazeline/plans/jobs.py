@@ -10,6 +10,8 @@ an output folder is:
 ``models/pm25_lr_model``, ``models/pm25_rf_model``, ``model_metrics``,
 ``reports/split_summary``, ``reports/feature_importance``, ``reports/best_model``   training
 ``predictions``, ``predictions_rf``       scoring
+``forecast``, ``forecast_rf``             next-day forecast
+``reports/monthly_backtest``              monthly backtest
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazeline.operators import aggregates, cleaning, features, merge, models
+from hazeline.operators import aggregates, backtest, cleaning, features, forecast, merge, models
 from hazeline.schemas import FEATURE_TABLE_COLUMNS
 from hazeline.session import checkpoint_root, use_utc
 from hazeline.sources import paged
@@ -166,6 +168,25 @@ def score_job(spark: SparkSession, features_path: str, models_folder: str, out_f
     return path
 
 
+def forecast_job(spark: SparkSession, hourly_path: str, models_folder: str, out_folder: str,
+                 model_type: str = "lr") -> str:
+    """Predict the 24 hours after each sensor's latest hourly mean with a saved model; replaces the forecast."""
+    kind = models.model_kind(model_type)
+    use_utc(spark)
+    model = models.load_model(models_folder, kind)
+    path = _path(out_folder, "forecast" if kind == models.LINEAR else "forecast_rf")
+    write_table(forecast.forecast_hours(model, spark.read.parquet(hourly_path)), path)
+    return path
+
+
+def backtest_job(spark: SparkSession, features_path: str, out_folder: str) -> str:
+    """Test the linear model on every month, fitted on the hours before it; replaces the report."""
+    use_utc(spark)
+    path = _path(out_folder, "reports", "monthly_backtest")
+    write_table(backtest.monthly_backtest(spark.read.parquet(features_path)), path)
+    return path
+
+
 STAGE_SCHEMA = T.StructType([T.StructField("stage", T.StringType()), T.StructField("n", T.LongType())])
 
 

@@ -353,6 +353,24 @@ def forecast_horizon(spark: SparkSession, folder: str) -> DataFrame:
     return models.forecast_errors(features.time_split(scored, fitted.stages.cutoff))
 
 
+def forecast_next_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast job: the saved linear model predicts the 24 hours after each sensor's latest hourly mean."""
+    out = work_dir(spark, "run")
+    hourly_path = f"{out}/pm25_hourly"
+    write_table(Stages(spark, folder).hourly, hourly_path)
+    table = spark.read.parquet(jobs.features_job(spark, hourly_path, out))
+    train = models.fit_rows(features.time_split(table, features.checked_cutoff(table)))
+    models.save_model(models.fit_ridge(train), f"{out}/models", models.LINEAR)
+    return spark.read.parquet(jobs.forecast_job(spark, hourly_path, f"{out}/models", out))
+
+
+def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the linear model on each month, fitted on all hours before it, beside a naive forecast."""
+    out = work_dir(spark, "run")
+    write_table(Stages(spark, folder).features, f"{out}/features")
+    return spark.read.parquet(jobs.backtest_job(spark, f"{out}/features", out))
+
+
 # ---- poll state -----------------------------------------------------------------------------
 
 def latest_reading(spark: SparkSession, folder: str) -> DataFrame:
