@@ -10,6 +10,8 @@
     python -m hazeline run --raw RAW_FOLDER --out OUT_FOLDER [--model-type lr]
     python -m hazeline refresh --raw NEW_FILES_FOLDER --table HOURLY_TABLE
     python -m hazeline backfill --requests TABLE --out OUT_FOLDER --base-url URL [--api-key-env NAME]
+    python -m hazeline backfill --sensors 1,2 [--interval hourly] [--date-from 2024-01-01] [--date-to 2025-01-01]
+                                [--parameter pm25] --out OUT_FOLDER --base-url URL [--api-key-env NAME]
     python -m hazeline poll --sensors 1,2 --state FOLDER --base-url URL [--api-key-env NAME] [--once]
 
 Every job reads what the previous one wrote below OUT_FOLDER.  Submit it with
@@ -53,7 +55,13 @@ def main(argv=None) -> int:
             p.add_argument("--base-url", required=True)
             p.add_argument("--api-key-env")
         if name == "backfill":
-            p.add_argument("--requests", required=True, help="Parquet table of fetch requests")
+            which = p.add_mutually_exclusive_group(required=True)
+            which.add_argument("--requests", help="Parquet table of fetch requests")
+            which.add_argument("--sensors", help="comma-separated sensor ids")
+            p.add_argument("--interval", default="hourly")
+            p.add_argument("--date-from", default="", help="first day or UTC time; open if left out")
+            p.add_argument("--date-to", default="")
+            p.add_argument("--parameter")
         if name == "poll":
             p.add_argument("--sensors", required=True, help="comma-separated sensor ids")
             p.add_argument("--state", required=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators import models
 from hazeline.plans import jobs
+from hazeline.sources import paged
 
 
 def run_job(spark, args, transport_factory=None) -> None:
@@ -36,7 +37,11 @@ def run_job(spark, args, transport_factory=None) -> None:
     elif args.job == "refresh":
         print(f"merged {jobs.refresh_hourly_job(spark, args.raw, args.table)} clean readings")
     elif args.job == "backfill":
-        requests = spark.read.parquet(args.requests)
+        if args.requests:
+            requests = spark.read.parquet(args.requests)
+        else:
+            sensors = paged.sensor_table(spark, args.sensors)
+            requests = paged.range_requests(sensors, args.interval, args.date_from, args.date_to, args.parameter)
         result = jobs.backfill_job(spark, requests, out, datetime.now(timezone.utc),
                                    transport=transport_factory(args))
         spark.read.parquet(result.summary_path).show()
@@ -46,7 +51,6 @@ def run_job(spark, args, transport_factory=None) -> None:
 
 def _poll(spark, args, transport) -> None:
     from hazeline.operators import polling
-    from hazeline.sources import paged
     from hazeline.streaming import poller
 
     state = poller.PollState(f"{args.state}/cursors", f"{args.state}/clocks", f"{args.state}/raw")

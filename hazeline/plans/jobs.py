@@ -209,6 +209,7 @@ def full_run(spark: SparkSession, raw_folder: str, out_folder: str, model_type:
 @dataclass
 class BackfillResult:
     status: DataFrame
+    envelopes: DataFrame
     envelopes_folder: str
     summary_path: str
 
@@ -230,10 +231,10 @@ def backfill_job(spark: SparkSession, requests: DataFrame, out_folder: str, run_
                else paged.fetch_with_transport(requests, transport, page_size))
     status = fetched.status.checkpoint(eager=True)
     folder = _path(out_folder, "raw")
-    paged.sink_envelopes(paged.Fetched(status, fetched.records), requests, folder, run_time)
+    envelopes = paged.sink_envelopes(paged.Fetched(status, fetched.records), requests, folder, run_time)
     summary_path = _path(out_folder, "ingest_summary")
     write_table(paged.ingest_summary(status).coalesce(1), summary_path)
-    return BackfillResult(status, folder, summary_path)
+    return BackfillResult(status, envelopes, folder, summary_path)
 
 
 def refresh_hourly_job(spark: SparkSession, raw_folder: str, table_path: str) -> int:

@@ -3,16 +3,16 @@
 A fetch request names a sensor, an interval ('hourly' or 'daily'), an
 optional parameter and optional inclusive time bounds.  The service answers
 page by page, ``page_size`` records per page in ascending period end, and a
-request is done at the first page shorter than ``page_size``.  So a request
-served ``r`` records makes ``r div page_size + 1`` calls.
+request is done at the first page shorter than ``page_size``, which may be empty.
 
 Two services are supported:
 
 * a **catalogue**: a DataFrame of everything the service holds (a mirror of
   the service, or a replay of earlier landings).  Serving is then a join of
   the request table with the catalogue on (sensor_id, interval) plus the
-  parameter and time-bound predicates, and the page count follows from the
-  per-request record count, so no request is ever held in one task;
+  parameter and time-bound predicates, and a running count over each request's
+  period ends cuts the served records into pages, so no request is ever held in
+  one task;
 * a **transport**: a Python function that performs one API call.  Requests
   are spread over tasks by sensor and each task pages through its requests;
   its output is checkpointed at once, because fetching is a side effect and
@@ -29,13 +29,13 @@ import json
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazeline.functions.time import parse_utc, utc_iso_text
+from hazeline.functions.time import parse_utc, utc_iso_text, utc_literal
 from hazeline.schemas import MEASUREMENT, require_columns
-from hazeline.sources.documents import pretty_json, write_documents
+from hazeline.sources.assembled import write_record_documents
 
 PAGE_SIZE = 100
 INTERVALS = ("hourly", "daily")
@@ -77,17 +77,31 @@ def fetch_from_catalogue(requests: DataFrame, catalogue: DataFrame, page_size: i
             & (req["r_from"].isNull() | (cat["period_end"] >= req["r_from"]))
             & (req["r_to"].isNull() | (cat["period_end"] <= req["r_to"])))
     served = cat.join(req, cond, "inner").select("request_id", "period_end", "record")
-    counts = served.groupBy("request_id").agg(F.count(F.lit(1)).alias("served"))
+    counts = (served_pages(served, page_size).groupBy("request_id")
+              .agg(F.count("*").alias("filled"), F.sum("records").alias("served"), F.min("records").alias("shortest")))
+    # Paging stops at a short page, so a full last page is followed by an empty one.
+    calls = F.coalesce("filled", F.lit(0)) + F.when(F.col("shortest") < page_size, 0).otherwise(1)
     status = (requests.join(counts, "request_id", "left")
-              .select("request_id", "sensor_id", "interval",
-                      F.when(_valid_interval(), F.coalesce("served", F.lit(0))).otherwise(F.lit(0))
-                      .cast("long").alias("records"))
-              .withColumn("pages", (F.floor(F.col("records") / page_size) + 1).cast("int"))
-              .withColumn("status", F.when(_valid_interval(), F.lit(OK)).otherwise(F.lit(FAILED)))
-              .select(*STATUS_COLUMNS))
+              .select("request_id", "sensor_id", "interval", calls.cast("int").alias("pages"),
+                      F.coalesce("served", F.lit(0)).alias("records"),
+                      F.when(_valid_interval(), F.lit(OK)).otherwise(F.lit(FAILED)).alias("status")))
     return Fetched(status, served)
 
 
+def served_pages(served: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The pages in which a request's records are served: ``request_id, page, records``.
+
+    Records are counted per period end first, so the running count that cuts them
+    into pages sees one row per request and hour however many records it has.
+    """
+    times = served.groupBy("request_id", "period_end").agg(F.count("*").alias("n"))
+    until = F.sum("n").over(Window.partitionBy("request_id").orderBy("period_end"))
+    cut = times.select("request_id", (until - F.col("n")).alias("start"), until.alias("stop"))
+    pages = cut.select("*", F.explode(F.expr(f"sequence(start div {page_size}, (stop - 1) div {page_size})")).alias("at"))
+    inside = F.least("stop", (F.col("at") + 1) * page_size) - F.greatest("start", F.col("at") * page_size)
+    return pages.groupBy("request_id", (F.col("at") + 1).cast("int").alias("page")).agg(F.sum(inside).alias("records"))
+
+
 # ---- transport-backed fetching --------------------------------------------------------------
 
 FETCH_OUTPUT = T.StructType([
@@ -113,37 +127,39 @@ def _iso(v) -> str | None:
 
 
 def _pager(transport, page_size: int):
+    """Page through requests; each page leaves the task before the next is asked for."""
+    def rows(row):
+        rid = int(row["request_id"])
+        if row["interval"] not in INTERVALS:
+            yield rid, None, None, 1, 0, FAILED, f"interval {row['interval']!r} is not served"
+            return
+        params = {"parameter": row["parameter"] if isinstance(row["parameter"], str) else None,
+                  "datetime_from": _iso(row["datetime_from"]), "datetime_to": _iso(row["datetime_to"]),
+                  "limit": page_size}
+        pages = records = 0
+        status, error, more = OK, None, True
+        while more:
+            pages += 1
+            try:
+                body = transport(str(row["sensor_id"]), row["interval"], pages, params)
+            except Exception as exc:  # a failed call ends this request only
+                status, error = FAILED, str(exc)
+                break
+            results = body.get("results") or []
+            records += len(results)
+            more = len(results) >= ((body.get("meta") or {}).get("limit") or page_size)
+            yield rid, pages, json.dumps(results), None, None, None, None
+        yield rid, None, None, pages, records, status, error
+
     def run(batches):
         import pandas as pd
 
+        names = [f.name for f in FETCH_OUTPUT.fields]
         for batch in batches:
-            out = []
             for row in batch.to_dict("records"):
-                rid = int(row["request_id"])
-                if row["interval"] not in INTERVALS:
-                    out.append((rid, None, None, 1, 0, FAILED, f"interval {row['interval']!r} is not served"))
-                    continue
-                params = {"parameter": row["parameter"] if isinstance(row["parameter"], str) else None,
-                          "datetime_from": _iso(row["datetime_from"]), "datetime_to": _iso(row["datetime_to"]),
-                          "limit": page_size}
-                pages = records = 0
-                status, error = OK, None
-                while True:
-                    pages += 1
-                    try:
-                        body = transport(str(row["sensor_id"]), row["interval"], pages, params)
-                    except Exception as exc:  # a failed call ends this request only
-                        status, error = FAILED, str(exc)
-                        break
-                    results = body.get("results") or []
-                    limit = (body.get("meta") or {}).get("limit") or page_size
-                    records += len(results)
-                    out.append((rid, pages, json.dumps(results), None, None, None, None))
-                    if len(results) < limit:
-                        break
-                out.append((rid, None, None, pages, records, status, error))
-            yield pd.DataFrame(out, columns=[f.name for f in FETCH_OUTPUT.fields]).astype(
-                {"request_id": "int64", "page": "Int32", "pages": "Int32", "records": "Int64"})
+                for found in rows(row):
+                    yield pd.DataFrame([found], columns=names).astype(
+                        {"request_id": "int64", "page": "Int32", "pages": "Int32", "records": "Int64"})
     return run
 
 
@@ -184,62 +200,60 @@ def _bound_text(c: str):
     return F.coalesce(utc_iso_text(c), F.lit(""))
 
 
-#: Records per envelope document before a request's envelope is split in time.
-MAX_ENVELOPE_RECORDS = 1_000_000
-
-
-def sink_envelopes(fetched: Fetched, requests: DataFrame, folder: str, run_time: datetime,
-                   max_records: int = MAX_ENVELOPE_RECORDS) -> DataFrame:
+def sink_envelopes(fetched: Fetched, requests: DataFrame, folder: str, run_time: datetime) -> DataFrame:
     """Write one JSON envelope per request that served records; returns one row per envelope.
 
     Each envelope holds sensor_id, interval, the request bounds as text (empty
-    when unset), count and the records in ascending period end, and is named
+    when unset; as given where ``requests`` has them as ``date_from`` and
+    ``date_to``), count and the records in ascending period end, and is named
     ``sensor_<id>_<interval>_<yyyyMMdd_HHmmss>.json``.  The stamp is the run
     time, plus one second for each earlier request of the same sensor and
-    interval, which keeps names unique.
-
-    A document gathers its records into one row, so a request that served
-    more than ``max_records`` records is landed as several envelopes, each
-    covering a consecutive slice of its time range sized for about
-    ``max_records`` records and named with a ``_part<k>`` suffix; every
-    record still lands exactly once.
+    interval, which keeps names unique.  An envelope may have any length.
     """
     if run_time.tzinfo is None:
         run_time = run_time.replace(tzinfo=timezone.utc)
     base = int(run_time.timestamp())
     order = Window.partitionBy("sensor_id", "interval").orderBy("request_id")
+    given = "date_from" in requests.columns
     named = requests.select(
         "request_id", "sensor_id", "interval",
-        _bound_text("datetime_from").alias("date_from"), _bound_text("datetime_to").alias("date_to"),
+        (F.col("date_from") if given else _bound_text("datetime_from")).alias("date_from"),
+        (F.col("date_to") if given else _bound_text("datetime_to")).alias("date_to"),
         F.date_format(F.timestamp_seconds(F.lit(base) + F.row_number().over(order) - 1),
                       "yyyyMMdd_HHmmss").alias("stamp"))
-    # Per request: record count and time range, then the slice length in seconds.
-    extent = (fetched.records.groupBy("request_id")
-              .agg(F.count(F.lit(1)).alias("n"), F.min("period_end").alias("t0"), F.max("period_end").alias("t1"))
-              .withColumn("slices", F.ceil(F.col("n") / F.lit(max_records)))
-              .withColumn("slice_seconds", F.when(F.col("slices") > 1, F.greatest(
-                  F.lit(1), F.ceil((F.unix_seconds("t1") - F.unix_seconds("t0") + 1) / F.col("slices"))))))
-    sliced = fetched.records.join(extent.select("request_id", "t0", "slices", "slice_seconds"), "request_id")
-    # Records without a time go with the first slice.
-    at = F.coalesce(F.unix_seconds("period_end") - F.unix_seconds("t0"), F.lit(0))
-    part = F.when(F.col("slices") > 1, F.coalesce(F.floor(at / F.col("slice_seconds")), F.lit(0))).otherwise(0).cast("int")
-    grouped = (sliced.withColumn("part", part)
-               .groupBy("request_id", "part")
-               .agg(F.count(F.lit(1)).alias("count"), F.min("period_end").alias("first_end"),
-                    F.max("period_end").alias("last_end"),
-                    F.sort_array(F.collect_list(F.struct("period_end", "record"))).alias("items"),
-                    F.max("slices").alias("slices")))
-    suffix = F.when(F.col("slices") > 1, F.concat(F.lit("_part"), F.col("part").cast("string"))).otherwise(F.lit(""))
-    env = grouped.join(named, "request_id").select(
+    counts = (fetched.records.groupBy("request_id")
+              .agg(F.count(F.lit(1)).alias("count"), F.min("period_end").alias("first_end"), F.max("period_end").alias("last_end")))
+    envelopes = counts.join(named, "request_id").select(
         "request_id", "sensor_id", "interval", "date_from", "date_to", "count", "first_end", "last_end",
-        F.col("items.record").alias("results"),
-        F.concat(F.lit("sensor_"), "sensor_id", F.lit("_"), "interval", F.lit("_"), "stamp", suffix,
-                 F.lit(".json")).alias("file_name"))
-    env = env.checkpoint(eager=True)
-    docs = env.select("file_name", pretty_json("sensor_id", "interval", "date_from", "date_to",
-                                               "count", "results").alias("text"))
-    write_documents(docs, folder)
-    return env.select(*ENVELOPE_COLUMNS, "file_name")
+        F.concat(F.lit("sensor_"), "sensor_id", F.lit("_"), "interval", F.lit("_"), "stamp", F.lit(".json")).alias("file_name")).checkpoint(eager=True)
+    heads = envelopes.select(F.col("request_id").alias("key"), "file_name",
+                             F.to_json(F.struct("sensor_id", "interval", "date_from", "date_to", "count")).alias("head"))
+    write_record_documents(heads, fetched.records.withColumnRenamed("request_id", "key"), folder)
+    return envelopes.select(*ENVELOPE_COLUMNS, "file_name")
+
+
+def sensor_table(spark: SparkSession, sensors: str) -> DataFrame:
+    """Sensor ids typed as text, separated by commas; white space and blank entries do not matter."""
+    ids = sorted({s.strip() for s in sensors.split(",")} - {""})
+    return spark.createDataFrame([(s,) for s in ids], "sensor_id string")
+
+
+def range_requests(sensors: DataFrame, interval: str, date_from: str = "", date_to: str = "",
+                   parameter: str | None = None) -> DataFrame:
+    """One fetch request per sensor for one interval and date range.
+
+    Dates are ``2024-01-01``, which means midnight UTC, or a whole UTC time;
+    empty text leaves the range open.  Text that is neither is an error.
+    """
+    def bound(text: str):
+        if not text:
+            return F.lit(None).cast("timestamp")
+        return utc_literal(datetime.fromisoformat(text))
+
+    return sensors.select("sensor_id").where("sensor_id is not null").distinct().select(
+        F.xxhash64("sensor_id").alias("request_id"), "sensor_id", F.lit(interval).alias("interval"),
+        F.lit(parameter).cast("string").alias("parameter"), bound(date_from).alias("datetime_from"),
+        bound(date_to).alias("datetime_to"), F.lit(date_from).alias("date_from"), F.lit(date_to).alias("date_to"))
 
 
 def ingest_summary(status: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
 from hazeline.sources import paged
+from hazeline.sources.raw_json import scan_raw_json
 from tests.helpers import ts
 
 REQUESTS = "request_id long, sensor_id string, interval string, parameter string, " \
@@ -70,19 +72,34 @@ def test_catalogue_paging_and_envelopes(spark, scratch):
     assert (summary.requests, summary.sensors, summary.records, summary.envelopes, summary.failed) == (4, 2, 7, 2, 0)
 
 
-def test_large_requests_land_in_time_slices(spark, scratch):
-    record = "struct<value:double>"
-    cat = spark.createDataFrame(
-        [("s", "hourly", "pm25", ts("2024-01-01 00:00").replace(hour=h), (float(h),)) for h in range(10)],
-        f"sensor_id string, interval string, parameter string, period_end timestamp, record {record}")
-    req = spark.createDataFrame([(1, "s", "hourly", None, None, None)], REQUESTS)
-    fetched = paged.fetch_from_catalogue(req, cat)
-    env = paged.sink_envelopes(fetched, req, scratch, ts("2025-01-09 00:00"), max_records=4).collect()
-    assert sum(r["count"] for r in env) == 10 and len(env) >= 3
-    assert all(r["count"] <= 4 for r in env)
-    spans = sorted((r.first_end, r.last_end) for r in env)
-    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
-    assert all("_part" in r.file_name for r in env)
+def test_a_long_envelope_is_one_document_written_by_several_tasks(spark, scratch):
+    hours = spark.range(3000).selectExpr("timestamp'2024-01-01' + make_dt_interval(0, cast(id as int)) AS period_end", "id")
+    cat = hours.selectExpr("if(id % 10 = 0, 't', 's') AS sensor_id", "'hourly' AS interval", "'pm25' AS parameter", "period_end",
+                           "named_struct('value', cast(id as double), 'note', if(id % 7 = 0, 'a\\n}b', null)) AS record")
+    req = spark.createDataFrame([(1, "s", "hourly", None, None, None), (2, "t", "hourly", None, None, None), (3, "u", "hourly", None, None, None)], REQUESTS)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        env = paged.sink_envelopes(paged.fetch_from_catalogue(req, cat), req, scratch, ts("2025-01-09 00:00")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(env) == 2 and sorted(os.listdir(scratch)) == sorted(r.file_name for r in env)
+    for row in env:
+        with open(os.path.join(scratch, row.file_name)) as file:
+            found = json.load(file)
+        assert found["count"] == row["count"] == len(found["results"])
+        assert [r["value"] for r in found["results"]] == [float(k) for k in range(3000) if (k % 10 == 0) == (row.sensor_id == "t")]
+    counts = {r.file_name: r.records for r in scan_raw_json(spark, scratch).file_counts().collect()}
+    assert counts == {r.file_name: r["count"] for r in env}
+
+
+def test_requests_from_settings(spark):
+    sensors = paged.sensor_table(spark, " 8842, 1000123,, 8842 ,")
+    rows = paged.range_requests(sensors, "hourly", "2024-01-01", "2024-06-30T12:00:00Z", "pm25").orderBy("sensor_id").collect()
+    assert [r.sensor_id for r in rows] == ["1000123", "8842"] and rows[0].request_id != rows[1].request_id
+    assert (rows[0].datetime_from, rows[0].datetime_to) == (ts("2024-01-01 00:00").replace(tzinfo=None), ts("2024-06-30 12:00").replace(tzinfo=None))
+    assert paged.range_requests(sensors, "daily").first().datetime_from is None
+    with pytest.raises(ValueError):
+        paged.range_requests(sensors, "daily", "yesterday")
 
 
 class RecordingService:
