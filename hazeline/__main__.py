@@ -1,6 +1,7 @@
 """Command line: run one job, or the whole chain, on the current Spark session.
 
     python -m hazeline etl --raw RAW_FOLDER --out OUT_FOLDER [--dedup] [--label 1hour]
+    python -m hazeline scan --raw RAW_FOLDER --out OUT_FOLDER
     python -m hazeline eda --out OUT_FOLDER [--iso-year]
     python -m hazeline features --out OUT_FOLDER
     python -m hazeline train --out OUT_FOLDER
@@ -36,9 +37,9 @@ def _transport(args):
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="hazeline", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("etl", "eda", "features", "train", "score", "forecast", "backtest", "run", "refresh", "backfill", "poll"):
+    for name in ("etl", "scan", "eda", "features", "train", "score", "forecast", "backtest", "run", "refresh", "backfill", "poll"):
         p = sub.add_parser(name)
-        if name in ("etl", "run", "refresh"):
+        if name in ("etl", "scan", "run", "refresh"):
             p.add_argument("--raw", required=True)
         if name == "refresh":
             p.add_argument("--table", required=True)

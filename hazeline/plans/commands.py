@@ -18,6 +18,9 @@ def run_job(spark, args, transport_factory=None) -> None:
         labels = tuple(args.label) if args.label else None
         result = jobs.etl_job(spark, args.raw, out, dedup=args.dedup, labels=labels)
         print(result)
+    elif args.job == "scan":
+        path, corrupt = jobs.scan_job(spark, args.raw, out)
+        print(f"{path}: {corrupt} corrupt lines or documents")
     elif args.job == "eda":
         print(jobs.eda_job(spark, f"{out}/pm25_clean", out, iso_based_year=args.iso_year))
     elif args.job == "features":

@@ -26,7 +26,7 @@ from hazeline.operators import aggregates, backtest, cleaning, features, forecas
 from hazeline.schemas import FEATURE_TABLE_COLUMNS
 from hazeline.session import checkpoint_root, use_utc
 from hazeline.sources import paged
-from hazeline.sources.raw_json import scan_raw_json
+from hazeline.sources.raw_json import list_raw_files, scan_files, scan_raw_json
 from hazeline.sources.tables import write_table
 
 
@@ -62,7 +62,9 @@ def etl_job(spark: SparkSession, raw_folder: str, out_folder: str, dedup: bool =
     observed while writing, so counting costs no extra pass.
     """
     use_utc(spark)
-    scan = scan_raw_json(spark, raw_folder).persist()
+    scan = scan_raw_json(spark, raw_folder)
+    corrupt = Observation("corrupt")
+    scan.objects = scan.objects.observe(corrupt, F.coalesce(F.sum("corrupt"), F.lit(0)).alias("n"))
     readings, raw_obs = _counted(scan.readings(), "raw")
     if labels is not None:
         readings = readings.where(F.col("period_label").isin(*labels))
@@ -75,11 +77,15 @@ def etl_job(spark: SparkSession, raw_folder: str, out_folder: str, dedup: bool =
     hourly, hourly_obs = _counted(aggregates.hourly_mean(spark.read.parquet(clean_path)), "hourly")
     hourly_path = _path(out_folder, "pm25_hourly")
     write_table(hourly, hourly_path, sort_within=("sensor_id", "datetime"))
-    raw_files = scan.file_counts().count()
-    corrupt = scan.corrupt_count()
-    scan.release()
-    return EtlResult(clean_path, hourly_path, raw_files, raw_obs.get["n"], clean_obs.get["n"],
-                     hourly_obs.get["n"], corrupt)
+    return EtlResult(clean_path, hourly_path, scan.listed.count(), raw_obs.get["n"], clean_obs.get["n"],
+                     hourly_obs.get["n"], corrupt.get["n"])
+
+
+def scan_job(spark: SparkSession, raw_folder: str, out_folder: str, names: DataFrame | None = None) -> tuple[str, int]:
+    """Write the records and corrupt lines or documents of each raw file; returns the table's path and the corrupt total."""
+    path = _path(out_folder, "reports", "raw_files")
+    write_table(scan_raw_json(spark, raw_folder, names=names).file_counts(), path)
+    return path, spark.read.parquet(path).agg(F.sum("corrupt")).first()[0]
 
 
 @dataclass
@@ -243,17 +249,17 @@ def refresh_hourly_job(spark: SparkSession, raw_folder: str, table_path: str) ->
     The table (partitioned by date, with each hour's sum and count) is
     created on the first run; later runs touch only the dates the new files
     cover, so the table always equals a recompute over every folder merged so
-    far.  Files are known by their landed names: those merged before are
-    skipped, so a run can be repeated after any failure.  Returns the number of
+    far.  Files are known by their landed names: those merged before are not
+    opened, so a run can be repeated after any failure.  Returns the number of
     clean readings merged.
     """
     use_utc(spark)
     checkpoint_root(spark)
     log = merge.MergeLog(spark, table_path)
     log.finish()
-    scan = scan_raw_json(spark, raw_folder)
-    scan.files = log.new_files(scan.files)
-    scan.persist()
-    merged = log.merge(cleaning.clean_readings(scan.readings()), scan.files)
-    scan.release()
-    return merged
+    new = log.new_files(list_raw_files(spark, raw_folder)).checkpoint(eager=True)
+    # As many names as Spark lists for the read itself.
+    paths = [row.path for row in new.select("path").collect()]
+    if not paths:
+        return 0
+    return log.merge(cleaning.clean_readings(scan_files(spark, new, paths).readings()), new)

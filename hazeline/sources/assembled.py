@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from hazeline.session import work_dir
 from hazeline.sources.documents import shared_uri
 
-#: Between records.  No line of a document reads as a record of its own.
-BETWEEN = b"\n,"
+#: Between records.  The blank keeps them out of the first column, where documents start.
+BETWEEN = b",\n "
 COPY_BYTES = 8 << 20
 PIECE = "key long, part int, path string, start long, stop long"
 

@@ -31,16 +31,34 @@ def test_three_layouts_corrupt_files_and_duplicates(spark, scratch):
     _write(scratch, "sensor_export_20240103_000000.json", json.dumps(MEASUREMENT) + "\n")
     _write(scratch, "sensor_404_hourly_20240104_000000.json", json.dumps(envelope, indent=2)[:40])
     _write(scratch, "notes.json", json.dumps(MEASUREMENT))
-    scan = scan_raw_json(spark, scratch).persist()
+    scan = scan_raw_json(spark, scratch)
     counts = {r.file_name: r.records for r in scan.file_counts().collect()}
     assert counts == {"sensor_101_hourly_20240101_000000.json": 2, "sensor_101_hourly_20240102_000000.json": 2,
                       "pm25_sensor_202_hourly_20240102_000000.json": 1, "sensor_303_hourly_20240103_000000.json": 2,
                       "sensor_export_20240103_000000.json": 1, "sensor_404_hourly_20240104_000000.json": 0}
-    assert scan.corrupt_count() == 1
+    assert [r.file_name for r in scan.file_counts().where("corrupt > 0").collect()] == ["sensor_404_hourly_20240104_000000.json"]
     rows = sorted((r.sensor_id, r.pm25) for r in cleaning.clean_readings(scan.readings()).collect())
     assert rows == [("101", 3.0), ("101", 3.0), ("101", 12.5), ("101", 12.5), ("202", 12.5), ("303", 12.5),
                     ("unknown", 12.5)]
-    scan.release()
+
+
+def test_record_files_are_split_and_broken_lines_counted(spark, scratch):
+    line = json.dumps(dict(MEASUREMENT, sensor_id="7"))
+    _write(scratch, "sensor_7_raw_20240101_000000.json", "\r\n".join([line] * 4000) + "\r\n")
+    _write(scratch, "sensor_8_raw_20240101_000000.json", f"\n{line}\nERROR disk full\n\n{line}\n{line[:30]}")
+    _write(scratch, "sensor_9_raw_20240101_000000.json", "ERROR\nERROR\n")
+    _write(scratch, "sensor_10_raw_20240101_000000.json", f"{line[:30]}\n{line[:40]}\n")
+    _write(scratch, "sensor_11_raw_20240101_000000.json", "")
+    _write(scratch, "sensor_12_hourly_20240101_000000.json", '{"meta": {}\n, "results": [' + json.dumps(MEASUREMENT) + "]}")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        scan = scan_raw_json(spark, scratch)
+        assert scan.objects.rdd.getNumPartitions() > 5
+        counts = {int(r.file_name.split("_")[1]): (r.records, r.corrupt) for r in scan.file_counts().collect()}
+        assert scan.readings().count() == 4003
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert counts == {7: (4000, 0), 8: (2, 2), 9: (0, 1), 10: (0, 1), 12: (1, 0)}
 
 
 def test_folder_without_raw_files_fails(spark, scratch):
