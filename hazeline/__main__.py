@@ -14,6 +14,8 @@
     python -m hazeline backfill --sensors 1,2 [--interval hourly] [--date-from 2024-01-01] [--date-to 2025-01-01]
                                 [--parameter pm25] --out OUT_FOLDER --base-url URL [--api-key-env NAME]
     python -m hazeline poll --sensors 1,2 --state FOLDER --base-url URL [--api-key-env NAME] [--once]
+                            [--interval hourly] [--parameter pm25] [--delay-hours 24] [--window-hours 24]
+                            [--no-fallback] [--fallback-days 30] [--save-empty] [--poll-seconds 600]
 
 Every job reads what the previous one wrote below OUT_FOLDER.  Submit it with
 ``spark-submit -m`` or run it where a session can be created; session
@@ -67,6 +69,14 @@ def main(argv=None) -> int:
             p.add_argument("--sensors", required=True, help="comma-separated sensor ids")
             p.add_argument("--state", required=True)
             p.add_argument("--once", action="store_true")
+            p.add_argument("--interval", default="hourly")
+            p.add_argument("--parameter", default="pm25", help="empty for all parameters")
+            p.add_argument("--delay-hours", type=int, default=24, help="how late readings are published")
+            p.add_argument("--window-hours", type=int, default=24, help="first window of a new sensor")
+            p.add_argument("--no-fallback", action="store_true", help="do not ask for daily values when an hourly window is empty")
+            p.add_argument("--fallback-days", type=int, default=30)
+            p.add_argument("--save-empty", action="store_true")
+            p.add_argument("--poll-seconds", type=int, default=600)
     args = parser.parse_args(argv)
 
     from hazeline.plans.commands import run_job

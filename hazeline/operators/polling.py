@@ -117,10 +117,11 @@ def poll_windows(cursors: DataFrame, clock: datetime) -> DataFrame:
     return poll_windows_from(poll_state_resume(cursors), clock)
 
 
-def poll_windows_from(state: DataFrame, clock: datetime) -> DataFrame:
-    """Windows from current cursors (sensor_id, cursor), as in :func:`poll_windows`."""
-    end = utc_literal(clock) - hours(LAG_HOURS)
-    start = F.coalesce(F.col("cursor"), end - hours(WINDOW_HOURS))
+def poll_windows_from(state: DataFrame, clock: datetime, delay_hours: int = LAG_HOURS,
+                      window_hours: int = WINDOW_HOURS) -> DataFrame:
+    """Windows from current cursors (sensor_id, cursor), as in :func:`poll_windows`, for any delay and first window."""
+    end = utc_literal(clock) - hours(delay_hours)
+    start = F.coalesce(F.col("cursor"), end - hours(window_hours))
     return (state.select("sensor_id", start.alias("window_start"), end.alias("window_end"))
             .withColumn("empty", F.col("window_start") > F.col("window_end")))
 

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
-
 from hazeline.operators import models
 from hazeline.plans import jobs
 from hazeline.sources import paged
@@ -53,24 +50,20 @@ def run_job(spark, args, transport_factory=None) -> None:
 
 
 def _poll(spark, args, transport) -> None:
-    from hazeline.operators import polling
     from hazeline.streaming import poller
 
     state = poller.PollState(f"{args.state}/cursors", f"{args.state}/clocks", f"{args.state}/raw")
-    sensors = spark.createDataFrame([(s.strip(),) for s in args.sensors.split(",") if s.strip()],
-                                    "sensor_id string")
+    settings = poller.PollSettings(
+        parameter=args.parameter or None, interval=args.interval, delay_hours=args.delay_hours, window_hours=args.window_hours,
+        fallback=not args.no_fallback, fallback_days=args.fallback_days, save_empty=args.save_empty, poll_seconds=args.poll_seconds)
+    sensors = paged.sensor_table(spark, args.sensors)
+    now = lambda batch_id: datetime.now(timezone.utc)
 
     def service(requests):
         return paged.fetch_with_transport(requests, transport)
 
-    try:
-        saved = spark.read.parquet(state.cursors)
-        first = polling.poll_state_resume(saved).agg(F.max("next_batch")).first()[0] or 0
-    except AnalysisException:  # no saved state yet: start at batch 0
-        first = 0
     if args.once:
-        poller.poll_batch(spark, service, state, sensors, first, datetime.now(timezone.utc)).show()
-        return
-    query = poller.start_polling(spark, service, state, sensors, first,
-                                 lambda b: datetime.now(timezone.utc), f"{args.state}/checkpoint")
-    query.awaitTermination()
+        batch_id = poller.next_batch(spark, state)
+        poller.poll_batch(spark, service, state, sensors, batch_id, now(batch_id), settings).show()
+    else:
+        poller.start_polling(spark, service, state, sensors, now, f"{args.state}/checkpoint", settings).awaitTermination()

@@ -1,25 +1,25 @@
 """Polling many sensors for new readings, as a micro-batch stream.
 
-State is a cursor table: one saved version per poll batch, with
-(sensor_id, batch_id, clock, cursor).  Batch ``b`` reads the latest saved
-version of each sensor, asks the service for readings from the cursor to
-``clock - 24 h`` (hourly, optionally one parameter), falls back to the 30 days
-of daily values before the window end when a window comes back empty, lands
-every non-empty response as a raw JSON page, and saves version ``b``:
-
-* after data, the cursor moves to one second after the latest period end;
-* after an empty window, to the window end;
-* a failed request keeps its cursor, so the next batch asks again;
-* a cursor never moves back (daily fallback rows are older than the window);
-* a sensor whose stored cursor lies past the window end is not asked at all
-  this batch, so a cursor ahead of the clock never lands the same fallback
-  days again and again.
-
-A batch stores its clock before polling and reuses it when replayed, so a
-replay asks the same windows, rewrites the same page names and overwrites its
-own cursor version: nothing is landed or saved twice.  The stream is driven
-by Spark's ``rate-micro-batch`` source, one tick per poll period; only the
-batch id is taken from the tick.
+State is a cursor table: one version per poll batch with every known sensor's
+``cursor`` and ``last_day``.  A batch reads the newest version of the batches before
+it, asks the service for readings from each cursor to the clock minus the delay
+(hourly, optionally one parameter), falls back to daily values of the last 30
+days where that finds nothing, lands every response as a raw JSON page, and saves
+its own version:
+
+* the cursor moves to one second after the latest period end served, or, without
+  records, to the window end; it never moves back;
+* daily values are asked for from the day after ``last_day`` on, so a sensor that
+  only has daily data lands each day once;
+* a failed request keeps its cursor, so the next batch asks again.
+
+Only the newest few versions are kept, each overwriting an older one, so a poll
+reads as much after a year as on the first day.
+
+The stream is driven by Spark's ``rate-micro-batch`` source, one tick per poll
+period.  Before polling, a tick writes down its batch number and clock.  A tick that
+runs again after a stop finds them, asks the same windows, rewrites the same pages
+and overwrites its own version: nothing is landed or saved twice.
 """
 
 from __future__ import annotations
@@ -31,14 +31,13 @@ from typing import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.time import utc_literal
 from hazeline.operators import polling
 from hazeline.session import use_utc
 from hazeline.sources import paged
-from hazeline.sources.documents import pretty_json, write_documents
+from hazeline.sources.assembled import write_record_documents
 
 #: A service answers a request table with a :class:`hazeline.sources.paged.Fetched`.
 Service = Callable[[DataFrame], paged.Fetched]
@@ -48,6 +47,8 @@ Service = Callable[[DataFrame], paged.Fetched]
 class PollSettings:
     parameter: str | None = "pm25"
     interval: str = "hourly"
+    delay_hours: int = polling.LAG_HOURS       # readings are published this late
+    window_hours: int = polling.WINDOW_HOURS   # first window of a sensor without a cursor
     fallback: bool = True
     fallback_days: int = polling.FALLBACK_DAYS
     save_empty: bool = False
@@ -56,142 +57,158 @@ class PollSettings:
 
 @dataclass
 class PollState:
-    cursors: str    # cursor table, partitioned by batch_id
-    clocks: str     # stored clock per batch, partitioned by batch_id
+    cursors: str    # versions of the cursor table
+    clocks: str     # batch number and clock of the latest ticks
     landing: str    # folder of landed pages
 
 
+#: Versions of the cursor table that are kept.
+VERSIONS = 4
+#: Ticks whose number and clock are kept; only the latest can run again.
+TICKS = 2
+VERSION = ("sensor_id", "batch_id", "clock", "cursor", "last_day")
 
 
-def current_cursors(spark: SparkSession, state: PollState, sensors: DataFrame | None = None,
-                    before: int | None = None) -> DataFrame:
-    """The latest saved cursor of every sensor (sensor_id, cursor); none before the first save.
+def one_second():
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(1))
 
-    With ``before``, only versions of earlier batches count, so a replayed
-    batch sees the state its first run saw.
-    """
+
+def saved_versions(spark: SparkSession, state: PollState, before: int | None = None) -> DataFrame:
+    """The newest saved version, or the newest of a batch earlier than ``before``; empty before the first."""
     try:
-        saved = spark.read.parquet(state.cursors)
-        if before is not None:
-            saved = saved.where(F.col("batch_id") < before)
-        last = polling.poll_state_resume(saved).select("sensor_id", "cursor")
+        saved = spark.read.parquet(state.cursors).select(*VERSION)
     except AnalysisException:  # no version saved yet
-        last = spark.createDataFrame([], "sensor_id string, cursor timestamp")
-    if sensors is not None:
-        last = sensors.select("sensor_id").distinct().join(last, "sensor_id", "left")
-    return last
+        return spark.createDataFrame([], "sensor_id string, batch_id long, clock timestamp, cursor timestamp, last_day timestamp")
+    if before is not None:
+        saved = saved.where(F.col("batch_id") < before)
+    newest = saved.agg(F.max("batch_id")).first()[0]
+    return saved.where(F.col("batch_id") == F.lit(newest))
+
+
+def current_cursors(spark: SparkSession, state: PollState, sensors: DataFrame | None = None,
+                    before: int | None = None) -> DataFrame:
+    """``sensor_id, cursor, last_day`` of every known sensor, or of ``sensors``."""
+    last = saved_versions(spark, state, before).select("sensor_id", "cursor", "last_day")
+    return last if sensors is None else sensors.select("sensor_id").distinct().join(last, "sensor_id", "left")
+
 
+def save_version(version: DataFrame, state: PollState, batch_id: int) -> None:
+    """Save the cursors of a batch in place of the oldest version kept."""
+    version.select(*VERSION).write.mode("overwrite").parquet(f"{state.cursors}/slot={batch_id % VERSIONS}")
+
+
+def seed_cursors(spark: SparkSession, state: PollState, saved: DataFrame) -> None:
+    """Start a cursor table from saved rows (sensor_id, batch_id, clock, cursor); each sensor's newest counts."""
+    newest = saved.agg(F.max(F.struct("batch_id", F.unix_micros("clock").alias("clock")))).first()[0]
+    if newest is not None:
+        rows = polling.poll_state_resume(saved).select(
+            "sensor_id", F.lit(newest.batch_id).cast("long").alias("batch_id"), F.timestamp_micros(F.lit(newest.clock)).alias("clock"), "cursor",
+            F.lit(None).cast("timestamp").alias("last_day"))
+        save_version(rows, state, newest.batch_id)
 
-def _requests(windows: DataFrame, interval: str, parameter: str | None, days: int | None = None) -> DataFrame:
-    start = (F.col("window_end") - F.make_dt_interval(F.lit(days))) if days else F.col("window_start")
+
+def _requests(windows: DataFrame, interval: str, parameter: str | None, start: str = "window_start") -> DataFrame:
     return windows.select(
         F.xxhash64("sensor_id", F.lit(interval)).alias("request_id"), "sensor_id",
         F.lit(interval).alias("interval"), F.lit(parameter).cast("string").alias("parameter"),
-        start.alias("datetime_from"), F.col("window_end").alias("datetime_to"))
+        F.col(start).alias("datetime_from"), F.col("window_end").alias("datetime_to"))
 
 
-def _pages(fetched: paged.Fetched, requests: DataFrame, interval: str, clock: datetime) -> DataFrame:
-    """One page per completed request, its records in period-end order (maybe none)."""
-    stamp = clock.astimezone(timezone.utc).strftime("%Y%m%d_%H%M%S")
-    grouped = (fetched.records.groupBy("request_id")
-               .agg(F.sort_array(F.collect_list(F.struct("period_end", "record"))).alias("items")))
-    ok = fetched.status.where(F.col("status") == paged.OK).select("request_id")
-    record_type = fetched.records.schema["record"].dataType
-    results = F.coalesce(F.col("items.record"), F.array().cast(T.ArrayType(record_type)))
-    return (requests.select("request_id", "sensor_id").join(ok, "request_id", "left_semi")
-            .join(grouped, "request_id", "left")
-            .select(F.concat(F.lit("pm25_sensor_"), "sensor_id", F.lit(f"_{interval}_{stamp}.json")).alias("file_name"),
-                    F.struct(F.coalesce(F.size("items"), F.lit(0)).cast("string").alias("found"),
-                             F.lit(None).cast("int").alias("limit")).alias("meta"),
-                    results.alias("results")))
-
-
-def _succeeded(records: DataFrame, status: DataFrame) -> DataFrame:
-    """Records of requests that completed; a failed request lands nothing."""
+def _ask(service: Service, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Answers (request_id, sensor_id, interval, status, records, latest) and the records of completed requests."""
+    fetched = service(requests)
+    status = fetched.status.select("request_id", "sensor_id", "interval", "status").checkpoint(eager=True)
     ok = status.where(F.col("status") == paged.OK).select("request_id")
-    return records.join(ok, "request_id", "left_semi")
+    records = fetched.records.join(ok, "request_id", "left_semi").checkpoint(eager=True)
+    served = records.groupBy("request_id").agg(F.count("*").alias("records"), F.max("period_end").alias("latest"))
+    answers = status.join(served, "request_id", "left").withColumn("records", F.coalesce("records", F.lit(0)))
+    return answers.checkpoint(eager=True), records
+
+
+def _land(answers: DataFrame, records: DataFrame, settings: PollSettings, clock: datetime, folder: str) -> None:
+    """Write the page of each completed request, its records in ascending period end."""
+    stamp = clock.astimezone(timezone.utc).strftime("%Y%m%d_%H%M%S")
+    kept = answers.where((F.col("status") == paged.OK) & (F.lit(settings.save_empty) | (F.col("records") > 0)))
+    name = F.concat(F.lit("pm25_sensor_"), "sensor_id", F.lit("_"), "interval", F.lit(f"_{stamp}.json"))
+    found = F.struct(F.struct(F.col("records").cast("string").alias("found")).alias("meta"))
+    heads = kept.select(F.col("request_id").alias("key"), name.alias("file_name"), F.to_json(found).alias("head"))
+    write_record_documents(heads, records.withColumnRenamed("request_id", "key"), folder)
 
 
 def poll_batch(spark: SparkSession, service: Service, state: PollState, sensors: DataFrame,
                batch_id: int, clock: datetime, settings: PollSettings = PollSettings()) -> DataFrame:
-    """Run one poll batch at ``clock`` and save cursor version ``batch_id``; returns it."""
+    """Poll ``sensors`` once at ``clock``, land the responses and save cursor version ``batch_id``.
+
+    Returns a row per sensor: the version's columns, the window asked for, the
+    ``interval`` that answered ('daily' after a fallback), ``status`` and ``records``.
+    """
     use_utc(spark)
-    windows = (polling.poll_windows_from(current_cursors(spark, state, sensors, before=batch_id), clock)
-               .where(~F.col("empty")).checkpoint(eager=True))
-    hourly_req = _requests(windows, settings.interval, settings.parameter)
-    hourly = service(hourly_req)
-    status = hourly.status.select("request_id", "sensor_id", "status", "records").checkpoint(eager=True)
-    hourly_records = _succeeded(hourly.records, status).checkpoint(eager=True)
-    pages = _pages(paged.Fetched(status, hourly_records), hourly_req, settings.interval, clock)
-    status = status.drop("request_id")
-    latest = (hourly_records.join(hourly_req.select("request_id", "sensor_id"), "request_id")
-              .groupBy("sensor_id").agg(F.max("period_end").alias("latest")))
+    known = current_cursors(spark, state, before=batch_id).checkpoint(eager=True)
+    asked = sensors.select("sensor_id").distinct().join(known, "sensor_id", "left")
+    windows = polling.poll_windows_from(asked, clock, settings.delay_hours, settings.window_hours).join(asked, "sensor_id").checkpoint(eager=True)
+    answers, records = _ask(service, _requests(windows, settings.interval, settings.parameter))
+    _land(answers.where((F.col("records") > 0) | F.lit(not settings.fallback)), records, settings, clock, state.landing)
     if settings.fallback:
-        empty = windows.join(status.where((F.col("status") == paged.OK) & (F.col("records") == 0)),
-                             "sensor_id", "left_semi")
-        daily_req = _requests(empty, "daily", settings.parameter, days=settings.fallback_days)
-        daily = service(daily_req)
-        daily_status = daily.status.select("request_id", "sensor_id", "status", "records").checkpoint(eager=True)
-        # A sensor whose fallback failed asks the same window again.
-        failed = daily_status.where(F.col("status") != paged.OK).select("sensor_id")
-        status = status.join(failed, "sensor_id", "left_anti")
-        daily_records = _succeeded(daily.records, daily_status).checkpoint(eager=True)
-        pages = pages.unionByName(_pages(paged.Fetched(daily_status, daily_records), daily_req, "daily", clock))
-        daily_latest = (daily_records.join(daily_req.select("request_id", "sensor_id"), "request_id")
-                        .groupBy("sensor_id").agg(F.max("period_end").alias("latest")))
-        latest = latest.unionByName(daily_latest).groupBy("sensor_id").agg(F.max("latest").alias("latest"))
-    keep = pages if settings.save_empty else pages.where(F.size("results") > 0)
-    docs = keep.select("file_name", pretty_json("meta", "results").alias("text"))
-    write_documents(docs, state.landing)
-    moved = (windows.join(status, "sensor_id", "left").join(latest, "sensor_id", "left")
-             .select("sensor_id",
-                     F.when(F.col("status") == paged.OK,
-                            F.greatest("window_start",
-                                       F.coalesce(F.col("latest") + F.expr("INTERVAL 1 SECOND"),
-                                                  F.col("window_end"))))
-                     .otherwise(F.col("window_start")).alias("next")))
-    prior = current_cursors(spark, state, sensors, before=batch_id)
-    version = (prior.join(moved, "sensor_id", "left")
-               .select("sensor_id", F.lit(batch_id).cast("long").alias("batch_id"),
-                       utc_literal(clock).alias("clock"),
-                       F.coalesce("next", "cursor").alias("cursor")))
-    version = version.checkpoint(eager=True)
-    version.write.mode("overwrite").parquet(f"{state.cursors}/batch_id={batch_id}")
-    return version
-
-
-def stored_clock(spark: SparkSession, state: PollState, batch_id: int,
-                 clock_for: Callable[[int], datetime]) -> datetime:
-    """The clock of a batch: read back when the batch ran before, else stored now."""
-    path = f"{state.clocks}/batch_id={batch_id}"
+        nothing = answers.where((F.col("status") == paged.OK) & (F.col("records") == 0)).select("sensor_id")
+        first_day = F.greatest(F.col("window_end") - F.make_dt_interval(F.lit(settings.fallback_days)), F.col("last_day") + one_second())
+        days = windows.join(nothing, "sensor_id", "left_semi").withColumn("first_day", first_day)
+        daily, daily_records = _ask(service, _requests(days, "daily", settings.parameter, start="first_day"))
+        _land(daily, daily_records, settings, clock, state.landing)
+        answers = answers.join(daily.select("sensor_id"), "sensor_id", "left_anti").unionByName(daily)
+    ok = F.col("status") == paged.OK
+    reached = F.greatest("cursor", F.coalesce(F.col("latest") + one_second(), F.col("window_end")))
+    day = F.when(ok & (F.col("interval") == "daily"), F.greatest("last_day", "latest")).otherwise(F.col("last_day"))
+    report = windows.join(answers, "sensor_id").select(
+        "sensor_id", F.lit(batch_id).cast("long").alias("batch_id"), utc_literal(clock).alias("clock"),
+        F.when(ok, reached).otherwise(F.col("window_start")).alias("cursor"), day.alias("last_day"),
+        "window_start", "window_end", "interval", "status", "records").checkpoint(eager=True)
+    # Sensors that this poll left out keep their state.
+    others = known.join(report.select("sensor_id"), "sensor_id", "left_anti").select(
+        "sensor_id", F.lit(batch_id).cast("long").alias("batch_id"), utc_literal(clock).alias("clock"), "cursor", "last_day")
+    save_version(report.select(*VERSION).unionByName(others), state, batch_id)
+    return report
+
+
+def next_batch(spark: SparkSession, state: PollState) -> int:
+    newest = saved_versions(spark, state).agg(F.max("batch_id")).first()[0]
+    return 0 if newest is None else newest + 1
+
+
+def planned_poll(spark: SparkSession, state: PollState, tick: int, clock_for: Callable[[int], datetime]) -> tuple[int, datetime]:
+    """Batch number and clock of a tick: as written down when it ran before, else new and written down now."""
+    path = f"{state.clocks}/slot={tick % TICKS}"
     try:
-        row = spark.read.parquet(path).first()
-    except AnalysisException:  # the batch has not run before
+        row = spark.read.parquet(path).where(F.col("tick") == tick).first()
+    except AnalysisException:  # no tick has used this place yet
         row = None
     if row is not None:
-        return row["clock"].replace(tzinfo=timezone.utc)
+        return row.batch_id, datetime.fromtimestamp(row.clock_micros / 1e6, tz=timezone.utc)
+    batch_id = next_batch(spark, state)
     clock = clock_for(batch_id)
-    spark.createDataFrame([(clock.astimezone(timezone.utc).replace(tzinfo=None),)], "clock timestamp_ntz") \
-        .write.mode("overwrite").parquet(path)
-    return clock
+    micros = round(clock.timestamp() * 1e6)
+    spark.createDataFrame([(tick, batch_id, micros)], "tick long, batch_id long, clock_micros long").write.mode("overwrite").parquet(path)
+    return batch_id, clock
 
 
 def start_polling(spark: SparkSession, service: Service, state: PollState, sensors: DataFrame,
-                  first_batch: int, clock_for: Callable[[int], datetime], checkpoint: str,
+                  clock_for: Callable[[int], datetime], checkpoint: str,
                   settings: PollSettings = PollSettings(),
                   processing_time: str | None = None, max_batches: int | None = None) -> StreamingQuery:
     """Poll every ``settings.poll_seconds`` (or ``processing_time``) until stopped.
 
     ``clock_for(batch_id)`` gives the wall clock of a new batch (for example
-    the current UTC time); stream batch ``k`` saves cursor version
-    ``first_batch + k``.  With ``max_batches``, ticks after that many polls
-    do nothing, so a bounded run polls exactly that often.
+    the current UTC time).  Batches are numbered on from the newest version saved.
+    With ``max_batches``, this run polls that often and then idles until it is
+    stopped; a later run goes on from there.
     """
-    def run(_tick: DataFrame, k: int) -> None:
-        if max_batches is not None and k >= max_batches:
+    polled = 0
+
+    def run(_tick: DataFrame, tick: int) -> None:
+        nonlocal polled
+        if max_batches is not None and polled >= max_batches:
             return
-        b = first_batch + k
-        poll_batch(spark, service, state, sensors, b, stored_clock(spark, state, b, clock_for), settings)
+        polled += 1
+        poll_batch(spark, service, state, sensors, *planned_poll(spark, state, tick, clock_for), settings)
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return (ticks.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
@@ -201,9 +218,3 @@ def start_polling(spark: SparkSession, service: Service, state: PollState, senso
 def batch_clock(batch_id: int) -> datetime:
     """Clock of a numbered batch on the 600-second grid from the poll epoch."""
     return polling.POLL_EPOCH + timedelta(seconds=polling.POLL_SECONDS * batch_id)
-
-
-def seed_cursors(spark: SparkSession, state: PollState, saved: DataFrame) -> None:
-    """Start a cursor table from saved state (sensor_id, batch_id, clock, cursor)."""
-    (saved.select("sensor_id", "batch_id", "clock", "cursor")
-     .write.mode("overwrite").partitionBy("batch_id").parquet(state.cursors))

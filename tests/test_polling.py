@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ OLD_DAILY = [("s", "daily", "2024-01-05 00:00", 7.0)]
     (HOURLY, True, (), "2024-01-08 22:00:01", ["pm25_sensor_s_hourly_20240110_000000.json"]),
     ([], False, (), "2024-01-09 00:00", []),
     ([], True, (), "2024-01-09 00:00", []),
-    (OLD_DAILY, True, (), "2024-01-08 00:00", ["pm25_sensor_s_daily_20240110_000000.json"]),
+    (OLD_DAILY, True, (), "2024-01-05 00:00:01", ["pm25_sensor_s_daily_20240110_000000.json"]),
     (HOURLY, True, ("s",), "2024-01-08 00:00", []),
 ])
 def test_poll_cases(spark, scratch, rows, fallback, failing, cursor, landed):
@@ -106,11 +106,46 @@ def test_cursors_never_move_back(spark):
     assert latest["pm25_sensor_5_hourly_20240110_002000.json"] is None
 
 
-def test_a_replayed_batch_reuses_its_stored_clock(spark, scratch):
+def test_a_tick_that_runs_again_keeps_its_number_and_clock(spark, scratch):
     state = poller.PollState(f"{scratch}/cursors", f"{scratch}/clocks", f"{scratch}/raw")
-    first = poller.stored_clock(spark, state, 7, lambda b: CLOCK)
-    again = poller.stored_clock(spark, state, 7, lambda b: datetime(2030, 1, 1, tzinfo=timezone.utc))
-    assert first == again == CLOCK
+    sensors = spark.createDataFrame([("s",)], "sensor_id string")
+    later = lambda b: datetime(2030, 1, 1, tzinfo=timezone.utc)
+    first = poller.planned_poll(spark, state, 7, lambda b: CLOCK)
+    assert first == (0, CLOCK)
+    poller.poll_batch(spark, _service(_catalogue(spark, HOURLY)), state, sensors, *first)
+    # The stream stopped after saving its version and before committing the tick.
+    assert poller.planned_poll(spark, state, 7, later) == first
+    assert poller.planned_poll(spark, state, 8, later) == (1, later(1))
+
+
+def test_polling_goes_on_from_saved_rows(spark, scratch):
+    state = poller.PollState(f"{scratch}/cursors", f"{scratch}/clocks", f"{scratch}/raw")
+    saved = spark.createDataFrame([("s", 3, ts("2024-01-09 00:00"), ts("2024-01-08 06:00")), ("t", 2, ts("2024-01-08 00:00"), None)],
+                                  "sensor_id string, batch_id long, clock timestamp, cursor timestamp")
+    poller.seed_cursors(spark, state, saved)
+    assert poller.next_batch(spark, state) == 4
+    report = poller.poll_batch(spark, _service(_catalogue(spark, HOURLY)), state, saved.select("sensor_id"), 4, CLOCK)
+    assert {r.sensor_id: (naive(r.window_start), r.records) for r in report.collect()} == {
+        "s": (naive(ts("2024-01-08 06:00")), 1), "t": (naive(ts("2024-01-08 00:00")), 0)}
+    assert {naive(r.clock) for r in poller.saved_versions(spark, state, before=4).collect()} == {naive(ts("2024-01-09 00:00"))}
+
+
+def test_a_sensor_with_daily_data_only_lands_each_day_once(spark, scratch):
+    state = poller.PollState(f"{scratch}/cursors", f"{scratch}/clocks", f"{scratch}/raw")
+    sensors = spark.createDataFrame([("s",)], "sensor_id string")
+    rows, found = list(OLD_DAILY), []
+    for batch in range(12):
+        clock = CLOCK + timedelta(hours=4 * batch)
+        if batch == 6:
+            rows.append(("s", "daily", "2024-01-09 00:00", 8.0))
+        found.append(poller.poll_batch(spark, _service(_catalogue(spark, rows)), state, sensors, batch, clock).first().records)
+    assert found == [1] + [0] * 5 + [1] + [0] * 5
+    assert len([n for n in os.listdir(state.landing) if not n.startswith(".")]) == 2
+    # However many polls ran, few versions stay, and the newest has every sensor.
+    assert spark.read.parquet(state.cursors).count() == poller.VERSIONS
+    other = spark.createDataFrame([("t",)], "sensor_id string")
+    poller.poll_batch(spark, _service(_catalogue(spark, [])), state, other, 12, CLOCK)
+    assert {r.sensor_id for r in poller.saved_versions(spark, state).collect()} == {"s", "t"}
 
 
 def test_replaying_a_batch_repeats_its_window_and_version(spark, scratch):
@@ -137,22 +172,20 @@ def test_daily_fallback_only_for_windows_without_hourly_data(spark):
 
 
 def test_poll_stream_saves_a_version_per_batch_and_never_moves_back(spark, scratch):
-    from datetime import timedelta
-
     from hazeline.streaming.readings import stop_after_batches
 
     state = poller.PollState(f"{scratch}/cursors", f"{scratch}/clocks", f"{scratch}/raw")
     sensors = spark.createDataFrame([("s",), ("t",)], "sensor_id string")
     rows = HOURLY + [("t", "hourly", "2024-01-08 23:00", 6.0), ("t", "hourly", "2024-01-09 03:00", 7.0)]
-    query = poller.start_polling(spark, _service(_catalogue(spark, rows)), state, sensors, 1,
-                                 lambda b: CLOCK + timedelta(hours=6 * (b - 1)), f"{scratch}/ck",
+    query = poller.start_polling(spark, _service(_catalogue(spark, rows)), state, sensors,
+                                 lambda b: CLOCK + timedelta(hours=6 * b), f"{scratch}/ck",
                                  processing_time="8 seconds", max_batches=2)
     stop_after_batches(query, 2)
     versions = spark.read.parquet(state.cursors).orderBy("batch_id").collect()
     by_sensor = {}
     for v in versions:
         by_sensor.setdefault(v.sensor_id, []).append(v.cursor)
-    assert sorted({v.batch_id for v in versions}) == [1, 2]
+    assert sorted({v.batch_id for v in versions}) == [0, 1]
     assert all(a <= b for cs in by_sensor.values() for a, b in zip(cs, cs[1:]))
     assert naive(by_sensor["t"][-1]) == naive(ts("2024-01-09 03:00:01"))
     landed = [n for n in os.listdir(state.landing) if not n.startswith(".")]
