@@ -240,7 +240,10 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
     holders = saved(shared.join(classes, "low").select("gram", "id", "n"), "holders")
     leaders = holders.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("leader"))
     fits = lambda m, n: 100 * F.least(m, n) >= PERCENT * F.greatest(m, n)
-    stars = holders.join(leaders, "gram").where((F.col("id") > F.col("leader.id")) & fits(F.col("n"), F.col("leader.n"))).select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
+    led = holders.join(leaders, "gram").where((F.col("id") > F.col("leader.id")) & fits(F.col("n"), F.col("leader.n")))
+    # Of the leaders of its n-grams, a set is held against the one that it shares most of them with.
+    shares = led.groupBy("id", F.col("leader.id").alias("leader")).agg(F.count("*").alias("grams"))
+    stars = shares.groupBy("id").agg(F.max_by("leader", F.struct("grams", -F.col("leader"))).alias("a")).select("a", F.col("id").alias("b"))
     found = links_among(stars, sets, docs, f"{folder}/stars")
     known = connected_components(found)
 
