@@ -39,6 +39,8 @@ WINDOW = 100
 ANCHOR = 32
 BLOCK_BYTES = 1 << 19
 SHARD_BYTES = 3 << 20
+#: Texts whose fragments are held at a time.
+AT_ONCE = 2000
 #: Text of one anchor that may go to a shard.
 ANCHOR_BYTES = 1 << 20
 POSITION = np.uint64((1 << 21) - 1)
@@ -86,9 +88,9 @@ def fragments_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def fragment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fragments of whole texts; inside a batch, equal ones after the first are already marked as repeats."""
+    """Fragments of whole texts; among texts held together, equal ones after the first are already marked as repeats."""
     names = [field.split()[0] for field in FRAGMENTS.split(", ")]
-    for batch in batches:
+    for batch in (b.slice(k, AT_ONCE) for b in batches for k in range(0, len(b), AT_ONCE)):
         batch = batch.take(pc.sort_indices(batch.column(0)))
         ids = batch.column(0).to_numpy()
         data, offsets = flat_text(batch.column(1))
