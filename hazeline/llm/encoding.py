@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Pieces a worker remembers before it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 250_000
 #: Pieces in one call of the library.
 TOGETHER = 1000
 #: White space other than single blanks and line ends.
