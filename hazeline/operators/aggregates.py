@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.time import calendar_parts, iso_week, iso_year
 from hazeline.schemas import require_columns
+from hazeline.session import checkpoint_root
 
-#: Relative rank accuracy of the approximate median: 1 / accuracy of n.
-MEDIAN_ACCURACY = 10000
 #: Rows (not calendar days) in the trailing moving average of daily means.
 TREND_ROWS = 7
 
@@ -81,20 +80,40 @@ def daily_trend(clean: DataFrame, rows: int = TREND_ROWS) -> DataFrame:
         "date", "pm25_avg", "n", F.avg("pm25_avg").over(frame).alias("pm25_avg_7d"))
 
 
-def weekday_stats(clean: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
-    """Count, mean, approximate median, min and max per weekday (1 = Sunday).
+def value_counts(values: DataFrame, group: str, value: str) -> DataFrame:
+    """``group, value, n`` and the range partition ``part`` that holds the value, in ascending order."""
+    checkpoint_root(values.sparkSession)
+    counts = values.groupBy(group, value).agg(F.count("*").alias("n"))
+    return counts.repartitionByRange(group, value).withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
 
-    The median is an observed value whose rank is within n / accuracy of the
-    lower median; the sketch merges across tasks, so no group is ever sorted
-    or collected whole.
+
+def lower_medians(counts: DataFrame, group: str, value: str) -> DataFrame:
+    """``group, median``: of the values counted by :func:`value_counts`, the one of rank ceil(n / 2).
+
+    Totals of the ranges tell which range holds the rank, and only that one is
+    looked through, so no task sees all values of a group.
     """
-    return (clean
-            .groupBy(F.dayofweek("datetime").cast("int").alias("day_of_week"))
-            .agg(F.count("pm25").alias("n"),
-                 F.avg("pm25").alias("pm25_avg"),
-                 F.percentile_approx("pm25", 0.5, accuracy).alias("pm25_median"),
-                 F.min("pm25").alias("pm25_min"),
-                 F.max("pm25").alias("pm25_max")))
+    until = Window.partitionBy(group).orderBy("part")
+    ranges = counts.groupBy(group, "part").agg(F.sum("n").alias("size")).select(
+        group, "part", "size", F.sum("size").over(until).alias("until"), F.ceil(F.sum("size").over(Window.partitionBy(group)) / 2).alias("rank"))
+    holding = ranges.where((F.col("rank") <= F.col("until")) & (F.col("rank") > F.col("until") - F.col("size")))
+    # One row per group.
+    inside = counts.join(F.broadcast(holding.select(group, "part", (F.col("rank") - F.col("until") + F.col("size")).alias("left"))), [group, "part"])
+    reached = inside.withColumn("upto", F.sum("n").over(Window.partitionBy(group).orderBy(value))).where("upto >= left")
+    return reached.groupBy(group).agg(F.min(value).alias("median"))
+
+
+def weekday_stats(clean: DataFrame) -> DataFrame:
+    """Count, mean, lower median, min and max per weekday (1 = Sunday).
+
+    Readings are first counted per value, and everything follows from the counts.
+    """
+    counts = value_counts(clean.select(F.dayofweek("datetime").cast("int").alias("day_of_week"), "pm25"), "day_of_week", "pm25")
+    stats = counts.groupBy("day_of_week").agg(
+        F.sum("n").alias("n"), (F.sum(F.col("pm25") * F.col("n")) / F.sum("n")).alias("pm25_avg"),
+        F.min("pm25").alias("pm25_min"), F.max("pm25").alias("pm25_max"))
+    return stats.join(lower_medians(counts, "day_of_week", "pm25"), "day_of_week").select(
+        "day_of_week", "n", "pm25_avg", F.col("median").alias("pm25_median"), "pm25_min", "pm25_max")
 
 
 def weekly_trend(clean: DataFrame, iso_based_year: bool = False) -> DataFrame:

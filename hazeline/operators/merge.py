@@ -35,7 +35,7 @@ def _finish(partials: DataFrame) -> DataFrame:
         (F.col("pm25_sum") / F.col("n")).alias("pm25"), "n", "pm25_sum", "date")
 
 
-def _replace_dates(rows: DataFrame, path: str) -> None:
+def replace_dates(rows: DataFrame, path: str) -> None:
     """Overwrite the dates that ``rows`` hold; repeating it changes nothing.
 
     Rebalancing keeps a date in few files, but splits a large one over tasks.
@@ -67,7 +67,7 @@ def merge_hourly(new_clean: DataFrame, path: str) -> None:
     """Merge newly landed clean readings into the hourly table at ``path``."""
     new = hourly_partials(new_clean).checkpoint(eager=True)
     # Writing to the path being read needs the merged rows materialized first.
-    _replace_dates(merged_dates(new, path).checkpoint(eager=True), path)
+    replace_dates(merged_dates(new, path).checkpoint(eager=True), path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -120,7 +120,7 @@ class MergeLog:
         return new.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
     def _apply(self, merge: str) -> None:
-        _replace_dates(self.spark.read.parquet(f"{self.folder}/rows/merge={merge}"), self.table)
+        replace_dates(self.spark.read.parquet(f"{self.folder}/rows/merge={merge}"), self.table)
         self.spark.range(1).write.mode("overwrite").parquet(f"{self.folder}/applied/merge={merge}")
 
 

@@ -29,15 +29,15 @@ def _flat_fields() -> list[Column]:
     ]
 
 
-def normalize_flat(readings: DataFrame, name_col: str = "source_file") -> DataFrame:
-    """One reading row per flat record.
+def normalize_flat(readings: DataFrame, name_col: str = "source_file", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One reading row per flat record, with the columns of ``keep`` as they are.
 
     ``sensor_id`` is the record's own id, else the digits after ``sensor_`` in
     its source file name, else ``'unknown'``.
     """
     require_columns(readings, ["sensor_id", "value", "parameter", "period", name_col], "normalize_flat")
     sensor = F.coalesce(F.col("sensor_id"), file_sensor_id(name_col), F.lit(UNKNOWN_SENSOR))
-    return readings.select(sensor.alias("sensor_id"), *_flat_fields())
+    return readings.select(sensor.alias("sensor_id"), *_flat_fields(), *keep)
 
 
 def _element_fields() -> Column:

@@ -144,15 +144,16 @@ def daily_fallback(windows: DataFrame, served: DataFrame, days: int = FALLBACK_D
     past its end, has none), the sensor's daily records with period end in
     [end - days, end] are returned, tagged interval 'daily'.
 
-    Both steps are joins of the window table (one row per sensor) with the
-    service records on sensor_id plus range predicates; the hourly test is a
-    left anti join, so no per-sensor list is ever built.
+    The sensors that have hourly records are found first, as a short list that is
+    put together where the records lie.  So a sensor with very many records never
+    gathers in one task, and the anti join sees two short tables.
     """
     w = windows.select(F.col("sensor_id").alias("w_sensor"), "window_start", "window_end")
     hourly = served.where(F.col("interval") == "hourly")
-    has_hourly = ((hourly["sensor_id"] == w["w_sensor"])
-                  & hourly["period_end"].between(w["window_start"], w["window_end"]))
-    empty_windows = w.join(hourly, has_hourly, "left_anti")
+    inside = ((hourly["sensor_id"] == w["w_sensor"])
+              & hourly["period_end"].between(w["window_start"], w["window_end"]))
+    heard = hourly.join(w, inside).select("w_sensor").distinct()
+    empty_windows = w.join(heard, "w_sensor", "left_anti")
     daily = served.where(F.col("interval") == "daily")
     in_range = ((daily["sensor_id"] == empty_windows["w_sensor"])
                 & daily["period_end"].between(

@@ -22,7 +22,7 @@ from hazeline.plans.stages import Stages, materialize
 from hazeline.session import use_utc, work_dir
 from hazeline.sources import landed
 from hazeline.sources.tables import read_table, write_and_read, write_table
-from hazeline.streaming import landing
+from hazeline.streaming import landing, live
 from hazeline.streaming import readings as streams
 
 #: The clock at which the saved poll state is resumed.
@@ -471,6 +471,16 @@ def stream_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths.table)
 
 
+def live_hourly_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly table kept by a stream that also takes in late readings; run, then restarted with no new data."""
+    out = work_dir(spark, "live_hourly")
+    paths = streams.StreamPaths(folder, out, f"{out}/checkpoint", glob="readings.parquet")
+    schema = read_table(spark, folder, "readings").schema
+    for _ in range(2):
+        streams.run_to_end(live.start_live_hourly(spark, paths, schema))
+    return live.read_live_hourly(spark, out)
+
+
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land the polled pages from a stream as JSON documents; returns the landing log."""
     out = work_dir(spark, "landing")

@@ -288,6 +288,16 @@ SELECT sensor_id, min("datetime") AS first_hour, max("datetime") AS last_hour,
        coalesce(max(gap), 0) AS longest_gap
 FROM gaps GROUP BY sensor_id"""
 
+LIVE_HOURLY_TABLE_SQL = f"""WITH {_FLAT},
+valid AS (SELECT * FROM flat WHERE {_VALID}),
+counted AS (
+  SELECT sensor_id, period_label, "datetime", pm25 FROM valid
+  QUALIFY row_number() OVER (PARTITION BY sensor_id, period_label, "datetime" ORDER BY landed_at DESC, pm25 DESC) = 1)
+SELECT sensor_id, date_trunc('hour', "datetime") AS "datetime", avg(pm25) AS pm25, count(*) AS n
+FROM counted
+WHERE date_trunc('hour', "datetime") + INTERVAL 1 HOUR <= (SELECT max("datetime") FROM valid) - INTERVAL 24 HOUR
+GROUP BY sensor_id, date_trunc('hour', "datetime")"""
+
 STREAM_CLEAN_READINGS_SQL = f"""WITH {_FLAT}
 SELECT sensor_id, "datetime", pm25 FROM flat WHERE {_VALID}"""
 
@@ -348,6 +358,7 @@ REFERENCE_SQL = {
     "daily_mean": DAILY_MEAN_SQL,
     "daily_trend": DAILY_TREND_SQL,
     "weekday_stats": WEEKDAY_STATS_SQL,
+    "live_hourly_table": LIVE_HOURLY_TABLE_SQL,
     "weekly_trend": WEEKLY_TREND_SQL,
     "weekly_trend_iso": WEEKLY_TREND_ISO_SQL,
     "calendar_parts": CALENDAR_PARTS_SQL,

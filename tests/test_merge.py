@@ -22,15 +22,15 @@ def table(spark, scratch):
 def test_interrupted_merge_is_completed_once(spark, table, monkeypatch):
     log = merge.MergeLog(spark, table)
     files = spark.createDataFrame([("sensor_1_hourly_20240302_000000.json",)], "file_name string")
-    replace = merge._replace_dates
+    replace = merge.replace_dates
 
     def stop(*_):
         raise ConnectionError("made up for the test")
 
-    monkeypatch.setattr(merge, "_replace_dates", stop)
+    monkeypatch.setattr(merge, "replace_dates", stop)
     with pytest.raises(ConnectionError):
         log.merge(clean(spark, [("1", "2024-03-02 05:30", 4)]), files)
-    monkeypatch.setattr(merge, "_replace_dates", replace)
+    monkeypatch.setattr(merge, "replace_dates", replace)
     assert log.new_files(files).count() == 0
     for _ in range(2):
         log.finish()

@@ -87,3 +87,34 @@ def test_hourly_merge_equals_full_recompute(spark, root, scratch):
     for k, (p, n) in want.items():
         assert got[k][1] == n
         assert math.isclose(got[k][0], p, rel_tol=1e-9) or got[k][0] == p
+
+
+def test_live_table_does_not_depend_on_triggers_and_takes_late_readings(spark, root, scratch):
+    from hazeline.streaming import live
+
+    # The table lies in landing order; here it arrives in mixed order, in four triggers and with a restart.
+    src = spark.read.parquet(f"{root}/sf0.001/readings.parquet")
+    src.orderBy(F.xxhash64("source_file", "value")).repartition(4).write.parquet(f"{scratch}/in")
+    paths = streams.StreamPaths(f"{scratch}/in", f"{scratch}/live", f"{scratch}/ck")
+    first = live.start_live_hourly(spark, paths, src.schema, processing_time="1 hour", max_files_per_trigger=1)
+    streams.stop_after_batches(first, 1)
+    for _ in range(2):
+        streams.run_to_end(live.start_live_hourly(spark, paths, src.schema, max_files_per_trigger=1))
+    found = {(r.sensor_id, r.datetime): (r.pm25, r.n) for r in live.read_live_hourly(spark, paths.table).collect()}
+    live.merge_readings(src, f"{scratch}/whole")
+    whole = {(r.sensor_id, r.datetime): (r.pm25, r.n) for r in live.read_live_hourly(spark, f"{scratch}/whole").collect()}
+    assert found.keys() == whole.keys() and len(found) > 100
+    assert all(n == whole[k][1] and math.isclose(p, whole[k][0], rel_tol=1e-9) for k, (p, n) in found.items())
+
+    # A reading 30 days late raises the count of its hour once, also when it arrives or is merged again.
+    (sensor, hour), (_, n) = min(found.items())
+    name = src.where(F.col("source_file").contains(f"sensor_{sensor}_")).first().source_file
+    period = F.struct(F.lit("1hour").alias("label"), F.lit("PT1H").alias("interval"), F.lit(None).cast(src.schema["period"].dataType["datetimeFrom"].dataType).alias("datetimeFrom"),
+                      F.struct(F.lit(hour.strftime("%Y-%m-%dT%H:59:07Z")).alias("utc"), F.lit("").alias("local")).alias("datetimeTo"))
+    late = src.where(F.col("parameter.name") == "pm25").limit(1).withColumns({
+        "sensor_id": F.lit(sensor), "source_file": F.lit(name), "value": F.lit(5.0), "period": period, "landed_at": F.lit("2025-03-01").cast("timestamp")})
+    for _ in range(2):
+        live.merge_readings(late, paths.table)
+        row = live.read_live_hourly(spark, paths.table).where((F.col("sensor_id") == sensor) & (F.col("datetime") == F.lit(hour))).first()
+        assert row.n == n + 1
+    assert live.read_live_hourly(spark, paths.table).count() == len(found)
