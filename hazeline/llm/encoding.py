@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Pieces a worker remembers before it starts anew.
+#: Pieces a worker remembers before it forgets those it seldom saw.
 REMEMBERED = 250_000
 #: Pieces in one call of the library.
 TOGETHER = 1000
@@ -50,17 +50,30 @@ class TextEncoder:
         # A special token stands between pieces that go to the library together.
         self.mark, token = max(self.tokenizer.get_added_tokens_decoder().items())
         self.between = token.content
-        self.reset()
-
-    def reset(self) -> None:
         self.pieces = Pieces()
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def forget(self) -> None:
+        """Keep the pieces seen most often, half of what is remembered at most."""
+        least = 2
+        while (self.uses >= least).sum() > REMEMBERED // 2:
+            least *= 2
+        kept = np.flatnonzero(self.uses >= least)
+        length = np.diff(self.starts)[kept]
+        ends = np.cumsum(length)
+        self.ids = self.ids[np.arange(length.sum()) + np.repeat(self.starts[kept] - ends + length, length)]
+        self.starts = np.concatenate(([0], ends))
+        names = list(self.pieces)
+        self.pieces = Pieces()
+        self.pieces.update((names[k], number) for number, k in enumerate(kept.tolist()))
+        self.uses = self.uses[kept] // 2
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text starts; null counts as empty."""
         if len(self.pieces) > REMEMBERED:
-            self.reset()
+            self.forget()
         number = self.pieces.__getitem__
         found: list[int] = []
         ends = [0]
@@ -72,6 +85,7 @@ class TextEncoder:
             self.learn(self.pieces.new)
             self.pieces.new = []
         piece = np.array(found, np.int64)
+        self.uses += np.bincount(piece, minlength=len(self.uses))
         begin = self.starts[piece]
         length = self.starts[piece + 1] - begin
         stop = np.concatenate(([0], np.cumsum(length)))
@@ -91,6 +105,7 @@ class TextEncoder:
             ends[k:] += len(own)
         self.ids = np.concatenate((self.ids, ids))
         self.starts = np.concatenate((self.starts, self.starts[-1] + ends))
+        self.uses = np.concatenate((self.uses, np.zeros(len(new), np.int64)))
 
 
 @lru_cache(maxsize=2)

@@ -198,3 +198,16 @@ def test_a_common_phrase_does_not_fill_one_shard(spark, monkeypatch):
     monkeypatch.setattr(repeats, "SHARD_BYTES", 10_000)
     monkeypatch.setattr(repeats, "repeated_in_shard", bounded)
     assert {r.n_removed for r in repeats.remove_repeats(frame(spark, rows)).collect()} == {0}
+
+
+def test_encoding_stays_right_when_words_are_forgotten(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    dice = random.Random(6)
+    blocks = [[" ".join(dice.choice(["the", "cat", f"x{dice.randrange(10**6)}"]) for _ in range(50)) for _ in range(20)] for _ in range(15)]
+    plain, forgetful = encoding.TextEncoder(path), encoding.TextEncoder(path)
+    expected = [plain.encode(block) for block in blocks]
+    monkeypatch.setattr(encoding, "REMEMBERED", 300)
+    for block, (ids, offsets) in zip(blocks, expected):
+        found = forgetful.encode(block)
+        assert (found[0] == ids).all() and (found[1] == offsets).all()
+    assert len(forgetful.pieces) < len(plain.pieces) / 3 and " the" in forgetful.pieces
