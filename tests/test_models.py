@@ -90,3 +90,13 @@ def test_roundtrip_and_forest_laws(spark, scratch):
         assert a == b
     preds = [r.prediction for r in models.predict(forest, df, names).collect()]
     assert min(y) <= min(preds) and max(preds) <= max(y)
+
+
+def test_a_refitted_forest_repeats_every_prediction(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 3))
+    table = _table(spark, x, x @ [1.0, -2.0, 0.5] + rng.normal(size=300), ["a", "b", "c"])
+    rows = table.repartition(4, "datetime").sortWithinPartitions("datetime").checkpoint()
+    found = [models.predict(models.fit_forest(rows, columns=["a", "b", "c"], num_trees=5, max_depth=4), rows, ["a", "b", "c"])
+             .orderBy("datetime").collect() for _ in range(2)]
+    assert found[0] == found[1] and len({r.prediction for r in found[0]}) > 10
