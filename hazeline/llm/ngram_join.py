@@ -1,11 +1,15 @@
 """Exact Jaccard self-join of documents on word n-grams, by vertical partitions.
 
-All n-grams have one global order: those that many documents hold come last,
-the others are ordered by hash.  Two sets that reach the threshold share an
-n-gram among the first ones of each, so only those are compared for candidates.
-The global order is cut into fragments.  Each fragment is searched for shared
-n-grams on its own; later each fragment counts its part of a pair's overlap on
-its own, and the parts are summed per pair.
+The global order of n-grams is cut into fragments.  Each fragment is searched for
+shared n-grams on its own; later each fragment counts its part of a pair's overlap
+on its own, and the parts are summed per pair.
+
+The search has two steps.  First the n-grams are ordered by hash, with those that
+a large share of the documents holds last.  Two sets that reach the threshold share
+several among the first ones of each, so a set that shares fewer drops out.  Then
+all n-grams of the remaining sets are ordered by the number of their holders.  Two
+sets that link also share one of the rarest quarter of each, so a phrase in many
+documents brings no pairs of documents that have little else in common.
 
 Equal sets are joined as one.  In a large group of near copies not all pairs are
 made: every member is first held against one leader, and only members that this
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import mix
@@ -40,6 +44,10 @@ LOOKUP_ROWS = 500_000
 #: Bits of the smallest outline of a set; each n-gram flips one.
 OUTLINE = 256
 
+#: One more n-gram is searched for each so many of a set, and one more must be shared.
+MORE = 20
+
+PACKED = "fragment long, grams binary, times binary, nodes binary, sizes binary, spares binary"
 SETS = "doc_id long, n long, low long, high long, outline array<long>"
 
 
@@ -79,70 +87,99 @@ def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ], names=["doc_id", "n", "low", "high", "outline"])
 
 
-def first_ngrams(common: np.ndarray, fragments: int):
-    """Rows of packed n-grams: for each batch and fragment, the first n-grams of each distinct set."""
+def pack_ngrams(common: np.ndarray, fragments: int, whole: bool):
+    """Rows of packed n-grams, one for each batch and fragment that has some; each distinct set comes once.
+
+    Two sets that link share n-grams among the first ``n - need + 1`` of each.
+    Each of ``spare`` more n-grams adds one to the number that they share there.
+    With ``whole``, a set sends all but its common n-grams, and ``spare`` tells
+    how many of those sent can still be left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, AT_ONCE) for b in batches for k in range(0, len(b), AT_ONCE)):
-            grams, sizes, nodes, seen = [], [], [], set()
+            grams, about, seen = [], [], set()
             for s in shingle_sets(batch.column(1)):
-                node = int(s.sum(dtype=np.uint64))
-                if not len(s) or node in seen:
+                node, n = int(s.sum(dtype=np.uint64)), len(s)
+                if not n or node in seen:
                     continue
                 seen.add(node)
-                count = len(s) - -(-PERCENT * len(s) // 100) + 1
+                need, late = -(-PERCENT * n // 100), 0
                 if len(common):
                     place = np.minimum(np.searchsorted(common, s), len(common) - 1)
-                    late = common[place] == s
-                    s = np.concatenate((s[~late], s[late]))
-                grams.append(s[:count])
-                sizes.append(len(s))
-                nodes.append(node)
+                    last = common[place] == s
+                    late = int(last.sum())
+                    s = np.concatenate((s[~last], s[last]))
+                spare = max(0, need - 1 - late) if whole else n // MORE
+                grams.append(s[: n - need + 1 + spare])
+                about.append((node, n, spare))
             if not grams:
                 continue
-            counts = np.array([len(g) for g in grams])
             flat = np.concatenate(grams)
-            node = np.repeat(np.array(nodes, np.uint64), counts)
-            size = np.repeat(np.array(sizes, np.int32), counts)
+            owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+            nodes, sizes, spares = (np.array(x, kind) for x, kind in zip(zip(*about, strict=True), (np.uint64, np.int32, np.int32), strict=True))
             fragment = (flat >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
             order = np.argsort(fragment, kind="stable")
-            cuts = np.searchsorted(fragment[order], np.arange(fragments + 1, dtype=np.uint64))
-            parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(fragments, dtype=np.int32)), *(pa.array([x[p].tobytes() for p in parts], pa.binary()) for x in (flat, node, size))], names=["fragment", "grams", "nodes", "sizes"])
+            filled, starts = np.unique(fragment[order], return_index=True)
+            rows = []
+            for part in np.split(order, starts[1:]):
+                held, times = np.unique(owner[part], return_counts=True)
+                rows.append([x.tobytes() for x in (flat[part], times.astype(np.int32), nodes[held], sizes[held], spares[held])])
+            yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int64)), *(pa.array(c, pa.binary()) for c in zip(*rows, strict=True))], names=["fragment", "grams", "times", "nodes", "sizes", "spares"])
 
     return run
 
 
-def shared_in_fragment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-grams that sets of matching sizes share; of n-grams with the same holders, one stays."""
+def shared_ngrams(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """The n-grams of a fragment that sets of matching sizes share, in order: n-gram, set, its size and what it can spare."""
     parts: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         for k in range(len(batch)):
-            parts.append(tuple(np.frombuffer(batch.column(c)[k].as_py(), kind) for c, kind in ((1, np.uint64), (2, np.uint64), (3, np.int32))))
+            grams, times, *about = (np.frombuffer(batch.column(c)[k].as_py(), kind) for c, kind in enumerate((np.uint64, np.int32, np.uint64, np.int32, np.int32), 1))
+            parts.append((grams, *(np.repeat(x, times) for x in about)))
     if not parts:
-        return
-    grams, nodes, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
+        return tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64))
+    grams, nodes, sizes, spares = (np.concatenate(x) for x in zip(*parts, strict=True))
     del parts
+    # Most n-grams have one holder; they go before the costly sort.
+    order = np.argsort(grams)
+    same = grams[order[1:]] == grams[order[:-1]]
+    order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
+    grams, nodes, sizes, spares = grams[order], nodes[order], sizes[order].astype(np.int64), spares[order].astype(np.int64)
     order = np.lexsort((nodes, sizes, grams))
-    grams, nodes, sizes = grams[order], nodes[order], sizes[order].astype(np.int64)
+    grams, nodes, sizes, spares = grams[order], nodes[order], sizes[order], spares[order]
     # Batches may repeat a set.
     fresh = np.ones(len(grams), bool)
     fresh[1:] = (grams[1:] != grams[:-1]) | (nodes[1:] != nodes[:-1])
-    grams, nodes, sizes = grams[fresh], nodes[fresh], sizes[fresh]
+    grams, nodes, sizes, spares = grams[fresh], nodes[fresh], sizes[fresh], spares[fresh]
     pair = (grams[1:] == grams[:-1]) & (100 * sizes[:-1] >= PERCENT * sizes[1:])
     keep = np.zeros(len(grams), bool)
     keep[1:] |= pair
     keep[:-1] |= pair
-    grams, nodes, sizes = grams[keep], nodes[keep], sizes[keep]
+    return grams[keep], nodes[keep], sizes[keep], spares[keep]
+
+
+def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many n-grams of a fragment each set shares."""
+    _, nodes, _, _ = shared_ngrams(batches)
+    nodes, counts = np.unique(nodes, return_counts=True)
+    yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(counts.astype(np.int64))], names=["low", "shared"])
+
+
+def shared_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The holders of each shared n-gram; one n-gram stands for all ``alike`` that have the same holders."""
+    grams, nodes, _, spares = shared_ngrams(batches)
     if not len(grams):
         return
     heads = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
-    holders = np.add.reduceat(mix(nodes), heads)
-    _, first = np.unique(holders, return_index=True)
-    chosen = np.zeros(len(heads), bool)
-    chosen[first] = True
-    keep = np.repeat(chosen, np.diff(np.append(heads, len(grams))))
-    yield pa.RecordBatch.from_arrays([pa.array(x[keep].view(np.int64)) for x in (grams, nodes)], names=["gram", "low"])
+    holders = np.diff(np.append(heads, len(grams)))
+    _, first, alike = np.unique(np.add.reduceat(mix(nodes), heads), return_index=True, return_counts=True)
+    stands_for = np.zeros(len(heads), np.int64)
+    stands_for[first] = alike
+    alike = np.repeat(stands_for, holders)
+    keep = alike > 0
+    columns = (grams.view(np.int64), nodes.view(np.int64), np.repeat(holders, holders), alike, spares)
+    yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns], names=["gram", "low", "holders", "alike", "spare"])
 
 
 def split_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,12 +269,19 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
     common = np.sort(np.array([r.low for r in common.select("low").toLocalIterator()], np.int64).view(np.uint64))
     classes = sets.where("n > 0").groupBy("low", "high", "n").agg(F.min("doc_id").alias("id"))
 
-    fragments = max(1, (total or 0) * (100 - PERCENT) // 100 // FRAGMENT_SIZE)
-    shared = (
-        docs.mapInArrow(first_ngrams(common, fragments), "fragment int, grams binary, nodes binary, sizes binary")
-        .repartition(fragments, "fragment").mapInArrow(shared_in_fragment, "gram long, low long")
-    )
-    holders = saved(shared.join(classes, "low").select("gram", "id", "n"), "holders")
+    def fragments_of(rows: DataFrame, ngrams: int, whole: bool) -> DataFrame:
+        fragments = max(1, ngrams // FRAGMENT_SIZE)
+        return rows.mapInArrow(pack_ngrams(common, fragments, whole), PACKED).repartition(fragments, "fragment")
+
+    # Sets that share too few n-grams to link with any other drop out here.
+    shared = fragments_of(docs, total or 0, whole=False).mapInArrow(count_shared, "low long, shared long").groupBy("low").agg(F.sum("shared").alias("shared"))
+    enough = F.col("shared") > F.floor(F.ceil(F.col("n") * PERCENT / 100) / MORE)
+    chosen = saved(classes.join(shared, "low").where(enough).select("id", "low", "n"), "chosen")
+    # All n-grams of the others are ordered by the number of their holders; each set keeps its rarest.
+    texts = docs.join(lookup(chosen.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi").select("doc_id", "text")
+    spread = fragments_of(texts, chosen.agg(F.sum("n")).first()[0] or 0, whole=True).mapInArrow(shared_holders, "gram long, low long, holders long, alike long, spare long")
+    passed = F.sum("alike").over(Window.partitionBy("low").orderBy(F.desc("holders"), "gram").rowsBetween(Window.unboundedPreceding, 0))
+    holders = saved(spread.withColumn("passed", passed).where("passed > spare").join(chosen, "low").select("gram", "id", "n"), "holders")
     leaders = holders.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("leader"))
     fits = lambda m, n: 100 * F.least(m, n) >= PERCENT * F.greatest(m, n)
     led = holders.join(leaders, "gram").where((F.col("id") > F.col("leader.id")) & fits(F.col("n"), F.col("leader.n")))
