@@ -281,13 +281,15 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
     texts = docs.join(lookup(chosen.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi").select("doc_id", "text")
     spread = fragments_of(texts, chosen.agg(F.sum("n")).first()[0] or 0, whole=True).mapInArrow(shared_holders, "gram long, low long, holders long, alike long, spare long")
     passed = F.sum("alike").over(Window.partitionBy("low").orderBy(F.desc("holders"), "gram").rowsBetween(Window.unboundedPreceding, 0))
-    holders = saved(spread.withColumn("passed", passed).where("passed > spare").join(chosen, "low").select("gram", "id", "n"), "holders")
+    holders = saved(spread.withColumn("passed", passed).where("passed > spare").join(chosen, "low").select("gram", "id", "n", "holders"), "holders")
     leaders = holders.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("leader"))
     fits = lambda m, n: 100 * F.least(m, n) >= PERCENT * F.greatest(m, n)
     led = holders.join(leaders, "gram").where((F.col("id") > F.col("leader.id")) & fits(F.col("n"), F.col("leader.n")))
-    # Of the leaders of its n-grams, a set is held against the one that it shares most of them with.
-    shares = led.groupBy("id", F.col("leader.id").alias("leader")).agg(F.count("*").alias("grams"))
-    stars = shares.groupBy("id").agg(F.max_by("leader", F.struct("grams", -F.col("leader"))).alias("a")).select("a", F.col("id").alias("b"))
+    # A set is held against the leader that it shares most n-grams with, and against that of its most common n-gram:
+    # in a large group of near copies, nearly all members have the latter in common.
+    shares = led.groupBy("id", F.col("leader.id").alias("leader")).agg(F.count("*").alias("grams"), F.max("holders").alias("holders"))
+    best = lambda measure: F.max_by("leader", F.struct(measure, -F.col("leader")))
+    stars = shares.groupBy("id").agg(F.array_distinct(F.array(best("grams"), best("holders"))).alias("leaders")).select(F.explode("leaders").alias("a"), F.col("id").alias("b"))
     found = links_among(stars, sets, docs, f"{folder}/stars")
     known = connected_components(found)
 
