@@ -35,5 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = up.groupBy("a").agg(F.min("b").alias("least"))
         down = up.join(least, "a").select("b", "least").where("b <> least")
         edges = down.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+    else:
+        raise RuntimeError("the links are not connected after 100 rounds")
     roots = edges.select(F.col("b").alias("id")).distinct()
     return edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")).unionByName(roots.withColumn("component", F.col("id")))

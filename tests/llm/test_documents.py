@@ -171,6 +171,20 @@ def test_mixing_meets_its_targets(spark):
     assert abs(sizes["big"] - sizes["small"]) < 0.1 * sizes["small"]
 
 
+def test_mixing_takes_given_weights(spark):
+    rows = [(n, "word " * 20, ("web", "book", None)[n % 3], "de" if n % 5 == 0 else "en", n) for n in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, _cell long")
+    kept = mixing.sample_to_targets(docs, targets={"source": {"web": 3, None: 1}, "lang": {"en": 1, "de": 1}}, token_budget=20_000).collect()
+    assert all(r._cell == r.doc_id for r in kept)
+    share = lambda test: sum(map(test, kept)) / len(kept)
+    assert share(lambda r: r.source == "book") == 0
+    assert abs(share(lambda r: r.source == "web") - 0.75) < 0.05
+    assert abs(share(lambda r: r.lang == "de") - 0.5) < 0.05
+    for wrong in ({"colour": {"red": 1}}, {"lang": {"en": 0}}, {"lang": {"fr": 1}}):
+        with pytest.raises(ValueError):
+            mixing.sample_to_targets(docs, targets=wrong)
+
+
 def test_mixing_keeps_the_corpus_when_a_combination_is_rare(spark):
     # Made-up documents: one of them is rare in both language and topic.
     rows = [(n, ("!! " if n <= 50 else "") + "word " * 20, "a", "de" if n % 50 == 0 else "en") for n in range(1, 6001)]
