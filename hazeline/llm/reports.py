@@ -62,7 +62,9 @@ def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as its web archive holds it.  The table has no fetch times, so page ids stand for seconds."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
-    return warc.capture_histories(pages.withColumn("captured_at", F.lit(1_704_067_200) + F.col("page_id") % (1 << 31)))
+    captures = warc.capture_histories(pages.withColumn("captured_at", F.lit(1_704_067_200) + F.col("page_id") % (1 << 31)))
+    first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return captures.select(*first, *(c for c in captures.columns if c not in first))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,12 @@ import hashlib
 import os
 import random
 import re
+import struct
+import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from hazeline.llm import encoding, mixing, ngram_join, packing, repeats, token_files, toxicity
 from hazeline.llm.suffixes import shared_prefix, suffix_order
@@ -30,6 +33,14 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
 
 
+def library_ids(path: str, text: str | None, end_id: int) -> list[int]:
+    return [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, end_id]
+
+
+def checksum(ids: list[int]) -> int:
+    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+
+
 @pytest.mark.parametrize("depth", [5, 100])
 def test_suffix_order_equals_sorting(depth):
     dice = random.Random(depth)
@@ -83,6 +94,16 @@ def test_ngram_classes_equal_brute_force(spark):
     assert found == {n: (len(sets[n]), group[n]) for n in sets}
 
 
+def test_a_phrase_of_many_documents_links_only_those_alike(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FRAGMENT_SIZE", 2000)
+    # Made-up documents: two thirds of each is one phrase, and every fourth repeats the one before but for its last word.
+    phrase = " ".join(f"p{k}" for k in range(60))
+    own = lambda n: " ".join(f"d{n}x{k}" for k in range(30))
+    rows = [(n, f"{phrase} {own(n - 1)} changed" if n % 4 == 3 else f"{phrase} {own(n)} kept") for n in range(200)]
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicate_classes(frame(spark, rows)).collect()}
+    assert found == {n: n - 1 if n % 4 == 3 else n for n in range(200)}
+
+
 def test_empty_tables_and_extra_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, n long, id long, component string")
     assert ngram_join.near_duplicate_classes(empty).count() == 0
@@ -126,6 +147,44 @@ def test_token_files_hold_documents_in_order(spark):
         assert r.start == place
         place += r.n_tokens
     assert found[0].n_tokens == 1
+    for (_, text), r in list(zip(rows, found, strict=True))[:20]:
+        ids = library_ids(path, text, 0)
+        assert (r.n_tokens, r.ids_crc32) == (len(ids), checksum(ids))
+
+
+def first_fit(sizes: list[int], length: int) -> int:
+    """Sequences that first fit needs, longest first, over all pieces at once."""
+    room = []
+    for size in sorted(sizes, reverse=True):
+        place = next((k for k, free in enumerate(room) if free >= size), None)
+        if place is None:
+            room.append(length - size)
+        else:
+            room[place] -= size
+    return len(room)
+
+
+def test_packing_merges_what_several_tasks_leave(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ITEMS", 15)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = texts(7)
+    found = packing.pack_documents(frame(spark, rows), path, length=256).collect()
+    pieces, sequences = {}, {}
+    for r in found:
+        pieces.setdefault(r.doc_id, []).append(r)
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    assert set(pieces) == {n for n, _ in rows}
+    for number, text in rows[:20]:
+        ids = library_ids(path, text, 1)
+        expected = [(k, 256 * k, len(part), checksum(part)) for k in range(-(-len(ids) // 256)) for part in [ids[256 * k : 256 * (k + 1)]]]
+        assert sorted((r.piece, r.start, r.length, r.ids_crc32) for r in pieces[number]) == expected
+    for parts in sequences.values():
+        place = 0
+        for offset, length in sorted(parts):
+            assert offset == place
+            place += length
+        assert place <= 256
+    assert len(sequences) <= 1.05 * first_fit([r.length for r in found], 256)
 
 
 def test_packing_is_gapless_and_tight(spark):
@@ -140,15 +199,7 @@ def test_packing_is_gapless_and_tight(spark):
             assert offset == place
             place += length
         assert place <= 256
-    # No more sequences than first fit, longest first, over all pieces at once.
-    room = []
-    for length in sorted((r.length for r in found), reverse=True):
-        place = next((k for k, free in enumerate(room) if free >= length), None)
-        if place is None:
-            room.append(256 - length)
-        else:
-            room[place] -= length
-    assert len(by_sequence) <= len(room)
+    assert len(by_sequence) <= first_fit([r.length for r in found], 256)
 
 
 def test_toxic_words_are_learned_and_clean_texts_left_alone(spark):
