@@ -21,7 +21,7 @@ from hazeline.plans import jobs
 from hazeline.plans.stages import Stages, materialize
 from hazeline.session import use_utc, work_dir
 from hazeline.sources import landed
-from hazeline.sources.tables import read_table, write_and_read, write_table
+from hazeline.sources.tables import read_table, stream_source, write_and_read, write_table
 from hazeline.streaming import landing, live
 from hazeline.streaming import readings as streams
 
@@ -474,7 +474,7 @@ def stream_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def live_hourly_table(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly table kept by a stream that also takes in late readings; run, then restarted with no new data."""
     out = work_dir(spark, "live_hourly")
-    paths = streams.StreamPaths(folder, out, f"{out}/checkpoint", glob="readings.parquet")
+    paths = streams.StreamPaths(stream_source(folder, "readings"), out, f"{out}/checkpoint")
     schema = read_table(spark, folder, "readings").schema
     for _ in range(2):
         streams.run_to_end(live.start_live_hourly(spark, paths, schema))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hazeline.functions.validity import is_valid_pm25
 from hazeline.operators import aggregates, cleaning, normalize
+from hazeline.plans import queries
 from hazeline.streaming import landing
 from hazeline.streaming import readings as streams
 
@@ -118,3 +120,13 @@ def test_live_table_does_not_depend_on_triggers_and_takes_late_readings(spark, r
         row = live.read_live_hourly(spark, paths.table).where((F.col("sensor_id") == sensor) & (F.col("datetime") == F.lit(hour))).first()
         assert row.n == n + 1
     assert live.read_live_hourly(spark, paths.table).count() == len(found)
+
+
+@pytest.mark.parametrize("report, table", [
+    (queries.live_hourly_table, "readings"),
+])
+def test_streams_read_tables_of_several_files(spark, root, scratch, report, table):
+    spark.read.parquet(f"{root}/sf0.001/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    keys = [c for c, kind in report(spark, scratch).dtypes if kind in ("string", "timestamp")]
+    several, single = (sorted(report(spark, folder).select(*keys).collect()) for folder in (scratch, f"{root}/sf0.001"))
+    assert several == single and several
