@@ -456,7 +456,7 @@ def score_features(spark: SparkSession, folder: str, model_type: str = "lr") ->
 def stream_clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the landed readings as a stream into a table; returns the table."""
     out = work_dir(spark, "stream_clean")
-    paths = streams.StreamPaths(folder, f"{out}/table", f"{out}/checkpoint", glob="readings.parquet")
+    paths = streams.StreamPaths(stream_source(folder, "readings"), f"{out}/table", f"{out}/checkpoint")
     streams.run_to_end(streams.start_clean_readings(spark, paths, read_table(spark, folder, "readings").schema))
     return spark.read.parquet(paths.table)
 
