@@ -486,6 +486,6 @@ def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "landing")
     schema = read_table(spark, folder, "poll_pages").schema
     for _ in range(2):
-        streams.run_to_end(landing.start_landing(spark, folder, schema, f"{out}/raw", f"{out}/log",
-                                         f"{out}/checkpoint", glob="poll_pages.parquet"))
+        streams.run_to_end(landing.start_landing(spark, stream_source(folder, "poll_pages"), schema, f"{out}/raw", f"{out}/log",
+                                         f"{out}/checkpoint"))
     return landing.read_landing_log(spark, f"{out}/log")

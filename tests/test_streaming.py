@@ -126,6 +126,7 @@ def test_live_table_does_not_depend_on_triggers_and_takes_late_readings(spark, r
     (queries.live_hourly_table, "readings"),
     (queries.stream_clean_readings, "readings"),
     (queries.stream_hourly, "readings"),
+    (queries.stream_landing, "poll_pages"),
 ])
 def test_streams_read_tables_of_several_files(spark, root, scratch, report, table):
     spark.read.parquet(f"{root}/sf0.001/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
