@@ -65,3 +65,11 @@ def test_cutoff_position(spark, hours, cut, train, test):
 def test_split_fails_on_empty_sides(spark, hours):
     with pytest.raises(ValueError):
         features.checked_cutoff(_times(spark, hours))
+
+
+def test_more_rows_are_fitted_in_more_parts(spark):
+    table = spark.range(4000).select(F.col("id").cast("string").alias("sensor_id"), F.timestamp_seconds("id").alias("datetime"))
+    cores = spark.sparkContext.defaultParallelism
+    assert features.spread_for_fitting(table, 4000).rdd.getNumPartitions() == cores
+    parts = features.spread_for_fitting(table, 4000, task_rows=100).rdd.glom().map(len).collect()
+    assert len(parts) == 40 > cores and sum(parts) == 4000 and max(parts) < 200
