@@ -104,7 +104,9 @@ def write_record_documents(heads: DataFrame, records: DataFrame, folder: str) ->
     spark = heads.sparkSession
     work = work_dir(spark, "pieces")
     pieces_folder = shared_uri(spark, f"{work}/text")
-    lines = records.select("key", "period_end", F.to_json("record").alias("line"))
+    # Dealing by ranges reads its input twice; the records are fetched and turned into text once.
+    records.select(F.col("key").cast("long").alias("key"), "period_end", F.to_json("record").alias("line")).write.parquet(f"{work}/lines")
+    lines = spark.read.schema("key long, period_end timestamp, line string").parquet(f"{work}/lines")
     order = ["key", "period_end", "line"]
     pieces = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("key", "line").mapInArrow(_write_pieces(pieces_folder), PIECE)
     pieces.write.parquet(f"{work}/pieces")

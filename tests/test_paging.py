@@ -6,8 +6,10 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazeline.sources import paged
+from hazeline.sources.assembled import write_record_documents
 from hazeline.sources.raw_json import scan_raw_json
 from tests.helpers import ts
 
@@ -119,3 +121,19 @@ def test_transport_receives_whole_second_utc_bounds(spark):
     error = fetched.errors.first().error
     assert json.loads(error) == {"parameter": "pm25", "datetime_from": "2024-03-01T05:00:00Z",
                                  "datetime_to": "2024-03-02T00:00:00Z", "limit": 100}
+
+
+def test_records_are_fetched_once_for_their_documents(spark, scratch):
+    fetched = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def fetch(k):
+        fetched.add(1)
+        return float(k)
+
+    records = spark.range(200).select((F.col("id") % 2).alias("key"), F.timestamp_seconds("id").alias("period_end"), F.struct(fetch("id").alias("value")).alias("record"))
+    heads = spark.createDataFrame([(0, "even.json", "{}"), (1, "odd.json", "{}")], "key long, file_name string, head string")
+    write_record_documents(heads, records, f"{scratch}/documents")
+    with open(f"{scratch}/documents/odd.json") as file:
+        assert [r["value"] for r in json.load(file)["results"]] == list(range(1, 200, 2))
+    assert fetched.value == 200
