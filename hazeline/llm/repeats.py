@@ -245,7 +245,8 @@ def repeated_in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    _, offsets, data = column.cast(pa.large_binary()).buffers()
+    column = column.cast(pa.large_binary())  # The cast of a slice may begin at another offset.
+    _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 

@@ -8,6 +8,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -265,6 +266,18 @@ def test_a_common_phrase_does_not_fill_one_shard(spark, monkeypatch):
     assert {r.n_removed for r in repeats.remove_repeats(frame(spark, rows)).collect()} == {0}
 
 
+def test_every_fragment_of_a_large_batch_gives_its_passages():
+    dice = random.Random(4)
+    data = [dice.randbytes(repeats.WINDOW + k % 3) for k in range(2500)] * 2
+    rows = range(len(data))
+    batch = pa.RecordBatch.from_arrays([pa.array([7] * len(data)), pa.array(rows), pa.array(rows), pa.array(data, pa.binary())], names=["anchor", "doc_id", "start", "bytes"])
+    found = pa.Table.from_batches(repeats.single_passages(iter([batch]))).to_pylist()
+    assert [(r["doc_id"], r["start"]) for r in found] == [(n, n + k) for n in rows for k in range(len(data[n]) - repeats.WINDOW + 1)]
+    hashes = [(r["low"], r["high"]) for r in found]
+    half = len(hashes) // 2
+    assert hashes[:half] == hashes[half:] and len(set(hashes)) == half
+
+
 def test_encoding_stays_right_when_words_are_forgotten(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     dice = random.Random(6)
