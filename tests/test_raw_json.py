@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
 
 import pytest
 
 from hazeline.operators import cleaning
+from hazeline.sources.landed_files import pieces_between
 from hazeline.sources.raw_json import scan_raw_json
 
 MEASUREMENT = {"value": 12.5, "parameter": {"name": "pm25"},
@@ -61,6 +63,22 @@ def test_record_files_are_split_and_broken_lines_counted(spark, scratch):
     assert counts == {7: (4000, 0), 8: (2, 2), 9: (0, 1), 10: (0, 1), 12: (1, 0)}
 
 
+def test_many_small_files_stay_out_of_the_driver(spark, scratch):
+    for n in range(300):
+        _write(scratch, f"sensor_{n}_hourly_20240101_000000.json", json.dumps(MEASUREMENT) + "\n")
+    scan = scan_raw_json(spark, scratch)
+    assert len(scan.objects.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert scan.file_counts().where("records = 1 and corrupt = 0").count() == 300
+
+
+@pytest.mark.parametrize("text", ["{a\n{b\n{c\n", "\n{a}\n{b}", "ab\ncd", "\n{\n{\n{x", "{" + "long " * 30 + "\n{b"])
+def test_parts_of_a_file_give_each_piece_once(text):
+    data = text.encode()
+    for part in range(1, len(data) + 1):
+        found = [p for at in range(0, len(data), part) for p in pieces_between(io.BytesIO(data), at, min(at + part, len(data)), b"\n{")]
+        assert found == data.split(b"\n{")
+
+
 def test_folder_without_raw_files_fails(spark, scratch):
     _write(scratch, "notes.json", "{}")
     with pytest.raises(FileNotFoundError):
