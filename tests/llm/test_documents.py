@@ -278,6 +278,15 @@ def test_every_fragment_of_a_large_batch_gives_its_passages():
     assert hashes[:half] == hashes[half:] and len(set(hashes)) == half
 
 
+def test_a_phrase_of_thousands_of_documents_is_cut_from_all_but_the_first(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", 5_000)
+    phrase = " ".join(f"p{k}" for k in range(40))
+    rows = [(n, f"document {n} {phrase} ends at {n}") for n in range(9000)]
+    found = {r.doc_id: r.text for r in repeats.repeat_free_text(frame(spark, rows)).collect()}
+    assert found[0] == rows[0][1] and len(found) == len(rows)
+    assert all(phrase not in text and text.startswith("document ") for n, text in found.items() if n)
+
+
 def test_encoding_stays_right_when_words_are_forgotten(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     dice = random.Random(6)
