@@ -294,7 +294,7 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
 
 def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the listed ranges out of each text."""
-    for batch in batches:
+    for batch in (b.slice(k, AT_ONCE) for b in batches for k in range(0, len(b), AT_ONCE)):
         data, offsets = flat_text(batch.column(1))
         raw = data.tobytes()
         removed, spans, kept = [], [], []
@@ -317,6 +317,13 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def listed_repeats(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``doc_id, text, ranges``: every text with the ranges that earlier passages cover."""
+    docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    ranges = repeated_spans(documents, id_column, text_column).groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("ranges"))
+    return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")
+
+
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Take every byte out of each text that an earlier passage covers.
 
@@ -325,9 +332,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     are bytes because a range may begin inside a character.  Null and empty
     texts have no bytes; ids are unique and not null.
     """
-    docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    ranges = repeated_spans(documents, id_column, text_column).groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("ranges"))
-    return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(cut_texts, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return listed_repeats(documents, id_column, text_column).mapInArrow(cut_texts, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def digest(kept: DataFrame) -> DataFrame:
@@ -336,11 +341,14 @@ def digest(kept: DataFrame) -> DataFrame:
 
 
 def whole_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bytes as text, without the rest of characters that a cut has split."""
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.as_py().decode("utf-8", "ignore") for x in batch.column(1)], pa.string())], names=["doc_id", "text"])
+    """Texts without the listed ranges, and without the rest of characters that a cut has split."""
+    for batch in cut_texts(batches):
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([x.as_py().decode("utf-8", "ignore") for x in batch.column("kept")], pa.string())], names=["doc_id", "text"])
 
 
 def repeat_free_text(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id, text`` without repeated passages; a character that a cut splits goes as a whole."""
-    return remove_repeats(documents, id_column, text_column).select("doc_id", "kept").mapInArrow(whole_characters, "doc_id long, text string")
+    """``doc_id, text`` without repeated passages; a character that a cut splits goes as a whole.
+
+    Cutting and decoding are one step, so a task needs one Python worker, not two.
+    """
+    return listed_repeats(documents, id_column, text_column).mapInArrow(whole_characters, "doc_id long, text string")

@@ -287,6 +287,14 @@ def test_a_phrase_of_thousands_of_documents_is_cut_from_all_but_the_first(spark,
     assert all(phrase not in text and text.startswith("document ") for n, text in found.items() if n)
 
 
+def test_texts_are_cut_and_decoded_by_one_python_worker(spark):
+    phrase = " ".join(f"p{k}" for k in range(40))
+    found = repeats.repeat_free_text(frame(spark, [(1, f"é{phrase}"), (2, f"ĩ{phrase} end"), (3, None)]))
+    # Both first letters end in the same byte, so the cut splits the second one.
+    assert {r.doc_id: r.text for r in found.collect()} == {1: f"é{phrase}", 2: " end", 3: ""}
+    assert found._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
+
+
 def test_encoding_stays_right_when_words_are_forgotten(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     dice = random.Random(6)
