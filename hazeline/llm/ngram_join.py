@@ -43,6 +43,8 @@ PARTS = 4
 LOOKUP_ROWS = 500_000
 #: Bits of the smallest outline of a set; each n-gram flips one.
 OUTLINE = 256
+#: N-grams by which two sets agree where their pair is made.
+MEETING = 16
 
 #: One more n-gram is searched for each so many of a set, and one more must be shared.
 MORE = 20
@@ -216,6 +218,23 @@ def lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= LOOKUP_ROWS else table
 
 
+def pairs_apart(placed: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that share an n-gram, may link and are not connected yet, from ``gram, id, n, component, outline, meeting``.
+
+    Near copies share many n-grams.  ``meeting`` holds the smallest ones of a set,
+    and a pair is made only at the smallest that both have there.  Sets without one
+    in common there may come up at several n-grams.
+    """
+    other = placed.select(*(F.col(c).alias(f"{c}_b") for c in placed.columns))
+    first = F.array_min(F.array_intersect("meeting", "meeting_b"))
+    # All conditions are part of the join, so pairs that cannot link are never made.
+    near = (
+        (F.col("gram") == F.col("gram_b")) & (F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b"))
+        & may_link("n", "outline", "n_b", "outline_b") & (F.coalesce(first, "gram") == F.col("gram"))
+    )
+    return placed.join(other, near).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
+
+
 def links_among(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """The pairs ``a, b`` whose overlap, summed over all parts, reaches the threshold.
 
@@ -297,11 +316,9 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
     # Only n-grams whose holders are not yet all connected.
     apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
     placed = saved(placed.join(apart, "gram", "left_semi"), "apart")
-    placed = saved(sets.select(F.col("doc_id").alias("id"), "outline").join(lookup(placed), "id"), "outlined")
-    other = placed.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "component", "outline")))
-    # The outlines are part of the join, so pairs that cannot link are never made.
-    near = (placed.gram == other.gram) & (F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b")) & may_link("n", "outline", "n_b", "outline_b")
-    rest = placed.join(other, near).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct().join(spark.read.parquet(f"{folder}/stars/pairs"), ["a", "b"], "left_anti")
+    meeting = placed.groupBy("id").agg(F.slice(F.array_sort(F.collect_list("gram")), 1, MEETING).alias("meeting"))
+    placed = saved(sets.select(F.col("doc_id").alias("id"), "outline").join(lookup(placed), "id").join(meeting, "id"), "outlined")
+    rest = pairs_apart(placed).distinct().join(spark.read.parquet(f"{folder}/stars/pairs"), ["a", "b"], "left_anti")
     more = links_among(rest, sets, docs, f"{folder}/rest")
     reached = connected_components(found.unionByName(more)) if more.take(1) else known
 

@@ -105,6 +105,15 @@ def test_a_phrase_of_many_documents_links_only_those_alike(spark, monkeypatch):
     assert found == {n: n - 1 if n % 4 == 3 else n for n in range(200)}
 
 
+def test_sets_that_share_many_ngrams_are_paired_once(spark):
+    rows = [(gram, number, 40, number, [0] * 4, list(range(16))) for gram in range(30) for number in range(5)]
+    # Two sets whose smallest n-grams differ still meet.
+    rows += [(99, number, 40, number, [0] * 4, [100 * number]) for number in (7, 8)]
+    placed = spark.createDataFrame(rows, "gram long, id long, n long, component long, outline array<long>, meeting array<long>")
+    found = sorted((r.a, r.b) for r in ngram_join.pairs_apart(placed).collect())
+    assert found == [(a, b) for a in range(5) for b in range(a + 1, 5)] + [(7, 8)]
+
+
 def test_empty_tables_and_extra_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, n long, id long, component string")
     assert ngram_join.near_duplicate_classes(empty).count() == 0
